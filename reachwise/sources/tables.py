@@ -12,43 +12,60 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DateType, DecimalType, DoubleType, IntegerType, LongType, StringType, StructField,
+    StructType, TimestampNTZType,
+)
+
+_TYPES = {
+    "bigint": LongType(), "int": IntegerType(), "string": StringType(), "double": DoubleType(),
+    "date": DateType(), "timestamp_ntz": TimestampNTZType(), "decimal(18,2)": DecimalType(18, 2),
+}
+
+
+def _columns(spec: str) -> StructType:
+    """A schema from 'name type, name type' pairs of the simple types above."""
+    fields = []
+    for item in spec.split(", "):
+        name, type_name = item.split(" ")
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
 
 # Declared column names and types of the raw tables, in source order.
 SCHEMAS: dict[str, StructType] = {
-    "customer_emails": StructType.fromDDL("customer_id bigint, email string"),
-    "customer_flags": StructType.fromDDL("customer_id bigint, flags string"),
-    "customer_segments": StructType.fromDDL(
+    "customer_emails": _columns("customer_id bigint, email string"),
+    "customer_flags": _columns("customer_id bigint, flags string"),
+    "customer_segments": _columns(
         "customer_id bigint, cluster_id int, measure double"
     ),
-    "sms_messages": StructType.fromDDL(
+    "sms_messages": _columns(
         "email string, message_id bigint, message_name string, brand string, "
         "sent_at timestamp_ntz"
     ),
-    "sms_conversions": StructType.fromDDL(
+    "sms_conversions": _columns(
         "email string, message_id bigint, brand string, converted_at timestamp_ntz"
     ),
-    "email_deliveries": StructType.fromDDL(
+    "email_deliveries": _columns(
         "delivery_id bigint, email string, subject string, delivered_at timestamp_ntz"
     ),
-    "email_clicks": StructType.fromDDL("delivery_id bigint, clicked_at timestamp_ntz"),
-    "conversation_log": StructType.fromDDL(
+    "email_clicks": _columns("delivery_id bigint, clicked_at timestamp_ntz"),
+    "conversation_log": _columns(
         "email string, subject string, source_id string, direction string, "
         "medium string, created_at timestamp_ntz, delivered_at timestamp_ntz, "
         "clicked_at timestamp_ntz"
     ),
-    "campaign_sends": StructType.fromDDL(
+    "campaign_sends": _columns(
         "email string, message_id bigint, send_date date, click_date date"
     ),
-    "campaign_activity": StructType.fromDDL(
+    "campaign_activity": _columns(
         "message_id bigint, brand string, email_type string, event_at timestamp_ntz"
     ),
-    "sales_lines": StructType.fromDDL(
+    "sales_lines": _columns(
         "customer_id bigint, txn_id bigint, line_no int, brand string, txn_date date, "
         "item_status string, amount decimal(18,2), channel string, "
         "discount_amount decimal(18,2)"
     ),
-    "purchases": StructType.fromDDL(
+    "purchases": _columns(
         "order_id bigint, customer_id bigint, brand string, purchased_at timestamp_ntz"
     ),
 }

@@ -1,0 +1,39 @@
+"""Engagement feeds, profile and feature tables against literal SQL statements."""
+
+import pytest
+
+from reachwise.plans import feeds, features, profile
+from reachwise.plans import reference_sql as ref
+from tests.conftest import assert_same_rows
+
+CASES = [
+    ("active_customers", profile.active_customers),
+    ("customer_tenure", profile.customer_tenure),
+    ("customer_profile", lambda s, d: profile.customer_profile(s, d, store=False)),
+    ("sms_engagement", lambda s, d: feeds.sms_engagement(s, d, store=False)),
+    ("delivery_engagement", lambda s, d: feeds.delivery_engagement(s, d, store=False)),
+    ("conversation_engagement", lambda s, d: feeds.conversation_engagement(s, d, store=False)),
+    ("campaign_engagement", lambda s, d: feeds.campaign_engagement(s, d, store=False)),
+    ("promotional_features", lambda s, d: features.promotional_features(s, d, store=False)),
+    ("trigger_features", lambda s, d: features.trigger_features(s, d, store=False)),
+    ("any_channel_features", features.any_channel_features),
+    ("first_conversion", feeds.first_conversion),
+    ("classify_messages", feeds.classify_messages),
+    ("attach_clicks", feeds.attach_clicks),
+    ("match_campaign_activity", feeds.match_campaign_activity),
+    ("merge_email_feeds", feeds.merge_email_feeds),
+    ("resolve_identity", feeds.resolve_identity),
+    ("distinct_addresses", feeds.distinct_addresses),
+    ("union_extracts", feeds.union_extracts),
+    ("unmatched_message_names", feeds.unmatched_message_names),
+    ("feed_engagement_summary", feeds.feed_engagement_summary),
+    ("label_distribution", features.label_distribution),
+    ("unified_engagement_events", feeds.unified_engagement_events),
+]
+
+
+@pytest.mark.parametrize("name,job", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("folder", ["odd", "sf001"])
+def test_matches_reference_sql(spark, request, folder, name, job):
+    data = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, data), ref.BY_QUERY[name], data)
