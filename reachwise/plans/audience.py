@@ -10,7 +10,6 @@ from reachwise.functions.periods import DEFAULT_AS_OF
 from reachwise.operators import audience as aud
 from reachwise.operators import engagement as eng
 from reachwise.operators import features as feat
-from reachwise.operators import sales
 from reachwise.plans.features import build_inputs, promotional_table
 from reachwise.sinks.files import write_csv
 from reachwise.sources import Sources
@@ -114,6 +113,3 @@ def cohort_features(src: Sources, cohort: DataFrame, brand: str = DEFAULT_BRAND,
         "email_engagement_ratio", "sms_engagement_ratio", "preferred_channel", "preferred_channel_encoded",
     )
 
-
-__all__ = ["suppressed_customers", "exclude_by_keys", "apply_suppression", "suppression_audit",
-           "suppressed_audience", "cohort_lookup", "cohort_features", "sales"]

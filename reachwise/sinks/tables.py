@@ -25,7 +25,8 @@ def ensure_table(spark: SparkSession, df: DataFrame, name: str, location: str |
 def ensure_empty_table(spark: SparkSession, df: DataFrame, name: str, location: str | None = None) -> None:
     """Make sure ``name`` exists and holds no rows, keeping an existing schema."""
     if spark.catalog.tableExists(name):
-        spark.table(name).limit(0).write.mode("overwrite").insertInto(name, overwrite=True)
+        empty = spark.createDataFrame([], spark.table(name).schema)
+        empty.write.mode("overwrite").insertInto(name, overwrite=True)
     else:
         ensure_table(spark, df, name, location)
 
