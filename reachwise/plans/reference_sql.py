@@ -1,15 +1,19 @@
 """DuckDB statements that state what the deterministic jobs return.
 
-Each constant is a self-contained query over the raw tables registered as
-views under their own names, with the default parameters (brand 'KW',
-run date 2025-06-30) written in.  They are written in the literal,
-row-by-row form (real fan-out joins, full outer joins, ranks) so that the
-pre-aggregated Spark plans can be checked against them.
+Each statement is a self-contained query over the raw tables registered as
+views under their own names.  They are written in the literal, row-by-row
+form (real fan-out joins, full outer joins, ranks) so that the
+pre-aggregated Spark plans can be checked against them.  Builders take the
+brand and run date; the constants at the end use the defaults of a
+scheduled run (brand 'KW', run date 2025-06-30).
 """
 
 from __future__ import annotations
 
+from reachwise.functions.periods import as_date, window_bounds
 from reachwise.functions.rules import RULE_SETS
+from reachwise.operators.audience import SUPPRESSION_POSITIONS
+from reachwise.sources.tables import SCHEMAS
 
 
 # Unicode's default lower-casing maps U+0130 to 'i' plus a combining dot
@@ -18,6 +22,10 @@ def _lower(expr: str) -> str:
     return f"lower(replace({expr}, '\u0130', 'i\u0307'))"
 
 
+def _key(expr: str) -> str:
+    return _lower(f"trim({expr}, ' ')")
+
+
 def _typed(expr: str, rule_set: str) -> str:
     rules = RULE_SETS[rule_set]
 
@@ -30,33 +38,48 @@ def _typed(expr: str, rule_set: str) -> str:
     )
 
 
-KEY = "lower(replace(trim({0}, ' '), '\u0130', 'i\u0307'))"
-W_TS = "BETWEEN TIMESTAMP '2024-06-30 00:00:00' AND TIMESTAMP '2025-06-30 00:00:00'"
-W_DATE = "BETWEEN DATE '2024-06-30' AND DATE '2025-06-30'"
+def _w_ts(as_of) -> str:
+    start, end = window_bounds(as_of)
+    return f"BETWEEN TIMESTAMP '{start} 00:00:00' AND TIMESTAMP '{end} 00:00:00'"
+
+
+def _w_date(as_of) -> str:
+    start, end = window_bounds(as_of)
+    return f"BETWEEN DATE '{start}' AND DATE '{end}'"
+
+
+def _end(as_of) -> str:
+    return f"DATE '{as_date(as_of)}'"
 
-ACTIVE_CUSTOMERS = f"""
+
+def active_customers(brand="KW", as_of="2025-06-30") -> str:
+    return f"""
 SELECT customer_id, sum(amount) AS net_sales
 FROM sales_lines
-WHERE brand = 'KW' AND item_status IN ('S', 'R') AND txn_date {W_DATE} AND customer_id IS NOT NULL
+WHERE brand = '{brand}' AND item_status IN ('S', 'R') AND txn_date {_w_date(as_of)} AND customer_id IS NOT NULL
 GROUP BY customer_id
 HAVING sum(amount) > 0
 """
 
-CUSTOMER_TENURE = f"""
+
+def customer_tenure(brand="KW", as_of="2025-06-30") -> str:
+    return f"""
 WITH seen AS (
   SELECT DISTINCT customer_id FROM sales_lines
-  WHERE brand = 'KW' AND item_status IN ('S', 'R') AND txn_date {W_DATE} AND customer_id IS NOT NULL),
+  WHERE brand = '{brand}' AND item_status IN ('S', 'R') AND txn_date {_w_date(as_of)} AND customer_id IS NOT NULL),
 first_sale AS (
   SELECT customer_id, min(txn_date) AS d FROM sales_lines
-  WHERE brand = 'KW' AND item_status = 'S' AND customer_id IS NOT NULL GROUP BY customer_id)
-SELECT s.customer_id, CAST(DATE '2025-06-30' - f.d AS BIGINT) AS vintage_days
+  WHERE brand = '{brand}' AND item_status = 'S' AND customer_id IS NOT NULL GROUP BY customer_id)
+SELECT s.customer_id, CAST({_end(as_of)} - f.d AS BIGINT) AS vintage_days
 FROM seen s JOIN first_sale f USING (customer_id)
 """
 
-CUSTOMER_PROFILE = f"""
+
+def customer_profile(brand="KW", as_of="2025-06-30") -> str:
+    return f"""
 WITH y AS (
   SELECT * FROM sales_lines
-  WHERE brand = 'KW' AND item_status IN ('S', 'R') AND txn_date {W_DATE} AND customer_id IS NOT NULL),
+  WHERE brand = '{brand}' AND item_status IN ('S', 'R') AND txn_date {_w_date(as_of)} AND customer_id IS NOT NULL),
 m AS (
   SELECT customer_id,
     count(*) AS total_items,
@@ -65,10 +88,10 @@ m AS (
     count(*) FILTER (WHERE item_status = 'S' AND discount_amount > 0) AS discounted_items,
     round(avg(amount) FILTER (WHERE item_status = 'S'), 0) AS avg_price,
     sum(amount) AS l12m_net_sales,
-    round(CAST(DATE '2025-06-30' - max(txn_date) AS DECIMAL(20, 0)) / 30, 2) AS recency,
+    round(CAST({_end(as_of)} - max(txn_date) AS DECIMAL(20, 0)) / 30, 2) AS recency,
     count(DISTINCT txn_date) AS frequency
   FROM y GROUP BY customer_id),
-t AS ({CUSTOMER_TENURE})
+t AS ({customer_tenure(brand, as_of)})
 SELECT m.customer_id,
   CAST(total_items AS BIGINT) AS total_items,
   CAST(returned_items AS BIGINT) AS returned_items, returned_items / total_items AS return_percentage,
@@ -82,80 +105,95 @@ SELECT m.customer_id,
 FROM m JOIN t USING (customer_id)
 """
 
-_ACTIVE_IDS = f"SELECT customer_id FROM ({ACTIVE_CUSTOMERS})"
 
-SMS_ENGAGEMENT = f"""
+def _active_ids(brand, as_of) -> str:
+    return f"SELECT customer_id FROM ({active_customers(brand, as_of)})"
+
+
+def sms_engagement(brand="KW", as_of="2025-06-30") -> str:
+    w = _w_ts(as_of)
+    return f"""
 WITH conv AS (
   SELECT email, message_id, converted_at,
     row_number() OVER (PARTITION BY email, message_id ORDER BY converted_at) AS rn
-  FROM sms_conversions WHERE converted_at {W_TS} AND brand = 'KW'),
+  FROM sms_conversions WHERE converted_at {w} AND brand = '{brand}'),
 sends AS (
   SELECT a.email, a.sent_at, c.converted_at, {_typed('a.message_name', 'sms')} AS message_type
   FROM sms_messages a LEFT JOIN conv c
     ON a.message_id = c.message_id AND a.email = c.email AND c.rn = 1
-  WHERE a.sent_at {W_TS} AND a.brand = 'KW')
+  WHERE a.sent_at {w} AND a.brand = '{brand}')
 SELECT b.customer_id, s.message_type,
   CAST(count(*) AS BIGINT) AS received,
   CAST(count(s.converted_at) AS BIGINT) AS clicked
-FROM sends s JOIN customer_emails b ON {KEY.format('b.email')} = {KEY.format('s.email')}
-WHERE s.message_type IS NOT NULL AND b.customer_id IN ({_ACTIVE_IDS})
+FROM sends s JOIN customer_emails b ON {_key('b.email')} = {_key('s.email')}
+WHERE s.message_type IS NOT NULL AND b.customer_id IN ({_active_ids(brand, as_of)})
 GROUP BY 1, 2
 """
 
-DELIVERY_ENGAGEMENT = f"""
+
+def delivery_engagement(brand="KW", as_of="2025-06-30") -> str:
+    return f"""
 WITH pairs AS (
   SELECT d.email, c.clicked_at, {_typed('d.subject', 'email')} AS message_type
   FROM email_deliveries d LEFT JOIN email_clicks c ON d.delivery_id = c.delivery_id
-  WHERE d.delivered_at {W_TS})
+  WHERE d.delivered_at {_w_ts(as_of)})
 SELECT b.customer_id, p.message_type,
   CAST(count(*) AS BIGINT) AS received, CAST(count(p.clicked_at) AS BIGINT) AS clicked
-FROM pairs p JOIN customer_emails b ON {KEY.format('b.email')} = {KEY.format('p.email')}
-WHERE p.message_type IS NOT NULL AND b.customer_id IN ({_ACTIVE_IDS})
+FROM pairs p JOIN customer_emails b ON {_key('b.email')} = {_key('p.email')}
+WHERE p.message_type IS NOT NULL AND b.customer_id IN ({_active_ids(brand, as_of)})
 GROUP BY 1, 2
 """
 
-_OUTBOUND = f"""created_at {W_TS} AND source_id <> 'CCC' AND direction <> 'Inbound' AND medium = 'EMAIL'"""
 
-CONVERSATION_ENGAGEMENT = f"""
+def _outbound(as_of) -> str:
+    return f"created_at {_w_ts(as_of)} AND source_id <> 'CCC' AND direction <> 'Inbound' AND medium = 'EMAIL'"
+
+
+def conversation_engagement(brand="KW", as_of="2025-06-30") -> str:
+    return f"""
 WITH r AS (
   SELECT email, delivered_at, clicked_at, {_typed('subject', 'email')} AS message_type
-  FROM conversation_log WHERE {_OUTBOUND})
+  FROM conversation_log WHERE {_outbound(as_of)})
 SELECT b.customer_id, r.message_type,
   CAST(count(r.delivered_at) AS BIGINT) AS received, CAST(count(r.clicked_at) AS BIGINT) AS clicked
-FROM r JOIN customer_emails b ON {KEY.format('b.email')} = {KEY.format('r.email')}
-WHERE r.message_type IS NOT NULL AND b.customer_id IN ({_ACTIVE_IDS})
+FROM r JOIN customer_emails b ON {_key('b.email')} = {_key('r.email')}
+WHERE r.message_type IS NOT NULL AND b.customer_id IN ({_active_ids(brand, as_of)})
 GROUP BY 1, 2
 """
 
-_CAMPAIGN_PAIRS = f"""
+
+def _campaign_pairs(brand, as_of) -> str:
+    return f"""
   SELECT s.email, s.click_date
   FROM campaign_sends s JOIN campaign_activity a ON s.message_id = a.message_id
-  WHERE s.send_date {W_DATE} AND a.brand = 'KW' AND a.email_type = 'Promo' AND a.event_at {W_TS}
+  WHERE s.send_date {_w_date(as_of)} AND a.brand = '{brand}' AND a.email_type = 'Promo' AND a.event_at {_w_ts(as_of)}
 """
 
-CAMPAIGN_ENGAGEMENT = f"""
-WITH p AS ({_CAMPAIGN_PAIRS})
+
+def campaign_engagement(brand="KW", as_of="2025-06-30") -> str:
+    return f"""
+WITH p AS ({_campaign_pairs(brand, as_of)})
 SELECT b.customer_id, CAST(count(*) AS BIGINT) AS received, CAST(count(p.click_date) AS BIGINT) AS clicked
-FROM p JOIN customer_emails b ON {KEY.format('b.email')} = {KEY.format('p.email')}
-WHERE b.customer_id IN ({_ACTIVE_IDS})
+FROM p JOIN customer_emails b ON {_key('b.email')} = {_key('p.email')}
+WHERE b.customer_id IN ({_active_ids(brand, as_of)})
 GROUP BY 1
 """
 
 
-def _features(message_type: str, population: str = "both") -> str:
+def features(message_type: str, brand="KW", as_of="2025-06-30", population: str = "both") -> str:
     email_parts = [
-        f"SELECT customer_id, received, clicked FROM ({DELIVERY_ENGAGEMENT}) WHERE message_type = '{message_type}'",
-        f"SELECT customer_id, received, clicked FROM ({CONVERSATION_ENGAGEMENT}) WHERE message_type = '{message_type}'",
+        f"SELECT customer_id, received, clicked FROM ({delivery_engagement(brand, as_of)}) WHERE message_type = '{message_type}'",
+        f"SELECT customer_id, received, clicked FROM ({conversation_engagement(brand, as_of)}) WHERE message_type = '{message_type}'",
     ]
     if message_type == "Promotional":
-        email_parts.append(f"SELECT customer_id, received, clicked FROM ({CAMPAIGN_ENGAGEMENT})")
+        email_parts.append(f"SELECT customer_id, received, clicked FROM ({campaign_engagement(brand, as_of)})")
     email_union = " UNION ALL ".join(email_parts)
     join = "JOIN" if population == "both" else "FULL OUTER JOIN"
     return f"""
 WITH e AS (
   SELECT customer_id, sum(received) AS er, sum(clicked) AS ec FROM ({email_union}) GROUP BY customer_id),
 s AS (
-  SELECT customer_id, received AS sr, clicked AS sc FROM ({SMS_ENGAGEMENT}) WHERE message_type = '{message_type}'),
+  SELECT customer_id, received AS sr, clicked AS sc FROM ({sms_engagement(brand, as_of)}) WHERE message_type = '{message_type}'),
 es AS (
   SELECT coalesce(e.customer_id, s.customer_id) AS customer_id,
     CAST(coalesce(er, 0) AS BIGINT) AS email_received_count, CAST(coalesce(ec, 0) AS BIGINT) AS email_clicked_count,
@@ -166,7 +204,7 @@ r AS (
     CASE WHEN email_received_count = 0 THEN 0.0 ELSE email_clicked_count / email_received_count END AS email_engagement_ratio,
     CASE WHEN sms_received = 0 THEN 0.0 ELSE sms_clicked / sms_received END AS sms_engagement_ratio,
     p.* EXCLUDE (customer_id)
-  FROM es JOIN ({CUSTOMER_PROFILE}) p ON es.customer_id = p.customer_id),
+  FROM es JOIN ({customer_profile(brand, as_of)}) p ON es.customer_id = p.customer_id),
 l AS (
   SELECT r.*, CASE
     WHEN email_engagement_ratio = 0 AND sms_engagement_ratio = 0 THEN 'neither'
@@ -181,19 +219,84 @@ FROM l
 """
 
 
-PROMOTIONAL_FEATURES = _features("Promotional")
-TRIGGER_FEATURES = _features("Trigger")
+def first_conversion(brand="KW", as_of="2025-06-30") -> str:
+    return f"""
+SELECT email, message_id, min(converted_at) AS converted_at
+FROM sms_conversions WHERE brand = '{brand}' AND converted_at {_w_ts(as_of)}
+GROUP BY email, message_id
+"""
+
+
+def report(pairs: str, with_accuracy: bool = True) -> str:
+    """Classification report of a (truth, prediction) statement, 0 on empty denominators."""
+    acc = """
+UNION ALL
+SELECT 'accuracy', a, a, a, n FROM (SELECT sum(tp) / sum(support) AS a, CAST(sum(support) AS BIGINT) AS n FROM m)
+""" if with_accuracy else ""
+    return f"""
+WITH p AS ({pairs}),
+labels AS (SELECT truth AS label FROM p UNION SELECT prediction FROM p),
+c AS (
+  SELECT l.label,
+    (SELECT count(*) FROM p WHERE truth = l.label AND prediction = l.label) AS tp,
+    (SELECT count(*) FROM p WHERE prediction = l.label) AS predicted,
+    (SELECT count(*) FROM p WHERE truth = l.label) AS support
+  FROM labels l),
+m AS (
+  SELECT label, tp, support,
+    CASE WHEN predicted = 0 THEN 0.0 ELSE tp / predicted END AS precision,
+    CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS recall
+  FROM c),
+f AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM m)
+SELECT label, precision, recall, f1, CAST(support AS BIGINT) AS support FROM f
+UNION ALL
+SELECT 'macro avg', avg(precision), avg(recall), avg(f1), CAST(sum(support) AS BIGINT) FROM f
+UNION ALL
+SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+  sum(f1 * support) / sum(support), CAST(sum(support) AS BIGINT) FROM f
+{acc}"""
+
+
+def all_brand_profiles(as_of="2025-06-30") -> str:
+    return f"""
+WITH y AS (
+  SELECT * FROM sales_lines
+  WHERE brand IS NOT NULL AND item_status IN ('S', 'R') AND txn_date {_w_date(as_of)} AND customer_id IS NOT NULL),
+fs AS (
+  SELECT brand, customer_id, min(txn_date) AS d FROM sales_lines
+  WHERE brand IS NOT NULL AND item_status = 'S' AND customer_id IS NOT NULL GROUP BY 1, 2),
+m AS (
+  SELECT brand, customer_id, count(*) AS total_items,
+    count(*) FILTER (WHERE item_status = 'R') AS returned_items,
+    count(*) FILTER (WHERE channel = 'Online') AS online_items,
+    count(*) FILTER (WHERE item_status = 'S' AND discount_amount > 0) AS discounted_items,
+    round(avg(amount) FILTER (WHERE item_status = 'S'), 0) AS avg_price,
+    sum(amount) AS net, max(txn_date) AS last_date, count(DISTINCT txn_date) AS frequency
+  FROM y GROUP BY 1, 2)
+SELECT brand, customer_id, CAST(total_items AS BIGINT) AS total_items,
+  CAST(returned_items AS BIGINT) AS returned_items, returned_items / total_items AS return_percentage,
+  CAST(online_items AS BIGINT) AS online_items, online_items / total_items AS online_percentage,
+  CAST(discounted_items AS BIGINT) AS discounted_items, discounted_items / total_items AS discounted_percentage,
+  CAST(avg_price AS DOUBLE) AS avg_item_price, CAST(net AS DECIMAL(28, 2)) AS l12m_net_sales,
+  CAST(round(CAST({_end(as_of)} - last_date AS DECIMAL(20, 0)) / 30, 2) AS DOUBLE) AS recency,
+  CAST(frequency AS BIGINT) AS frequency, CAST({_end(as_of)} - fs.d AS BIGINT) AS vintage_days
+FROM m JOIN fs USING (brand, customer_id)
+"""
+
+
+def suppressed_customers() -> str:
+    tests = " OR ".join(f"lower(substr(flags, {p}, 1)) IN ('1', 'y', 't')" for p in SUPPRESSION_POSITIONS)
+    return f"SELECT DISTINCT customer_id FROM customer_flags WHERE {tests}"
+
+
+PROMOTIONAL_FEATURES = features("Promotional")
+TRIGGER_FEATURES = features("Trigger")
+SUPPRESSED_CUSTOMERS = suppressed_customers()
 
 ANY_CHANNEL_FEATURES = f"""
 SELECT customer_id, email_received_count, email_clicked_count, sms_received, sms_clicked,
   email_engagement_ratio, sms_engagement_ratio, preferred_channel, preferred_channel_encoded
-FROM ({_features("Promotional", population="any")})
-"""
-
-FIRST_CONVERSION = f"""
-SELECT email, message_id, min(converted_at) AS converted_at
-FROM sms_conversions WHERE brand = 'KW' AND converted_at {W_TS}
-GROUP BY email, message_id
+FROM ({features("Promotional", population="any")})
 """
 
 CLASSIFY_MESSAGES = f"""
@@ -222,8 +325,8 @@ FROM dr LEFT JOIN cr USING (delivery_id) JOIN jr USING (delivery_id)
 """
 
 MATCH_CAMPAIGN_ACTIVITY = f"""
-WITH s AS (SELECT * FROM campaign_sends WHERE send_date {W_DATE}),
-a AS (SELECT * FROM campaign_activity WHERE brand = 'KW' AND email_type = 'Promo' AND event_at {W_TS}),
+WITH s AS (SELECT * FROM campaign_sends WHERE send_date {_w_date('2025-06-30')}),
+a AS (SELECT * FROM campaign_activity WHERE brand = 'KW' AND email_type = 'Promo' AND event_at {_w_ts('2025-06-30')}),
 sc AS (SELECT message_id, count(*) AS sends FROM s GROUP BY 1),
 ac AS (SELECT message_id, count(*) AS activity_rows FROM a GROUP BY 1),
 p AS (SELECT s.message_id, count(*) AS pairs, count(s.click_date) AS clicked_pairs
@@ -234,9 +337,9 @@ FROM sc JOIN ac USING (message_id) JOIN p USING (message_id)
 """
 
 MERGE_EMAIL_FEEDS = f"""
-WITH d AS (SELECT customer_id, received, clicked FROM ({DELIVERY_ENGAGEMENT}) WHERE message_type = 'Promotional'),
-c AS (SELECT customer_id, received, clicked FROM ({CONVERSATION_ENGAGEMENT}) WHERE message_type = 'Promotional'),
-k AS ({CAMPAIGN_ENGAGEMENT}),
+WITH d AS (SELECT customer_id, received, clicked FROM ({delivery_engagement()}) WHERE message_type = 'Promotional'),
+c AS (SELECT customer_id, received, clicked FROM ({conversation_engagement()}) WHERE message_type = 'Promotional'),
+k AS ({campaign_engagement()}),
 ids AS (SELECT customer_id FROM d UNION SELECT customer_id FROM c UNION SELECT customer_id FROM k)
 SELECT ids.customer_id,
   CAST(coalesce(d.received, 0) AS BIGINT) AS delivery_received, CAST(coalesce(d.clicked, 0) AS BIGINT) AS delivery_clicked,
@@ -247,7 +350,7 @@ FROM ids LEFT JOIN d USING (customer_id) LEFT JOIN c USING (customer_id) LEFT JO
 
 RESOLVE_IDENTITY = f"""
 SELECT DISTINCT s.email, b.customer_id
-FROM sms_messages s JOIN customer_emails b ON {KEY.format('s.email')} = {KEY.format('b.email')}
+FROM sms_messages s JOIN customer_emails b ON {_key('s.email')} = {_key('b.email')}
 """
 
 DISTINCT_ADDRESSES = "SELECT DISTINCT email FROM customer_emails"
@@ -261,9 +364,9 @@ SELECT email, message_id, NULL, NULL, CAST(NULL AS TIMESTAMP), send_date, click_
 
 UNMATCHED_MESSAGE_NAMES = f"""
 WITH r AS (
-  SELECT 'sms' AS feed, message_name AS text FROM sms_messages WHERE brand = 'KW' AND sent_at {W_TS}
-  UNION ALL SELECT 'delivery', subject FROM email_deliveries WHERE delivered_at {W_TS}
-  UNION ALL SELECT 'conversation', subject FROM conversation_log WHERE {_OUTBOUND})
+  SELECT 'sms' AS feed, message_name AS text FROM sms_messages WHERE brand = 'KW' AND sent_at {_w_ts('2025-06-30')}
+  UNION ALL SELECT 'delivery', subject FROM email_deliveries WHERE delivered_at {_w_ts('2025-06-30')}
+  UNION ALL SELECT 'conversation', subject FROM conversation_log WHERE {_outbound('2025-06-30')})
 SELECT feed, text, CAST(count(*) AS BIGINT) AS rows FROM r
 WHERE text IS NOT NULL AND (CASE WHEN feed = 'sms' THEN {_typed('text', 'sms')} ELSE {_typed('text', 'email')} END) IS NULL
 GROUP BY 1, 2
@@ -271,10 +374,10 @@ GROUP BY 1, 2
 
 FEED_ENGAGEMENT_SUMMARY = f"""
 WITH u AS (
-  SELECT 'sms' AS feed, message_type, received, clicked FROM ({SMS_ENGAGEMENT})
-  UNION ALL SELECT 'delivery', message_type, received, clicked FROM ({DELIVERY_ENGAGEMENT})
-  UNION ALL SELECT 'conversation', message_type, received, clicked FROM ({CONVERSATION_ENGAGEMENT})
-  UNION ALL SELECT 'campaign', 'Promotional', received, clicked FROM ({CAMPAIGN_ENGAGEMENT}))
+  SELECT 'sms' AS feed, message_type, received, clicked FROM ({sms_engagement()})
+  UNION ALL SELECT 'delivery', message_type, received, clicked FROM ({delivery_engagement()})
+  UNION ALL SELECT 'conversation', message_type, received, clicked FROM ({conversation_engagement()})
+  UNION ALL SELECT 'campaign', 'Promotional', received, clicked FROM ({campaign_engagement()}))
 SELECT feed, message_type, CAST(count(*) AS BIGINT) AS customers,
   CAST(sum(received) AS BIGINT) AS received, CAST(sum(clicked) AS BIGINT) AS clicked
 FROM u GROUP BY 1, 2
@@ -292,44 +395,207 @@ FROM c
 
 UNIFIED_ENGAGEMENT_EVENTS = f"""
 WITH conv AS (
-  SELECT DISTINCT email, message_id FROM sms_conversions WHERE brand = 'KW' AND converted_at {W_TS}),
+  SELECT DISTINCT email, message_id FROM sms_conversions WHERE brand = 'KW' AND converted_at {_w_ts('2025-06-30')}),
 sms AS (
-  SELECT {KEY.format('a.email')} AS address, 'sms' AS feed, {_typed('a.message_name', 'sms')} AS message_type,
+  SELECT {_key('a.email')} AS address, 'sms' AS feed, {_typed('a.message_name', 'sms')} AS message_type,
     1 AS received, CASE WHEN c.email IS NULL THEN 0 ELSE 1 END AS clicked
   FROM sms_messages a LEFT JOIN conv c ON a.email = c.email AND a.message_id = c.message_id
-  WHERE a.brand = 'KW' AND a.sent_at {W_TS}),
+  WHERE a.brand = 'KW' AND a.sent_at {_w_ts('2025-06-30')}),
 dl AS (
-  SELECT {KEY.format('d.email')} AS address, 'delivery' AS feed, {_typed('d.subject', 'email')} AS message_type,
+  SELECT {_key('d.email')} AS address, 'delivery' AS feed, {_typed('d.subject', 'email')} AS message_type,
     1 AS received, CASE WHEN c.clicked_at IS NULL THEN 0 ELSE 1 END AS clicked
   FROM email_deliveries d LEFT JOIN email_clicks c ON d.delivery_id = c.delivery_id
-  WHERE d.delivered_at {W_TS}),
+  WHERE d.delivered_at {_w_ts('2025-06-30')}),
 cv AS (
-  SELECT {KEY.format('email')} AS address, 'conversation' AS feed, {_typed('subject', 'email')} AS message_type,
+  SELECT {_key('email')} AS address, 'conversation' AS feed, {_typed('subject', 'email')} AS message_type,
     CASE WHEN delivered_at IS NULL THEN 0 ELSE 1 END AS received,
     CASE WHEN clicked_at IS NULL THEN 0 ELSE 1 END AS clicked
-  FROM conversation_log WHERE {_OUTBOUND}),
+  FROM conversation_log WHERE {_outbound('2025-06-30')}),
 cp AS (
-  SELECT {KEY.format('email')} AS address, 'campaign' AS feed, 'Promotional' AS message_type,
+  SELECT {_key('email')} AS address, 'campaign' AS feed, 'Promotional' AS message_type,
     1 AS received, CASE WHEN click_date IS NULL THEN 0 ELSE 1 END AS clicked
-  FROM ({_CAMPAIGN_PAIRS}))
+  FROM ({_campaign_pairs('KW', '2025-06-30')}))
 SELECT address, feed, message_type, CAST(received AS INTEGER) AS received, CAST(clicked AS INTEGER) AS clicked
 FROM (SELECT * FROM sms UNION ALL SELECT * FROM dl UNION ALL SELECT * FROM cv UNION ALL SELECT * FROM cp)
 WHERE address IS NOT NULL AND message_type IS NOT NULL
 """
 
+EXCLUDE_BY_KEYS = """
+WITH keys AS (
+  SELECT DISTINCT customer_id, brand FROM purchases WHERE purchased_at IS NULL
+  UNION SELECT CAST(NULL AS BIGINT), 'KW')
+SELECT s.txn_id, s.line_no, s.customer_id, s.brand FROM sales_lines s
+WHERE NOT EXISTS (
+  SELECT 1 FROM keys k
+  WHERE k.customer_id IS NOT DISTINCT FROM s.customer_id AND k.brand IS NOT DISTINCT FROM s.brand)
+"""
+
+APPLY_SUPPRESSION = f"""
+SELECT customer_id, preferred_channel FROM ({PROMOTIONAL_FEATURES})
+WHERE customer_id NOT IN ({SUPPRESSED_CUSTOMERS})
+"""
+
+SUPPRESSION_AUDIT = f"""
+SELECT
+  (SELECT CAST(count(DISTINCT customer_id) AS BIGINT) FROM ({PROMOTIONAL_FEATURES})) AS customers_before,
+  (SELECT CAST(count(DISTINCT customer_id) AS BIGINT) FROM ({SUPPRESSED_CUSTOMERS})) AS suppressed,
+  (SELECT CAST(count(*) AS BIGINT) FROM ({APPLY_SUPPRESSION})) AS customers_after
+"""
+
+SUPPRESSED_AUDIENCE = f"""
+WITH a AS (
+  SELECT customer_id, min({_key('email')}) AS address FROM customer_emails
+  WHERE {_key('email')} <> '' GROUP BY 1)
+SELECT k.customer_id, a.address, k.preferred_channel FROM ({APPLY_SUPPRESSION}) k JOIN a USING (customer_id)
+"""
+
+MICROS_PER_DAY = "86400000000.0"
+
+
+def _floor_days(a: str, b: str) -> str:
+    return f"CAST(floor(date_diff('microsecond', {a}, {b}) / {MICROS_PER_DAY}) AS BIGINT)"
+
+
+NOW = "TIMESTAMP '2025-06-30 00:00:00'"
+
+PURCHASE_SPAN = f"""
+WITH t AS (SELECT DISTINCT customer_id, purchased_at FROM purchases WHERE purchased_at IS NOT NULL)
+SELECT customer_id, CAST(count(*) AS BIGINT) AS trips, min(purchased_at) AS first_purchase,
+  max(purchased_at) AS last_purchase, {_floor_days('min(purchased_at)', 'max(purchased_at)')} AS active_days,
+  {_floor_days('max(purchased_at)', NOW)} AS recency_days
+FROM t GROUP BY customer_id
+"""
+
+DAYS_SINCE_PURCHASE = f"""
+WITH r AS (
+  SELECT customer_id, order_id, purchased_at,
+    row_number() OVER (PARTITION BY customer_id ORDER BY purchased_at DESC, order_id DESC) AS rn
+  FROM purchases WHERE purchased_at IS NOT NULL)
+SELECT customer_id, order_id, purchased_at, {_floor_days('purchased_at', NOW)} AS days_since_purchase
+FROM r WHERE rn = 1
+"""
+
+PURCHASE_TIMELINE = f"""
+WITH t AS (SELECT DISTINCT customer_id, purchased_at FROM purchases WHERE purchased_at IS NOT NULL),
+g AS (
+  SELECT *, lag(purchased_at) OVER (PARTITION BY customer_id ORDER BY purchased_at) AS prev,
+    count(*) OVER (PARTITION BY customer_id) AS frequency,
+    min(purchased_at) OVER (PARTITION BY customer_id) AS first_purchase,
+    max(purchased_at) OVER (PARTITION BY customer_id) AS last_purchase
+  FROM t)
+SELECT customer_id, purchased_at, CAST(year(purchased_at) AS INTEGER) AS year,
+  CAST(month(purchased_at) AS INTEGER) AS month, CAST(weekofyear(purchased_at) AS INTEGER) AS week,
+  CAST(isodow(purchased_at) - 1 AS INTEGER) AS weekday, CAST(frequency AS BIGINT) AS frequency,
+  coalesce({_floor_days('prev', 'purchased_at')}, 0) AS interarrival_days,
+  {_floor_days('last_purchase', NOW)} AS recency_days,
+  {_floor_days('first_purchase', 'last_purchase')} AS active_days,
+  last_purchase, first_purchase
+FROM g
+"""
+
+ORDER_CLUSTERS = """
+WITH r AS (SELECT * FROM customer_segments WHERE cluster_id IS NOT NULL),
+m AS (SELECT cluster_id, avg(measure) AS mean FROM r GROUP BY 1),
+k AS (SELECT cluster_id, CAST(row_number() OVER (ORDER BY mean ASC NULLS LAST, cluster_id) - 1 AS INTEGER) AS new_id FROM m)
+SELECT r.customer_id, r.measure, k.new_id AS cluster_id FROM r JOIN k USING (cluster_id)
+"""
+
+REPORTING_PERIOD = """
+SELECT txn_date,
+  strftime(txn_date - INTERVAL 1 MONTH, '%b') AS last_month,
+  strftime(txn_date - INTERVAL 1 MONTH, '%Y') AS last_month_year,
+  strftime(txn_date - INTERVAL 13 MONTH, '%b') AS year_ago_month,
+  strftime(txn_date - INTERVAL 13 MONTH, '%Y') AS year_ago_year
+FROM (SELECT DISTINCT txn_date FROM sales_lines WHERE txn_date IS NOT NULL)
+"""
+
+PREVIEW_ROWS = "SELECT * FROM sales_lines ORDER BY txn_id, line_no LIMIT 5"
+
+QUARANTINE_SALES_LINES = """
+SELECT txn_id, line_no, CASE
+  WHEN customer_id IS NULL THEN 'no_customer'
+  WHEN item_status IS NULL OR item_status NOT IN ('S', 'R', 'O') THEN 'bad_status'
+  WHEN amount IS NULL THEN 'no_amount'
+  WHEN (item_status IN ('S', 'O') AND amount < 0) OR (item_status = 'R' AND amount > 0) THEN 'bad_sign'
+  END AS reason
+FROM sales_lines
+WHERE customer_id IS NULL OR item_status IS NULL OR item_status NOT IN ('S', 'R', 'O') OR amount IS NULL
+  OR (item_status IN ('S', 'O') AND amount < 0) OR (item_status = 'R' AND amount > 0)
+"""
+
+VALIDATE_SOURCES = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, CAST(count(*) AS BIGINT) AS row_count, "
+    f"CAST(count(*) - count({f.name}) AS BIGINT) AS null_count FROM {table}"
+    for table, schema in SCHEMAS.items()
+    for f in schema.fields
+)
+
+SCAN_AS_STRINGS = """
+SELECT CAST(customer_id AS VARCHAR) AS CUSTOMER_ID, CAST(txn_id AS VARCHAR) AS TXN_ID,
+  CAST(line_no AS VARCHAR) AS LINE_NO, brand AS BRAND, CAST(txn_date AS VARCHAR) AS TXN_DATE,
+  item_status AS ITEM_STATUS, CAST(amount AS VARCHAR) AS AMOUNT, channel AS CHANNEL,
+  CAST(discount_amount AS VARCHAR) AS DISCOUNT_AMOUNT
+FROM sales_lines
+"""
+
+MODEL_INPUTS = f"""
+SELECT customer_id, email_received_count, sms_received, total_items, returned_items, return_percentage,
+  online_items, online_percentage, discounted_items, discounted_percentage, avg_item_price,
+  CAST(l12m_net_sales AS DOUBLE) AS l12m_net_sales, recency, frequency, vintage_days,
+  preferred_channel_encoded AS target
+FROM ({PROMOTIONAL_FEATURES})
+"""
+
+ALL_BRAND_FEATURES = "\nUNION ALL\n".join(
+    f"SELECT '{brand}' AS brand, '{name}' AS message_type, customer_id, email_received_count, email_clicked_count, "
+    f"sms_received, sms_clicked, preferred_channel_encoded FROM ({features(mt, brand)})"
+    for brand in ("KW", "LX", "QP")
+    for mt, name in (("Promotional", "promotional"), ("Trigger", "trigger"))
+)
+
+LABEL_AGREEMENT_REPORT = report(f"""
+  SELECT p.preferred_channel AS truth, t.preferred_channel AS prediction
+  FROM ({PROMOTIONAL_FEATURES}) p JOIN ({TRIGGER_FEATURES}) t USING (customer_id)""")
+
+LABEL_STABILITY_REPORT = report(f"""
+  SELECT l.preferred_channel AS truth, e.preferred_channel AS prediction
+  FROM ({PROMOTIONAL_FEATURES}) l JOIN ({features("Promotional", "KW", "2024-12-31")}) e USING (customer_id)""")
+
+BRAND_STAGE_TABLES = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS stage_table, 'KW' AS brand, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+    for name, sql in (
+        ("sms_engagement", sms_engagement()), ("delivery_engagement", delivery_engagement()),
+        ("conversation_engagement", conversation_engagement()), ("campaign_engagement", campaign_engagement()),
+        ("customer_profile", customer_profile()), ("trigger_features", TRIGGER_FEATURES),
+        ("promotional_features", PROMOTIONAL_FEATURES),
+    )
+)
+
+REPLACE_TABLE = f"""
+SELECT 'KW' AS brand, CAST(count(*) AS BIGINT) AS row_count FROM ({customer_profile('KW')})
+UNION ALL SELECT 'LX', CAST(count(*) AS BIGINT) FROM ({customer_profile('LX')})
+UNION ALL SELECT 'QP', CAST(0 AS BIGINT)
+"""
+
+FEATURE_SNAPSHOT_HISTORY = "\nUNION ALL\n".join(
+    f"SELECT DATE '{d}' AS as_of, customer_id, email_received_count, sms_received, preferred_channel_encoded "
+    f"FROM ({features('Promotional', 'KW', d)})"
+    for d in ("2025-03-31", "2025-06-30")
+)
+
 # Query name -> statement, for the jobs these statements describe.
 BY_QUERY = {
-    "active_customers": ACTIVE_CUSTOMERS,
-    "customer_tenure": CUSTOMER_TENURE,
-    "customer_profile": CUSTOMER_PROFILE,
-    "sms_engagement": SMS_ENGAGEMENT,
-    "delivery_engagement": DELIVERY_ENGAGEMENT,
-    "conversation_engagement": CONVERSATION_ENGAGEMENT,
-    "campaign_engagement": CAMPAIGN_ENGAGEMENT,
+    "active_customers": active_customers(),
+    "customer_tenure": customer_tenure(),
+    "customer_profile": customer_profile(),
+    "sms_engagement": sms_engagement(),
+    "delivery_engagement": delivery_engagement(),
+    "conversation_engagement": conversation_engagement(),
+    "campaign_engagement": campaign_engagement(),
     "promotional_features": PROMOTIONAL_FEATURES,
     "trigger_features": TRIGGER_FEATURES,
     "any_channel_features": ANY_CHANNEL_FEATURES,
-    "first_conversion": FIRST_CONVERSION,
+    "first_conversion": first_conversion(),
     "classify_messages": CLASSIFY_MESSAGES,
     "attach_clicks": ATTACH_CLICKS,
     "match_campaign_activity": MATCH_CAMPAIGN_ACTIVITY,
@@ -341,4 +607,30 @@ BY_QUERY = {
     "feed_engagement_summary": FEED_ENGAGEMENT_SUMMARY,
     "label_distribution": LABEL_DISTRIBUTION,
     "unified_engagement_events": UNIFIED_ENGAGEMENT_EVENTS,
+    "suppressed_customers": SUPPRESSED_CUSTOMERS,
+    "exclude_by_keys": EXCLUDE_BY_KEYS,
+    "apply_suppression": APPLY_SUPPRESSION,
+    "suppression_audit": SUPPRESSION_AUDIT,
+    "suppressed_audience": SUPPRESSED_AUDIENCE,
+    "purchase_span": PURCHASE_SPAN,
+    "days_since_purchase": DAYS_SINCE_PURCHASE,
+    "purchase_timeline": PURCHASE_TIMELINE,
+    "order_clusters": ORDER_CLUSTERS,
+    "reporting_period": REPORTING_PERIOD,
+    "preview_rows": PREVIEW_ROWS,
+    "quarantine_sales_lines": QUARANTINE_SALES_LINES,
+    "validate_sources": VALIDATE_SOURCES,
+    "scan_as_strings": SCAN_AS_STRINGS,
+    "sink_parquet": "SELECT * FROM sales_lines",
+    "sink_csv": "SELECT * FROM sales_lines",
+    "sink_json": "SELECT * FROM customer_segments",
+    "sink_gzip_delimited": "SELECT * FROM customer_emails",
+    "model_inputs": MODEL_INPUTS,
+    "all_brand_profiles": all_brand_profiles(),
+    "all_brand_features": ALL_BRAND_FEATURES,
+    "label_agreement_report": LABEL_AGREEMENT_REPORT,
+    "label_stability_report": LABEL_STABILITY_REPORT,
+    "brand_stage_tables": BRAND_STAGE_TABLES,
+    "replace_table": REPLACE_TABLE,
+    "feature_snapshot_history": FEATURE_SNAPSHOT_HISTORY,
 }
