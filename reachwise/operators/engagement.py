@@ -50,13 +50,18 @@ def first_conversion(sms_conversions: DataFrame, brand: str, as_of) -> DataFrame
     )
 
 
-def typed_sms_sends(sms_messages: DataFrame, brand: str, as_of) -> DataFrame:
-    """In-window SMS sends of the brand with their message type (NULL dropped)."""
-    return (
-        sms_messages.where((F.col("brand") == brand) & in_trailing_year("sent_at", as_of))
-        .select("email", "message_id", message_type("message_name", "sms").alias("message_type"))
-        .where(F.col("message_type").isNotNull())
-    )
+def typed_sms_sends(sms_messages: DataFrame, brand: str, as_of, typed: bool = True) -> DataFrame:
+    """In-window SMS sends of the brand with their message type (NULL dropped).
+
+    With ``typed=False`` no keyword typing is applied: every send is kept
+    with a NULL message type.
+    """
+    sends = sms_messages.where((F.col("brand") == brand) & in_trailing_year("sent_at", as_of))
+    if not typed:
+        return sends.select("email", "message_id", F.lit(None).cast("string").alias("message_type"))
+    return sends.select(
+        "email", "message_id", message_type("message_name", "sms").alias("message_type")
+    ).where(F.col("message_type").isNotNull())
 
 
 def converted_keys(sms_conversions: DataFrame, brand: str, as_of) -> DataFrame:
@@ -84,24 +89,27 @@ def _unpivot_types(df: DataFrame, n_promo: str, n_trigger: str, converted: str)
     ).where(F.col("n") > 0)
 
 
-def sms_counts(sms_messages: DataFrame, sms_conversions: DataFrame, brand: str, as_of) -> DataFrame:
+def sms_counts(sms_messages: DataFrame, sms_conversions: DataFrame, brand: str, as_of,
+               typed: bool = True) -> DataFrame:
     """SMS units per address key and message type.
 
     Sends are counted per (raw address, message id) with one count per type,
     so the join to conversion keys runs on two pre-aggregated sides sharing
     one hash partitioning.
     """
-    sends = (
-        typed_sms_sends(sms_messages, brand, as_of)
-        .where(F.col("email").isNotNull())
-        .groupBy("email", "message_id")
-        .agg(
+    sends = typed_sms_sends(sms_messages, brand, as_of, typed).where(F.col("email").isNotNull())
+    if typed:
+        per_key = sends.groupBy("email", "message_id").agg(
             F.count_if(F.col("message_type") == PROMOTIONAL).alias("n_promo"),
             F.count_if(F.col("message_type") == TRIGGER).alias("n_trigger"),
         )
-    )
-    joined = sends.join(converted_keys(sms_conversions, brand, as_of), ["email", "message_id"], "left")
-    units = _unpivot_types(joined, "n_promo", "n_trigger", "converted")
+    else:
+        per_key = sends.groupBy("email", "message_id").agg(F.count(F.lit(1)).alias("n"))
+    joined = per_key.join(converted_keys(sms_conversions, brand, as_of), ["email", "message_id"], "left")
+    if typed:
+        units = _unpivot_types(joined, "n_promo", "n_trigger", "converted")
+    else:
+        units = joined.select("email", F.lit(None).cast("string").alias("message_type"), "n", "converted")
     return units.select(
         address_key("email").alias("address"),
         F.lit("sms").alias("feed"),
@@ -119,17 +127,18 @@ def click_weights(email_clicks: DataFrame) -> DataFrame:
     )
 
 
-def typed_deliveries(email_deliveries: DataFrame, as_of) -> DataFrame:
-    return (
-        email_deliveries.where(in_trailing_year("delivered_at", as_of))
-        .select("delivery_id", "email", message_type("subject", "email").alias("message_type"))
-        .where(F.col("message_type").isNotNull())
-    )
+def typed_deliveries(email_deliveries: DataFrame, as_of, typed: bool = True) -> DataFrame:
+    rows = email_deliveries.where(in_trailing_year("delivered_at", as_of))
+    if not typed:
+        return rows.select("delivery_id", "email", F.lit(None).cast("string").alias("message_type"))
+    return rows.select(
+        "delivery_id", "email", message_type("subject", "email").alias("message_type")
+    ).where(F.col("message_type").isNotNull())
 
 
-def delivery_counts(email_deliveries: DataFrame, email_clicks: DataFrame, as_of) -> DataFrame:
+def delivery_counts(email_deliveries: DataFrame, email_clicks: DataFrame, as_of, typed: bool = True) -> DataFrame:
     """Delivery-click pairs per address key and message type, counted by weight."""
-    deliveries = typed_deliveries(email_deliveries, as_of).where(F.col("email").isNotNull())
+    deliveries = typed_deliveries(email_deliveries, as_of, typed).where(F.col("email").isNotNull())
     joined = deliveries.join(click_weights(email_clicks), "delivery_id", "left")
     return joined.select(
         address_key("email").alias("address"),
@@ -140,7 +149,7 @@ def delivery_counts(email_deliveries: DataFrame, email_clicks: DataFrame, as_of)
     )
 
 
-def outbound_email(conversation_log: DataFrame, as_of) -> DataFrame:
+def outbound_rows(conversation_log: DataFrame, as_of) -> DataFrame:
     """Outbound email rows of the conversation log in the window.
 
     Comparisons are exact; a NULL source, direction or medium drops the row.
@@ -150,13 +159,20 @@ def outbound_email(conversation_log: DataFrame, as_of) -> DataFrame:
         & (F.col("source_id") != "CCC")
         & (F.col("direction") != "Inbound")
         & (F.col("medium") == "EMAIL")
-    ).withColumn("message_type", message_type("subject", "email")).where(
+    )
+
+
+def outbound_email(conversation_log: DataFrame, as_of, typed: bool = True) -> DataFrame:
+    rows = outbound_rows(conversation_log, as_of)
+    if not typed:
+        return rows.withColumn("message_type", F.lit(None).cast("string"))
+    return rows.withColumn("message_type", message_type("subject", "email")).where(
         F.col("message_type").isNotNull()
     )
 
 
-def conversation_counts(conversation_log: DataFrame, as_of) -> DataFrame:
-    rows = outbound_email(conversation_log, as_of).where(F.col("email").isNotNull())
+def conversation_counts(conversation_log: DataFrame, as_of, typed: bool = True) -> DataFrame:
+    rows = outbound_email(conversation_log, as_of, typed).where(F.col("email").isNotNull())
     return rows.select(
         address_key("email").alias("address"),
         F.lit("conversation").alias("feed"),
@@ -208,20 +224,22 @@ def campaign_counts(campaign_sends: DataFrame, campaign_activity: DataFrame, bra
     )
 
 
-def feed_counts(src, brand: str, as_of, feeds: Iterable[str] = FEEDS) -> DataFrame:
+def feed_counts(src, brand: str, as_of, feeds: Iterable[str] = FEEDS, typed: bool = True) -> DataFrame:
     """Canonical per-address counts of the chosen feeds.
 
     ``src`` is a :class:`reachwise.sources.Sources` (or any object with the
-    raw tables as attributes).  One row per (address, feed, message_type).
+    raw tables as attributes).  One row per (address, feed, message_type);
+    with ``typed=False`` rows are not typed and message_type is NULL
+    (campaign sends stay promotional).
     """
     parts = []
     feeds = tuple(feeds)
     if "sms" in feeds:
-        parts.append(sms_counts(src.sms_messages, src.sms_conversions, brand, as_of))
+        parts.append(sms_counts(src.sms_messages, src.sms_conversions, brand, as_of, typed))
     if "delivery" in feeds:
-        parts.append(delivery_counts(src.email_deliveries, src.email_clicks, as_of))
+        parts.append(delivery_counts(src.email_deliveries, src.email_clicks, as_of, typed))
     if "conversation" in feeds:
-        parts.append(conversation_counts(src.conversation_log, as_of))
+        parts.append(conversation_counts(src.conversation_log, as_of, typed))
     if "campaign" in feeds:
         parts.append(campaign_counts(src.campaign_sends, src.campaign_activity, brand, as_of))
     union = parts[0]

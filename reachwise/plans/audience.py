@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reachwise import DEFAULT_BRAND
 from reachwise.functions.periods import DEFAULT_AS_OF
+from reachwise.functions.address import address_key
 from reachwise.operators import audience as aud
 from reachwise.operators import engagement as eng
 from reachwise.operators import features as feat
@@ -76,7 +77,7 @@ def cohort_lookup(src: Sources, cohort: DataFrame, brand: str = DEFAULT_BRAND, a
     counts: one job in place of batched lookups.
     """
     keys = aud.cohort_keys(cohort)
-    counts = eng.feed_counts(src, brand, as_of)
+    counts = eng.feed_counts(src, brand, as_of, typed=False)
     hit = counts.join(keys, "address", "left_semi")
     return hit.groupBy("address", "feed").agg(
         F.sum("received").cast("bigint").alias("received"),
@@ -92,7 +93,7 @@ class CohortSources:
         self._src = src
 
         def only(df):
-            return df.join(keys, F.lower(F.trim(df["email"])) == keys["address"], "left_semi")
+            return df.join(keys, address_key(df["email"]) == keys["address"], "left_semi")
 
         self.sms_messages = only(src.sms_messages)
         self.email_deliveries = only(src.email_deliveries)

@@ -52,6 +52,11 @@ def _end(as_of) -> str:
     return f"DATE '{as_date(as_of)}'"
 
 
+def _only(expr: str, only: str | None) -> str:
+    """An extra condition keeping rows whose address key is in ``only``."""
+    return "" if only is None else f" AND {_key(expr)} IN ({only})"
+
+
 def active_customers(brand="KW", as_of="2025-06-30") -> str:
     return f"""
 SELECT customer_id, sum(amount) AS net_sales
@@ -110,7 +115,7 @@ def _active_ids(brand, as_of) -> str:
     return f"SELECT customer_id FROM ({active_customers(brand, as_of)})"
 
 
-def sms_engagement(brand="KW", as_of="2025-06-30") -> str:
+def sms_engagement(brand="KW", as_of="2025-06-30", only: str | None = None) -> str:
     w = _w_ts(as_of)
     return f"""
 WITH conv AS (
@@ -121,7 +126,7 @@ sends AS (
   SELECT a.email, a.sent_at, c.converted_at, {_typed('a.message_name', 'sms')} AS message_type
   FROM sms_messages a LEFT JOIN conv c
     ON a.message_id = c.message_id AND a.email = c.email AND c.rn = 1
-  WHERE a.sent_at {w} AND a.brand = '{brand}')
+  WHERE a.sent_at {w} AND a.brand = '{brand}'{_only('a.email', only)})
 SELECT b.customer_id, s.message_type,
   CAST(count(*) AS BIGINT) AS received,
   CAST(count(s.converted_at) AS BIGINT) AS clicked
@@ -131,12 +136,12 @@ GROUP BY 1, 2
 """
 
 
-def delivery_engagement(brand="KW", as_of="2025-06-30") -> str:
+def delivery_engagement(brand="KW", as_of="2025-06-30", only: str | None = None) -> str:
     return f"""
 WITH pairs AS (
   SELECT d.email, c.clicked_at, {_typed('d.subject', 'email')} AS message_type
   FROM email_deliveries d LEFT JOIN email_clicks c ON d.delivery_id = c.delivery_id
-  WHERE d.delivered_at {_w_ts(as_of)})
+  WHERE d.delivered_at {_w_ts(as_of)}{_only('d.email', only)})
 SELECT b.customer_id, p.message_type,
   CAST(count(*) AS BIGINT) AS received, CAST(count(p.clicked_at) AS BIGINT) AS clicked
 FROM pairs p JOIN customer_emails b ON {_key('b.email')} = {_key('p.email')}
@@ -149,11 +154,11 @@ def _outbound(as_of) -> str:
     return f"created_at {_w_ts(as_of)} AND source_id <> 'CCC' AND direction <> 'Inbound' AND medium = 'EMAIL'"
 
 
-def conversation_engagement(brand="KW", as_of="2025-06-30") -> str:
+def conversation_engagement(brand="KW", as_of="2025-06-30", only: str | None = None) -> str:
     return f"""
 WITH r AS (
   SELECT email, delivered_at, clicked_at, {_typed('subject', 'email')} AS message_type
-  FROM conversation_log WHERE {_outbound(as_of)})
+  FROM conversation_log WHERE {_outbound(as_of)}{_only('email', only)})
 SELECT b.customer_id, r.message_type,
   CAST(count(r.delivered_at) AS BIGINT) AS received, CAST(count(r.clicked_at) AS BIGINT) AS clicked
 FROM r JOIN customer_emails b ON {_key('b.email')} = {_key('r.email')}
@@ -162,17 +167,18 @@ GROUP BY 1, 2
 """
 
 
-def _campaign_pairs(brand, as_of) -> str:
+def _campaign_pairs(brand, as_of, only: str | None = None) -> str:
     return f"""
   SELECT s.email, s.click_date
   FROM campaign_sends s JOIN campaign_activity a ON s.message_id = a.message_id
   WHERE s.send_date {_w_date(as_of)} AND a.brand = '{brand}' AND a.email_type = 'Promo' AND a.event_at {_w_ts(as_of)}
+    {_only('s.email', only)}
 """
 
 
-def campaign_engagement(brand="KW", as_of="2025-06-30") -> str:
+def campaign_engagement(brand="KW", as_of="2025-06-30", only: str | None = None) -> str:
     return f"""
-WITH p AS ({_campaign_pairs(brand, as_of)})
+WITH p AS ({_campaign_pairs(brand, as_of, only)})
 SELECT b.customer_id, CAST(count(*) AS BIGINT) AS received, CAST(count(p.click_date) AS BIGINT) AS clicked
 FROM p JOIN customer_emails b ON {_key('b.email')} = {_key('p.email')}
 WHERE b.customer_id IN ({_active_ids(brand, as_of)})
@@ -180,20 +186,21 @@ GROUP BY 1
 """
 
 
-def features(message_type: str, brand="KW", as_of="2025-06-30", population: str = "both") -> str:
+def features(message_type: str, brand="KW", as_of="2025-06-30", population: str = "both",
+             only: str | None = None) -> str:
     email_parts = [
-        f"SELECT customer_id, received, clicked FROM ({delivery_engagement(brand, as_of)}) WHERE message_type = '{message_type}'",
-        f"SELECT customer_id, received, clicked FROM ({conversation_engagement(brand, as_of)}) WHERE message_type = '{message_type}'",
+        f"SELECT customer_id, received, clicked FROM ({delivery_engagement(brand, as_of, only)}) WHERE message_type = '{message_type}'",
+        f"SELECT customer_id, received, clicked FROM ({conversation_engagement(brand, as_of, only)}) WHERE message_type = '{message_type}'",
     ]
     if message_type == "Promotional":
-        email_parts.append(f"SELECT customer_id, received, clicked FROM ({campaign_engagement(brand, as_of)})")
+        email_parts.append(f"SELECT customer_id, received, clicked FROM ({campaign_engagement(brand, as_of, only)})")
     email_union = " UNION ALL ".join(email_parts)
     join = "JOIN" if population == "both" else "FULL OUTER JOIN"
     return f"""
 WITH e AS (
   SELECT customer_id, sum(received) AS er, sum(clicked) AS ec FROM ({email_union}) GROUP BY customer_id),
 s AS (
-  SELECT customer_id, received AS sr, clicked AS sc FROM ({sms_engagement(brand, as_of)}) WHERE message_type = '{message_type}'),
+  SELECT customer_id, received AS sr, clicked AS sc FROM ({sms_engagement(brand, as_of, only)}) WHERE message_type = '{message_type}'),
 es AS (
   SELECT coalesce(e.customer_id, s.customer_id) AS customer_id,
     CAST(coalesce(er, 0) AS BIGINT) AS email_received_count, CAST(coalesce(ec, 0) AS BIGINT) AS email_clicked_count,
