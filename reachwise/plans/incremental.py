@@ -26,6 +26,9 @@ def _day_partials(lines: DataFrame, brand: str) -> DataFrame:
 
 def _profile_of(days: DataFrame, as_of) -> DataFrame:
     in_w = in_trailing_year("txn_date", as_of, kind="date")
+    days = days.groupBy("customer_id", "txn_date").agg(
+        F.sum("n").alias("n"), F.sum("net").alias("net"), F.sum("n_sold").alias("n_sold")
+    )
     per = days.groupBy("customer_id").agg(
         F.sum(F.when(in_w, F.col("n"))).alias("total_items"),
         F.sum(F.when(in_w, F.col("net"))).alias("l12m_net_sales"),

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Timestamps in text files keep all six fraction digits.
+TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 
 def _text_options(sep: str, header: bool, compression: str | None) -> dict:
     opts = {
@@ -16,6 +19,8 @@ def _text_options(sep: str, header: bool, compression: str | None) -> dict:
         "header": str(header).lower(),
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        "timestampFormat": TIMESTAMP_TEXT,
+        "timestampNTZFormat": TIMESTAMP_TEXT,
     }
     if compression:
         opts["compression"] = compression

@@ -10,6 +10,9 @@ from pyspark.sql.types import IntegerType, LongType, StructType
 # empty field reads as NULL and a quoted empty field ("") as a blank string.
 NULL_MARKER = "\u0000"
 
+# Timestamps in text files keep all six fraction digits.
+TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 
 def lower_case_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
@@ -39,16 +42,19 @@ def read_delimited(spark: SparkSession, folder: str, schema: StructType | str, s
     Leading and trailing whitespace is kept; an unquoted empty field is
     NULL and a quoted empty field is the blank string.
     """
-    return spark.read.csv(
-        folder,
-        schema=schema,
-        sep=sep,
-        header=header,
-        nullValue=NULL_MARKER,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        pathGlobFilter="{*.csv,*.csv.gz}",
-        recursiveFileLookup=True,
+    return (
+        spark.read.options(timestampNTZFormat=TIMESTAMP_TEXT, timestampFormat=TIMESTAMP_TEXT)
+        .csv(
+            folder,
+            schema=schema,
+            sep=sep,
+            header=header,
+            nullValue=NULL_MARKER,
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+            pathGlobFilter="{*.csv,*.csv.gz}",
+            recursiveFileLookup=True,
+        )
     )
 
 
