@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
 
 
-def test_count(n: int, share: float) -> int:
+def holdout_size(n: int, share: float) -> int:
     """ceil(share * n), computed exactly for a decimal share."""
     return math.ceil(Fraction(str(share)) * n)
 
@@ -54,7 +54,7 @@ def stratified_split(df: DataFrame, key: str, label: str, test_share: float = 0.
     running: dict = {}
     for r in sorted(counts, key=lambda r: (str(r["_stratum"]), r["_bucket"])):
         s = r["_stratum"]
-        need = test_count(totals[s], test_share)
+        need = holdout_size(totals[s], test_share)
         offset = running.get(s, 0)
         running[s] = offset + r["n"]
         if offset + r["n"] <= need:
