@@ -59,31 +59,41 @@ RULE_SETS: dict[str, dict[str, tuple[str, ...]]] = {
 }
 
 
+def _keyword_test(lowered: Column, kw: str) -> Column:
+    """Substring test for one keyword; a wildcard keyword is guarded by a cheap
+    substring test on its longest literal piece, so its LIKE runs only on the
+    few texts that can match."""
+    if "_" not in kw:
+        return lowered.contains(kw)
+    guard = max(kw.split("_"), key=len)
+    return lowered.contains(guard) & lowered.like(f"%{kw}%")
+
+
 def _matches_any(lowered: Column, keywords: tuple[str, ...]) -> Column:
-    tests = []
-    for kw in keywords:
-        if "_" in kw:
-            tests.append(lowered.like(f"%{kw}%"))
-        else:
-            tests.append(lowered.contains(kw))
+    tests = [_keyword_test(lowered, kw) for kw in keywords]
     out = tests[0]
     for t in tests[1:]:
         out = out | t
     return out
 
 
+def _typed(lowered: Column, rules: dict[str, tuple[str, ...]]) -> Column:
+    return (
+        F.when(_matches_any(lowered, rules[PROMOTIONAL]), F.lit(PROMOTIONAL))
+        .when(_matches_any(lowered, rules[TRIGGER]), F.lit(TRIGGER))
+        .otherwise(F.lit(None).cast("string"))
+    )
+
+
 def message_type(text: Column | str, rule_set: str) -> Column:
     """'Promotional', 'Trigger' or NULL for a text under a rule set.
 
-    The text is lower-cased once and tested with plain substring checks
-    (wildcard keywords with LIKE), which Spark compiles into one generated
-    expression per row.
+    The text is lower-cased once and bound to a lambda variable, and every
+    keyword is a plain substring test on it (wildcard keywords add a guarded
+    LIKE).  Binding matters when the type is used in a filter: Spark pushes
+    the filter below the projection that computes the type, and without the
+    binding each keyword test would lower-case the text again.
     """
     rules = RULE_SETS[rule_set]
     c = F.col(text) if isinstance(text, str) else text
-    lowered = F.lower(c)
-    return (
-        F.when(_matches_any(lowered, rules[PROMOTIONAL]), F.lit(PROMOTIONAL))
-        .when(_matches_any(lowered, rules[TRIGGER]), F.lit(TRIGGER))
-        .otherwise(F.lit(None).cast("string"))
-    )
+    return F.element_at(F.transform(F.array(F.lower(c)), lambda lowered: _typed(lowered, rules)), 1)
