@@ -16,11 +16,16 @@ identity resolution, so fan-out joins and hot addresses (an inbox-monitoring
 address can hold a tenth of a feed) shrink to one row per key early.  The
 four feeds are then unioned into one canonical table, resolved against the
 customer address table once and limited to active customers once.
+
+Every table carries a ``brand`` column, so one pass serves any number of
+brands: SMS sends and campaign activity belong to a brand, deliveries and the
+conversation log do not (their rows have a NULL brand) and count for every
+brand for which the customer is active.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +37,13 @@ from reachwise.functions.rules import PROMOTIONAL, TRIGGER, message_type
 FEEDS = ("sms", "delivery", "conversation", "campaign")
 EMAIL_FEEDS = ("delivery", "conversation", "campaign")
 
-COUNT_COLUMNS = ["address", "feed", "message_type", "received", "clicked"]
+def no_brand():
+    """The brand of rows from brandless feeds."""
+    return F.lit(None).cast("string")
+
+
+def brand_list(brand: str | Sequence[str]) -> list[str]:
+    return [brand] if isinstance(brand, str) else list(brand)
 
 
 def first_conversion(sms_conversions: DataFrame, brand: str, as_of) -> DataFrame:
@@ -50,34 +61,36 @@ def first_conversion(sms_conversions: DataFrame, brand: str, as_of) -> DataFrame
     )
 
 
-def typed_sms_sends(sms_messages: DataFrame, brand: str, as_of, typed: bool = True) -> DataFrame:
-    """In-window SMS sends of the brand with their message type (NULL dropped).
+def typed_sms_sends(sms_messages: DataFrame, brand, as_of, typed: bool = True) -> DataFrame:
+    """In-window SMS sends of the brand(s) with their message type (NULL dropped).
 
     With ``typed=False`` no keyword typing is applied: every send is kept
     with a NULL message type.
     """
-    sends = sms_messages.where((F.col("brand") == brand) & in_trailing_year("sent_at", as_of))
+    sends = sms_messages.where(F.col("brand").isin(*brand_list(brand)) & in_trailing_year("sent_at", as_of))
     if not typed:
-        return sends.select("email", "message_id", F.lit(None).cast("string").alias("message_type"))
+        return sends.select("brand", "email", "message_id", F.lit(None).cast("string").alias("message_type"))
     return sends.select(
-        "email", "message_id", message_type("message_name", "sms").alias("message_type")
+        "brand", "email", "message_id", message_type("message_name", "sms").alias("message_type")
     ).where(F.col("message_type").isNotNull())
 
 
-def converted_keys(sms_conversions: DataFrame, brand: str, as_of) -> DataFrame:
+def converted_keys(sms_conversions: DataFrame, brand, as_of) -> DataFrame:
+    """(brand, raw address, message id) with an in-window conversion of that brand."""
     return (
         sms_conversions.where(
-            (F.col("brand") == brand)
+            F.col("brand").isin(*brand_list(brand))
             & in_trailing_year("converted_at", as_of)
             & F.col("email").isNotNull()
         )
-        .groupBy("email", "message_id")
+        .groupBy("brand", "email", "message_id")
         .agg(F.lit(1).alias("converted"))
     )
 
 
 def _unpivot_types(df: DataFrame, n_promo: str, n_trigger: str, converted: str) -> DataFrame:
     return df.select(
+        "brand",
         "email",
         F.inline(
             F.array(
@@ -89,28 +102,30 @@ def _unpivot_types(df: DataFrame, n_promo: str, n_trigger: str, converted: str)
     ).where(F.col("n") > 0)
 
 
-def sms_counts(sms_messages: DataFrame, sms_conversions: DataFrame, brand: str, as_of,
+def sms_counts(sms_messages: DataFrame, sms_conversions: DataFrame, brand, as_of,
                typed: bool = True) -> DataFrame:
-    """SMS units per address key and message type.
+    """SMS units per brand, address key and message type.
 
-    Sends are counted per (raw address, message id) with one count per type,
-    so the join to conversion keys runs on two pre-aggregated sides sharing
-    one hash partitioning.
+    Sends are counted per (brand, raw address, message id) with one count
+    per type, so the join to conversion keys runs on two pre-aggregated sides
+    sharing one hash partitioning.
     """
     sends = typed_sms_sends(sms_messages, brand, as_of, typed).where(F.col("email").isNotNull())
+    keys = ["brand", "email", "message_id"]
     if typed:
-        per_key = sends.groupBy("email", "message_id").agg(
+        per_key = sends.groupBy(*keys).agg(
             F.count_if(F.col("message_type") == PROMOTIONAL).alias("n_promo"),
             F.count_if(F.col("message_type") == TRIGGER).alias("n_trigger"),
         )
     else:
-        per_key = sends.groupBy("email", "message_id").agg(F.count(F.lit(1)).alias("n"))
-    joined = per_key.join(converted_keys(sms_conversions, brand, as_of), ["email", "message_id"], "left")
+        per_key = sends.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    joined = per_key.join(converted_keys(sms_conversions, brand, as_of), keys, "left")
     if typed:
         units = _unpivot_types(joined, "n_promo", "n_trigger", "converted")
     else:
-        units = joined.select("email", F.lit(None).cast("string").alias("message_type"), "n", "converted")
+        units = joined.select("brand", "email", F.lit(None).cast("string").alias("message_type"), "n", "converted")
     return units.select(
+        "brand",
         address_key("email").alias("address"),
         F.lit("sms").alias("feed"),
         "message_type",
@@ -141,6 +156,7 @@ def delivery_counts(email_deliveries: DataFrame, email_clicks: DataFrame, as_of,
     deliveries = typed_deliveries(email_deliveries, as_of, typed).where(F.col("email").isNotNull())
     joined = deliveries.join(click_weights(email_clicks), "delivery_id", "left")
     return joined.select(
+        no_brand().alias("brand"),
         address_key("email").alias("address"),
         F.lit("delivery").alias("feed"),
         "message_type",
@@ -174,6 +190,7 @@ def outbound_email(conversation_log: DataFrame, as_of, typed: bool = True) -> Da
 def conversation_counts(conversation_log: DataFrame, as_of, typed: bool = True) -> DataFrame:
     rows = outbound_email(conversation_log, as_of, typed).where(F.col("email").isNotNull())
     return rows.select(
+        no_brand().alias("brand"),
         address_key("email").alias("address"),
         F.lit("conversation").alias("feed"),
         "message_type",
@@ -182,15 +199,15 @@ def conversation_counts(conversation_log: DataFrame, as_of, typed: bool = True)
     )
 
 
-def promo_activity(campaign_activity: DataFrame, brand: str, as_of) -> DataFrame:
-    """Qualifying promotional activity rows per campaign message id."""
+def promo_activity(campaign_activity: DataFrame, brand, as_of) -> DataFrame:
+    """Qualifying promotional activity rows per brand and campaign message id."""
     return (
         campaign_activity.where(
-            (F.col("brand") == brand)
+            F.col("brand").isin(*brand_list(brand))
             & (F.col("email_type") == "Promo")
             & in_trailing_year("event_at", as_of)
         )
-        .groupBy("message_id")
+        .groupBy("brand", "message_id")
         .agg(F.count(F.lit(1)).alias("activity_rows"))
     )
 
@@ -199,8 +216,8 @@ def windowed_campaign_sends(campaign_sends: DataFrame, as_of) -> DataFrame:
     return campaign_sends.where(in_trailing_year("send_date", as_of, kind="date"))
 
 
-def campaign_counts(campaign_sends: DataFrame, campaign_activity: DataFrame, brand: str, as_of) -> DataFrame:
-    """Send-activity pairs per address key, counted by weight.
+def campaign_counts(campaign_sends: DataFrame, campaign_activity: DataFrame, brand, as_of) -> DataFrame:
+    """Send-activity pairs per brand and address key, counted by weight.
 
     Sends are first counted per (address, message id), so a hot campaign
     message meets its activity count once per address rather than per send.
@@ -216,6 +233,7 @@ def campaign_counts(campaign_sends: DataFrame, campaign_activity: DataFrame, bra
     )
     joined = sends.join(promo_activity(campaign_activity, brand, as_of), "message_id")
     return joined.select(
+        "brand",
         address_key("email").alias("address"),
         F.lit("campaign").alias("feed"),
         F.lit(PROMOTIONAL).alias("message_type"),
@@ -224,13 +242,14 @@ def campaign_counts(campaign_sends: DataFrame, campaign_activity: DataFrame, bra
     )
 
 
-def feed_counts(src, brand: str, as_of, feeds: Iterable[str] = FEEDS, typed: bool = True) -> DataFrame:
-    """Canonical per-address counts of the chosen feeds.
+def feed_counts(src, brand, as_of, feeds: Iterable[str] = FEEDS, typed: bool = True) -> DataFrame:
+    """Canonical per-address counts of the chosen feeds for one or more brands.
 
     ``src`` is a :class:`reachwise.sources.Sources` (or any object with the
-    raw tables as attributes).  One row per (address, feed, message_type);
-    with ``typed=False`` rows are not typed and message_type is NULL
-    (campaign sends stay promotional).
+    raw tables as attributes).  One row per (brand, address, feed,
+    message_type), brand NULL for the brandless email feeds; with
+    ``typed=False`` rows are not typed and message_type is NULL (campaign
+    sends stay promotional).
     """
     parts = []
     feeds = tuple(feeds)
@@ -245,7 +264,7 @@ def feed_counts(src, brand: str, as_of, feeds: Iterable[str] = FEEDS, typed: boo
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return union.groupBy("address", "feed", "message_type").agg(
+    return union.groupBy("brand", "address", "feed", "message_type").agg(
         F.sum("received").alias("received"), F.sum("clicked").alias("clicked")
     )
 
@@ -260,20 +279,36 @@ def address_book(customer_emails: DataFrame) -> DataFrame:
 def resolve_counts(counts: DataFrame, customer_emails: DataFrame, active: DataFrame | None) -> DataFrame:
     """Credit per-address counts to every owner of the address.
 
-    Returns one row per (feed, customer_id, message_type); when ``active`` is
-    given only its customers are kept (semi join on customer id).
+    Returns one row per (brand, feed, customer_id, message_type).  When
+    ``active`` (brand, customer_id) is given, a brand's row is kept for
+    customers active for that brand, and a brandless row counts once for
+    each brand the customer is active for.
     """
+    if "brand" not in counts.columns:
+        counts = counts.withColumn("brand", no_brand())
     resolved = counts.join(address_book(customer_emails), "address")
     if active is not None:
-        resolved = resolved.join(active.select("customer_id"), "customer_id", "left_semi")
-    return resolved.groupBy("feed", "customer_id", "message_type").agg(
+        a = active.select(F.col("brand").alias("active_brand"), F.col("customer_id").alias("active_id"))
+        resolved = resolved.join(
+            a,
+            (resolved["customer_id"] == a["active_id"])
+            & (resolved["brand"].isNull() | (resolved["brand"] == a["active_brand"])),
+        ).select(F.col("active_brand").alias("brand"), "customer_id", "feed", "message_type", "received", "clicked")
+    return resolved.groupBy("brand", "feed", "customer_id", "message_type").agg(
         F.sum("received").alias("received"), F.sum("clicked").alias("clicked")
     )
 
 
-def engagement(src, brand: str, as_of, active: DataFrame, feeds: Iterable[str] = FEEDS) -> DataFrame:
-    """Resolved engagement counts per feed, active customer and message type."""
-    return resolve_counts(feed_counts(src, brand, as_of, feeds), src.customer_emails, active)
+def with_brand(active: DataFrame, brand) -> DataFrame:
+    """Active customers keyed by (brand, customer_id); adds the brand if missing."""
+    if "brand" in active.columns:
+        return active.select("brand", "customer_id")
+    return active.select(F.lit(brand).alias("brand"), "customer_id")
+
+
+def engagement(src, brand, as_of, active: DataFrame, feeds: Iterable[str] = FEEDS) -> DataFrame:
+    """Resolved engagement counts per brand, feed, active customer and message type."""
+    return resolve_counts(feed_counts(src, brand, as_of, feeds), src.customer_emails, with_brand(active, brand))
 
 
 def feed_table(canonical: DataFrame, feed: str) -> DataFrame:

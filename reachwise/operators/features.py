@@ -65,7 +65,8 @@ def channel_counts(engagement: DataFrame, message_type: str, population: str = "
         & F.col("feed").isin("sms", *email_feeds)
     )
     is_sms = F.col("feed") == "sms"
-    per = rows.groupBy("customer_id").agg(
+    keys = ["brand", "customer_id"] if "brand" in engagement.columns else ["customer_id"]
+    per = rows.groupBy(*keys).agg(
         F.coalesce(F.sum(F.when(~is_sms, F.col("received"))), F.lit(0)).cast("bigint").alias("email_received_count"),
         F.coalesce(F.sum(F.when(~is_sms, F.col("clicked"))), F.lit(0)).cast("bigint").alias("email_clicked_count"),
         F.coalesce(F.sum(F.when(is_sms, F.col("received"))), F.lit(0)).cast("bigint").alias("sms_received"),
@@ -92,8 +93,18 @@ def label_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def feature_table(engagement: DataFrame, profile: DataFrame, message_type: str, population: str = "both") -> DataFrame:
-    """The 21-column labelled feature table of one message type."""
+def feature_table(engagement: DataFrame, profile: DataFrame, message_type: str, population: str = "both",
+                  keys: list[str] | None = None) -> DataFrame:
+    """The 21-column labelled feature table of one message type.
+
+    ``keys`` are the join keys to the profile: ``customer_id`` for one brand,
+    ``brand`` and ``customer_id`` for an all-brand run (then ``brand`` is
+    kept as the first column).
+    """
+    keys = keys or ["customer_id"]
     counts = channel_counts(engagement, message_type, population)
-    joined = counts.join(profile, "customer_id")
-    return label_rows(joined).select(*FEATURE_COLUMNS)
+    if "brand" not in keys and "brand" in counts.columns:
+        counts = counts.drop("brand")
+    joined = counts.join(profile, keys)
+    extra = [k for k in keys if k != "customer_id"]
+    return label_rows(joined).select(*extra, *FEATURE_COLUMNS)

@@ -69,17 +69,26 @@ def any_channel_features(spark: SparkSession, data_dir: str, brand: str = DEFAUL
 
 
 def all_brand_features(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
-                       out_dir: str | None = None) -> DataFrame:
-    """Both feature tables of every brand, written partitioned by brand and type."""
+                       out_dir: str | None = None, brands=BRANDS) -> DataFrame:
+    """Both feature tables of every brand in one pass, written by brand and type.
+
+    Each feed is scanned once for all brands: brand-owned rows (SMS, campaign
+    activity) carry their brand, brandless email rows count for each brand the
+    customer is active for, and the profile comes from one aggregate keyed by
+    (brand, customer).
+    """
     src = Sources(spark, data_dir)
-    parts = []
-    for brand in BRANDS:
-        tables = feature_tables(src, brand, as_of)
-        for mt, name in ((PROMOTIONAL, "promotional"), (TRIGGER, "trigger")):
-            parts.append(tables[mt].select(F.lit(brand).alias("brand"), F.lit(name).alias("message_type"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    lines = src.sales_lines.where(F.col("brand").isin(*brands))
+    summary = sales.sales_summary(lines, None, as_of, group=["brand"])
+    profile = sales.profile_from_summary(summary, as_of, keys=["brand", "customer_id"])
+    active = summary.where(F.col("l12m_net_sales") > 0).select("brand", "customer_id")
+    canon = eng.engagement(src, list(brands), as_of, active)
+    parts = [
+        feat.feature_table(canon, profile, mt, keys=["brand", "customer_id"]).select(
+            "brand", F.lit(name).alias("message_type"), *feat.FEATURE_COLUMNS)
+        for mt, name in ((PROMOTIONAL, "promotional"), (TRIGGER, "trigger"))
+    ]
+    out = parts[0].unionByName(parts[1])
     path = out_dir or fixed_folder(spark, "all_brand_features")
     out.write.mode("overwrite").partitionBy("brand", "message_type").parquet(path)
     back = spark.read.parquet(path)

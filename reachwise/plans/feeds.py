@@ -160,7 +160,7 @@ def unified_engagement_events(spark: SparkSession, data_dir: str, brand: str = D
     """
     src = Sources(spark, data_dir)
     sends = eng.typed_sms_sends(src.sms_messages, brand, as_of).where(F.col("email").isNotNull())
-    sms = sends.join(eng.converted_keys(src.sms_conversions, brand, as_of), ["email", "message_id"], "left").select(
+    sms = sends.join(eng.converted_keys(src.sms_conversions, brand, as_of), ["brand", "email", "message_id"], "left").select(
         address_key("email").alias("address"), F.lit("sms").alias("feed"), "message_type",
         F.lit(1).alias("received"), F.col("converted").isNotNull().cast("int").alias("clicked"),
     )

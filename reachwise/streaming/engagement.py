@@ -216,7 +216,7 @@ def current_campaign_counts(spark: SparkSession, state_dir: str, campaign_activi
 
 def _finish(counts: DataFrame, src, brand: str, as_of, feed: str) -> DataFrame:
     active = active_customers(src.sales_lines, brand, as_of)
-    canon = eng.resolve_counts(counts, src.customer_emails, active)
+    canon = eng.resolve_counts(counts, src.customer_emails, eng.with_brand(active, brand))
     return eng.feed_table(canon, feed)
 
 
