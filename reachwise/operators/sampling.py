@@ -19,7 +19,9 @@ SMOTE (Chawla et al., JAIR 16, 2002)
     by unscaled Euclidean distance, and synthetic rows ``x + u (n - x)``
     are emitted round-robin over the block's rows until the block's share
     of the class deficit is met.  Shares are apportioned on the driver from
-    the small (class, block) size table, so row counts are exact.
+    the small (class, block) size table, so row counts are exact, and a large
+    share is split into ranges of at most ``shard_rows`` synthetic rows, each
+    emitted by its own task.
 """
 
 from __future__ import annotations
@@ -87,7 +89,8 @@ SMOTE_SCHEMA = StructType([
 
 def _block_sampler(k: int, seed: int):
     def sample(pdf: pd.DataFrame) -> pd.DataFrame:
-        need = int(pdf["_need"].iloc[0])
+        first, stop = int(pdf["_from"].iloc[0]), int(pdf["_to"].iloc[0])
+        need = stop - first
         if need <= 0:
             return pd.DataFrame({c: [] for c in ("customer_id", "target", "synthetic", "features")})
         order = np.argsort(pdf["_order"].to_numpy(), kind="stable")
@@ -96,8 +99,9 @@ def _block_sampler(k: int, seed: int):
         kk = min(k, b - 1)
         target = int(pdf["target"].iloc[0])
         block = int(pdf["_block"].iloc[0])
-        rng = np.random.default_rng([seed, target + 1, block + 1])
-        origins = np.arange(need) % b
+        shard = int(pdf["_shard"].iloc[0])
+        rng = np.random.default_rng([seed, target + 1, block + 1, shard + 1])
+        origins = np.arange(first, stop) % b
         if kk <= 0:
             synth = x[origins].copy()
         else:
@@ -136,9 +140,13 @@ def _apportion(sizes: dict, need: int) -> dict:
 
 
 def smote(df: DataFrame, key: str = "customer_id", label: str = "target", features: str = "features",
-          k: int = 5, seed: int = 42, block_size: int = 4096) -> DataFrame:
+          k: int = 5, seed: int = 42, block_size: int = 4096, shard_rows: int = 100_000) -> DataFrame:
     """Originals plus synthetic rows until every class has the largest class's size.
 
+    A block whose share of the deficit exceeds ``shard_rows`` is handed to
+    several tasks, each emitting its own range of synthetic rows, so no task
+    writes more than ``shard_rows`` rows however small its class is.
+
     ``features`` is an ``array<double>`` column without NULLs.  Output columns:
     customer_id (NULL on synthetic rows), target, synthetic, features.
     """
@@ -180,15 +188,16 @@ def smote(df: DataFrame, key: str = "customer_id", label: str = "target", featur
     per_class: dict = {}
     for r in block_sizes:
         per_class.setdefault(r["target"], {})[r["_block"]] = r["n"]
-    needs = []
+    shards = []
     for t, bs in per_class.items():
         for blk, n_need in _apportion(bs, largest - sizes[t]).items():
-            needs.append((t, blk, n_need))
-    need_df = spark.createDataFrame(needs, "target int, _block int, _need bigint")
-    blocks = staged.join(F.broadcast(need_df), ["target", "_block"]).withColumn(
+            for i, start in enumerate(range(0, n_need, shard_rows)):
+                shards.append((t, blk, i, start, min(start + shard_rows, n_need)))
+    shard_df = spark.createDataFrame(shards, "target int, _block int, _shard int, _from bigint, _to bigint")
+    blocks = staged.join(F.broadcast(shard_df), ["target", "_block"]).withColumn(
         "_order", F.xxhash64(F.col("customer_id"), F.lit(seed))
-    ).select("customer_id", "target", "features", "_block", "_need", "_order")
-    synthetic = blocks.where(F.col("_need") > 0).groupBy("target", "_block").applyInPandas(
+    ).select("customer_id", "target", "features", "_block", "_shard", "_from", "_to", "_order")
+    synthetic = blocks.groupBy("target", "_block", "_shard").applyInPandas(
         _block_sampler(k, seed), SMOTE_SCHEMA
     )
     originals = base.withColumn("synthetic", F.lit(False)).select("customer_id", "target", "synthetic", "features")

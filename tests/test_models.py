@@ -163,3 +163,11 @@ def test_cascade_invariants_and_roundtrip(spark, small_table, tmp_path):
     acc = summary_metrics(held, "target", "prediction").first()["accuracy"]
     assert acc >= majority / gate_rows.where("split = 'test'").count() - 0.15
     assert math.isfinite(acc)
+
+
+def test_smote_splits_a_large_deficit_across_tasks(spark):
+    df, _ = smote_input(spark, {0: 500, 1: 3})
+    out = smote(df, k=5, seed=42, shard_rows=100)
+    counts = {r[0]: r[1] for r in out.groupBy("target").count().collect()}
+    assert counts == {0: 500, 1: 500}
+    assert out.where("synthetic").select("features").distinct().count() > 400
