@@ -33,7 +33,7 @@ CHANNEL_CLASSES = {0: "both", 1: "email", 2: "sms"}
 class ModelSettings:
     """Boosted-tree settings shared by both stages."""
 
-    max_iter: int = 20
+    max_iter: int = 10
     max_depth: int = 5
     step_size: float = 0.3
     seed: int = 42

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from reachwise.functions.address import address_key
 from reachwise.functions.periods import in_trailing_year
-from reachwise.functions.rules import PROMOTIONAL, TRIGGER, message_type
+from reachwise.functions.rules import PROMOTIONAL, message_type
 
 FEEDS = ("sms", "delivery", "conversation", "campaign")
 EMAIL_FEEDS = ("delivery", "conversation", "campaign")
@@ -46,6 +46,24 @@ def brand_list(brand: str | Sequence[str]) -> list[str]:
     return [brand] if isinstance(brand, str) else list(brand)
 
 
+def with_message_type(df: DataFrame, text: str, rule_set: str, typed: bool = True) -> DataFrame:
+    """Add ``message_type`` for the text column, dropping rows the rules leave untyped.
+
+    Texts repeat heavily (hundreds of templates across millions of rows), so
+    the keyword rules run once per distinct text and the result is joined
+    back on the text; the join is broadcast when the distinct texts are few,
+    which adaptive execution measures at run time.  With ``typed=False``
+    every row is kept with a NULL type.
+    """
+    if not typed:
+        return df.withColumn("message_type", F.lit(None).cast("string"))
+    texts = df.select(text).where(F.col(text).isNotNull()).distinct()
+    types = texts.select(text, message_type(text, rule_set).alias("message_type")).where(
+        F.col("message_type").isNotNull()
+    )
+    return df.join(types, text)
+
+
 def first_conversion(sms_conversions: DataFrame, brand: str, as_of) -> DataFrame:
     """Earliest in-window conversion of the brand per raw address and message.
 
@@ -62,17 +80,14 @@ def first_conversion(sms_conversions: DataFrame, brand: str, as_of) -> DataFrame
 
 
 def typed_sms_sends(sms_messages: DataFrame, brand, as_of, typed: bool = True) -> DataFrame:
-    """In-window SMS sends of the brand(s) with their message type (NULL dropped).
+    """In-window SMS sends of the brand(s) with their message type (untyped dropped).
 
     With ``typed=False`` no keyword typing is applied: every send is kept
     with a NULL message type.
     """
     sends = sms_messages.where(F.col("brand").isin(*brand_list(brand)) & in_trailing_year("sent_at", as_of))
-    if not typed:
-        return sends.select("brand", "email", "message_id", F.lit(None).cast("string").alias("message_type"))
-    return sends.select(
-        "brand", "email", "message_id", message_type("message_name", "sms").alias("message_type")
-    ).where(F.col("message_type").isNotNull())
+    sends = sends.select("brand", "email", "message_id", "message_name")
+    return with_message_type(sends, "message_name", "sms", typed).drop("message_name")
 
 
 def converted_keys(sms_conversions: DataFrame, brand, as_of) -> DataFrame:
@@ -88,42 +103,22 @@ def converted_keys(sms_conversions: DataFrame, brand, as_of) -> DataFrame:
     )
 
 
-def _unpivot_types(df: DataFrame, n_promo: str, n_trigger: str, converted: str) -> DataFrame:
-    return df.select(
-        "brand",
-        "email",
-        F.inline(
-            F.array(
-                F.struct(F.lit(PROMOTIONAL).alias("message_type"), F.col(n_promo).alias("n")),
-                F.struct(F.lit(TRIGGER).alias("message_type"), F.col(n_trigger).alias("n")),
-            )
-        ),
-        F.col(converted).alias("converted"),
-    ).where(F.col("n") > 0)
-
-
 def sms_counts(sms_messages: DataFrame, sms_conversions: DataFrame, brand, as_of,
                typed: bool = True) -> DataFrame:
     """SMS units per brand, address key and message type.
 
-    Sends are counted per (brand, raw address, message id) with one count
-    per type, so the join to conversion keys runs on two pre-aggregated sides
-    sharing one hash partitioning.
+    Sends are first counted per (brand, raw address, message id, name), then
+    marked converted by a join to the conversion keys (both sides
+    pre-aggregated) and typed through the distinct-name lookup, so neither
+    the keyword rules nor the joins ever see individual sends.
     """
-    sends = typed_sms_sends(sms_messages, brand, as_of, typed).where(F.col("email").isNotNull())
+    sends = sms_messages.where(
+        F.col("brand").isin(*brand_list(brand)) & in_trailing_year("sent_at", as_of) & F.col("email").isNotNull()
+    )
     keys = ["brand", "email", "message_id"]
-    if typed:
-        per_key = sends.groupBy(*keys).agg(
-            F.count_if(F.col("message_type") == PROMOTIONAL).alias("n_promo"),
-            F.count_if(F.col("message_type") == TRIGGER).alias("n_trigger"),
-        )
-    else:
-        per_key = sends.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    per_key = sends.groupBy(*keys, "message_name").agg(F.count(F.lit(1)).alias("n"))
     joined = per_key.join(converted_keys(sms_conversions, brand, as_of), keys, "left")
-    if typed:
-        units = _unpivot_types(joined, "n_promo", "n_trigger", "converted")
-    else:
-        units = joined.select("brand", "email", F.lit(None).cast("string").alias("message_type"), "n", "converted")
+    units = with_message_type(joined, "message_name", "sms", typed)
     return units.select(
         "brand",
         address_key("email").alias("address"),
@@ -143,25 +138,27 @@ def click_weights(email_clicks: DataFrame) -> DataFrame:
 
 
 def typed_deliveries(email_deliveries: DataFrame, as_of, typed: bool = True) -> DataFrame:
-    rows = email_deliveries.where(in_trailing_year("delivered_at", as_of))
-    if not typed:
-        return rows.select("delivery_id", "email", F.lit(None).cast("string").alias("message_type"))
-    return rows.select(
-        "delivery_id", "email", message_type("subject", "email").alias("message_type")
-    ).where(F.col("message_type").isNotNull())
+    rows = email_deliveries.where(in_trailing_year("delivered_at", as_of)).select("delivery_id", "email", "subject")
+    return with_message_type(rows, "subject", "email", typed).drop("subject")
 
 
 def delivery_counts(email_deliveries: DataFrame, email_clicks: DataFrame, as_of, typed: bool = True) -> DataFrame:
-    """Delivery-click pairs per address key and message type, counted by weight."""
-    deliveries = typed_deliveries(email_deliveries, as_of, typed).where(F.col("email").isNotNull())
+    """Delivery-click pairs per address key and message type, counted by weight.
+
+    Deliveries take their click weights by delivery id, are summed per
+    (address, subject) and only then typed by subject.
+    """
+    deliveries = email_deliveries.where(
+        in_trailing_year("delivered_at", as_of) & F.col("email").isNotNull()
+    ).select("delivery_id", "email", "subject")
     joined = deliveries.join(click_weights(email_clicks), "delivery_id", "left")
-    return joined.select(
-        no_brand().alias("brand"),
-        address_key("email").alias("address"),
-        F.lit("delivery").alias("feed"),
-        "message_type",
-        F.coalesce(F.col("click_rows"), F.lit(1)).cast("bigint").alias("received"),
-        F.coalesce(F.col("clicked_rows"), F.lit(0)).cast("bigint").alias("clicked"),
+    per_text = joined.groupBy(address_key("email").alias("address"), "subject").agg(
+        F.sum(F.coalesce(F.col("click_rows"), F.lit(1))).cast("bigint").alias("received"),
+        F.sum(F.coalesce(F.col("clicked_rows"), F.lit(0))).cast("bigint").alias("clicked"),
+    )
+    typed_rows = with_message_type(per_text, "subject", "email", typed)
+    return typed_rows.select(
+        no_brand().alias("brand"), "address", F.lit("delivery").alias("feed"), "message_type", "received", "clicked"
     )
 
 
@@ -179,23 +176,18 @@ def outbound_rows(conversation_log: DataFrame, as_of) -> DataFrame:
 
 
 def outbound_email(conversation_log: DataFrame, as_of, typed: bool = True) -> DataFrame:
-    rows = outbound_rows(conversation_log, as_of)
-    if not typed:
-        return rows.withColumn("message_type", F.lit(None).cast("string"))
-    return rows.withColumn("message_type", message_type("subject", "email")).where(
-        F.col("message_type").isNotNull()
-    )
+    return with_message_type(outbound_rows(conversation_log, as_of), "subject", "email", typed)
 
 
 def conversation_counts(conversation_log: DataFrame, as_of, typed: bool = True) -> DataFrame:
-    rows = outbound_email(conversation_log, as_of, typed).where(F.col("email").isNotNull())
-    return rows.select(
-        no_brand().alias("brand"),
-        address_key("email").alias("address"),
-        F.lit("conversation").alias("feed"),
-        "message_type",
-        F.col("delivered_at").isNotNull().cast("bigint").alias("received"),
-        F.col("clicked_at").isNotNull().cast("bigint").alias("clicked"),
+    """Outbound log rows summed per (address, subject), then typed by subject."""
+    rows = outbound_rows(conversation_log, as_of).where(F.col("email").isNotNull())
+    per_text = rows.groupBy(address_key("email").alias("address"), "subject").agg(
+        F.count("delivered_at").alias("received"), F.count("clicked_at").alias("clicked")
+    )
+    typed_rows = with_message_type(per_text, "subject", "email", typed)
+    return typed_rows.select(
+        no_brand().alias("brand"), "address", F.lit("conversation").alias("feed"), "message_type", "received", "clicked"
     )
 
 
