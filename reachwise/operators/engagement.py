@@ -46,22 +46,33 @@ def brand_list(brand: str | Sequence[str]) -> list[str]:
     return [brand] if isinstance(brand, str) else list(brand)
 
 
-def with_message_type(df: DataFrame, text: str, rule_set: str, typed: bool = True) -> DataFrame:
-    """Add ``message_type`` for the text column, dropping rows the rules leave untyped.
+def text_types(texts: DataFrame, text: str, rule_set: str) -> DataFrame:
+    """Distinct texts of ``texts`` with their message type; untyped texts left out.
 
     Texts repeat heavily (hundreds of templates across millions of rows), so
-    the keyword rules run once per distinct text and the result is joined
-    back on the text; the join is broadcast when the distinct texts are few,
-    which adaptive execution measures at run time.  With ``typed=False``
-    every row is kept with a NULL type.
+    the keyword rules run once per distinct text: the distinct step combines
+    on the map side and ships only a few rows per task.
     """
-    if not typed:
-        return df.withColumn("message_type", F.lit(None).cast("string"))
-    texts = df.select(text).where(F.col(text).isNotNull()).distinct()
-    types = texts.select(text, message_type(text, rule_set).alias("message_type")).where(
+    distinct = texts.select(text).where(F.col(text).isNotNull()).distinct()
+    return distinct.select(text, message_type(text, rule_set).alias("message_type")).where(
         F.col("message_type").isNotNull()
     )
-    return df.join(types, text)
+
+
+def with_message_type(df: DataFrame, text: str, rule_set: str, typed: bool = True,
+                      texts: DataFrame | None = None) -> DataFrame:
+    """Add ``message_type`` by joining the typed distinct texts back on the text.
+
+    ``texts`` is the (filtered) source the distinct texts are taken from,
+    by default ``df`` itself; passing the scan rather than an aggregate of it
+    keeps the distinct step to one cheap map-side-combined pass.  The join is
+    broadcast when the typed texts are few, which adaptive execution measures
+    at run time.  Rows whose text no rule types are dropped; with
+    ``typed=False`` every row is kept with a NULL type.
+    """
+    if not typed:
+        return df.withColumn("message_type", F.lit(None).cast("string"))
+    return df.join(text_types(df if texts is None else texts, text, rule_set), text)
 
 
 def first_conversion(sms_conversions: DataFrame, brand: str, as_of) -> DataFrame:
@@ -118,7 +129,7 @@ def sms_counts(sms_messages: DataFrame, sms_conversions: DataFrame, brand, as_of
     keys = ["brand", "email", "message_id"]
     per_key = sends.groupBy(*keys, "message_name").agg(F.count(F.lit(1)).alias("n"))
     joined = per_key.join(converted_keys(sms_conversions, brand, as_of), keys, "left")
-    units = with_message_type(joined, "message_name", "sms", typed)
+    units = with_message_type(joined, "message_name", "sms", typed, texts=sends)
     return units.select(
         "brand",
         address_key("email").alias("address"),
@@ -156,7 +167,7 @@ def delivery_counts(email_deliveries: DataFrame, email_clicks: DataFrame, as_of,
         F.sum(F.coalesce(F.col("click_rows"), F.lit(1))).cast("bigint").alias("received"),
         F.sum(F.coalesce(F.col("clicked_rows"), F.lit(0))).cast("bigint").alias("clicked"),
     )
-    typed_rows = with_message_type(per_text, "subject", "email", typed)
+    typed_rows = with_message_type(per_text, "subject", "email", typed, texts=deliveries)
     return typed_rows.select(
         no_brand().alias("brand"), "address", F.lit("delivery").alias("feed"), "message_type", "received", "clicked"
     )
@@ -185,7 +196,7 @@ def conversation_counts(conversation_log: DataFrame, as_of, typed: bool = True)
     per_text = rows.groupBy(address_key("email").alias("address"), "subject").agg(
         F.count("delivered_at").alias("received"), F.count("clicked_at").alias("clicked")
     )
-    typed_rows = with_message_type(per_text, "subject", "email", typed)
+    typed_rows = with_message_type(per_text, "subject", "email", typed, texts=rows)
     return typed_rows.select(
         no_brand().alias("brand"), "address", F.lit("conversation").alias("feed"), "message_type", "received", "clicked"
     )

@@ -20,8 +20,13 @@ FEATURE_TABLES = {PROMOTIONAL: "promotional_features", TRIGGER: "trigger_feature
 
 
 def build_inputs(src: Sources, brand: str, as_of):
-    """Engagement counts and profile of one brand from a single sales summary."""
-    summary = sales.sales_summary(src.sales_lines, brand, as_of)
+    """Engagement counts and profile of one brand from a single sales summary.
+
+    The per-customer summary feeds both the profile and the active-customer
+    filter, so it is checkpointed into the shared folder: the sales lines are
+    scanned and aggregated once, and the lineage is cut there.
+    """
+    summary = sales.sales_summary(src.sales_lines, brand, as_of).checkpoint()
     profile = sales.profile_from_summary(summary, as_of)
     active = summary.where(F.col("l12m_net_sales") > 0).select("customer_id")
     canon = eng.engagement(src, brand, as_of, active)
@@ -29,7 +34,9 @@ def build_inputs(src: Sources, brand: str, as_of):
 
 
 def feature_tables(src: Sources, brand: str, as_of, population: str = "both") -> dict[str, DataFrame]:
+    """Both feature tables from one checkpointed copy of the engagement counts."""
     canon, profile = build_inputs(src, brand, as_of)
+    canon = canon.checkpoint()
     return {mt: feat.feature_table(canon, profile, mt, population) for mt in (PROMOTIONAL, TRIGGER)}
 
 
@@ -164,7 +171,6 @@ def write_stage_tables(spark: SparkSession, src: Sources, brand: str, as_of, roo
 
     canon, profile = build_inputs(src, brand, as_of)
     canon = canon.checkpoint()
-    profile = profile.checkpoint()
     frames = {f"{feed}_engagement": eng.feed_table(canon, feed) for feed in eng.FEEDS}
     frames["customer_profile"] = profile
     frames["trigger_features"] = feat.feature_table(canon, profile, TRIGGER)
