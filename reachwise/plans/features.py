@@ -14,7 +14,7 @@ from reachwise.operators import sales
 from reachwise.operators.metrics import classification_report
 from reachwise.sinks.stage import store_and_reload
 from reachwise.sources import Sources
-from reachwise.workspace import fixed_folder
+from reachwise.workspace import checkpointed, fixed_folder
 
 FEATURE_TABLES = {PROMOTIONAL: "promotional_features", TRIGGER: "trigger_features"}
 
@@ -26,7 +26,7 @@ def build_inputs(src: Sources, brand: str, as_of):
     filter, so it is checkpointed into the shared folder: the sales lines are
     scanned and aggregated once, and the lineage is cut there.
     """
-    summary = sales.sales_summary(src.sales_lines, brand, as_of).checkpoint()
+    summary = checkpointed(sales.sales_summary(src.sales_lines, brand, as_of))
     profile = sales.profile_from_summary(summary, as_of)
     active = summary.where(F.col("l12m_net_sales") > 0).select("customer_id")
     canon = eng.engagement(src, brand, as_of, active)
@@ -36,7 +36,7 @@ def build_inputs(src: Sources, brand: str, as_of):
 def feature_tables(src: Sources, brand: str, as_of, population: str = "both") -> dict[str, DataFrame]:
     """Both feature tables from one checkpointed copy of the engagement counts."""
     canon, profile = build_inputs(src, brand, as_of)
-    canon = canon.checkpoint()
+    canon = checkpointed(canon)
     return {mt: feat.feature_table(canon, profile, mt, population) for mt in (PROMOTIONAL, TRIGGER)}
 
 
@@ -170,7 +170,7 @@ def write_stage_tables(spark: SparkSession, src: Sources, brand: str, as_of, roo
     from reachwise.sinks.stage import read_brand_slice, replace_brand_slice
 
     canon, profile = build_inputs(src, brand, as_of)
-    canon = canon.checkpoint()
+    canon = checkpointed(canon)
     frames = {f"{feed}_engagement": eng.feed_table(canon, feed) for feed in eng.FEEDS}
     frames["customer_profile"] = profile
     frames["trigger_features"] = feat.feature_table(canon, profile, TRIGGER)

@@ -9,7 +9,7 @@ from reachwise.sinks import files
 from reachwise.sources import SCHEMAS, Sources
 from reachwise.sources.files import read_delimited, upper_case_strings
 from reachwise.sources.tables import validate_sources as _validate
-from reachwise.workspace import new_folder
+from reachwise.workspace import checkpointed, new_folder
 
 
 def scan_as_strings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def quarantine_sales_lines(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     base = out_dir or new_folder(spark, "quarantine_sales_lines")
     lines = Sources(spark, data_dir).sales_lines.withColumn("reason", quarantine_reason())
-    lines = lines.checkpoint()
+    lines = checkpointed(lines)
     lines.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{base}/clean")
     lines.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{base}/quarantined")
     return spark.read.parquet(f"{base}/quarantined").select("txn_id", "line_no", "reason")

@@ -25,7 +25,7 @@ from reachwise.sinks import files
 from reachwise.sinks.stage import stage_root
 from reachwise.sinks.tables import publish_as_strings
 from reachwise.sources import Sources
-from reachwise.workspace import fixed_folder, new_folder
+from reachwise.workspace import checkpointed, fixed_folder, new_folder
 
 SEED = 42
 TEST_SHARE = 0.3
@@ -40,7 +40,7 @@ def _stored_table(spark, data_dir, brand, as_of, message_type=PROMOTIONAL) -> Da
     """A feature table computed once and checkpointed into the shared folder."""
     src = Sources(spark, data_dir)
     table = promotional_table(src, brand, as_of) if message_type == PROMOTIONAL else trigger_table(src, brand, as_of)
-    return table.checkpoint()
+    return checkpointed(table)
 
 
 @dataclass
@@ -57,17 +57,17 @@ def fit_cascade(table: DataFrame, settings: cas.ModelSettings = cas.ModelSetting
                 test_share: float = TEST_SHARE, seed: int = SEED) -> CascadeFit:
     """Split, oversample, fit and evaluate both stages on one feature table."""
     inputs = cas.model_inputs(table)
-    gate_split = split_rows(cas.gate_rows(inputs), "customer_id", "target", test_share, seed).checkpoint()
+    gate_split = checkpointed(split_rows(cas.gate_rows(inputs), "customer_id", "target", test_share, seed))
     gate_train = gate_split.where(F.col("split") == "train")
     gate_test = gate_split.where(F.col("split") == "test")
     gate = cas.fit_gate(gate_train, settings)
-    gate_pred = cas.predict_gate(gate, gate_test).checkpoint()
+    gate_pred = checkpointed(cas.predict_gate(gate, gate_test))
 
-    chan_split = split_rows(cas.channel_rows(inputs), "customer_id", "target", test_share, seed).checkpoint()
-    chan_train = smote_rows(chan_split.where(F.col("split") == "train"), seed=seed).checkpoint()
+    chan_split = checkpointed(split_rows(cas.channel_rows(inputs), "customer_id", "target", test_share, seed))
+    chan_train = checkpointed(smote_rows(chan_split.where(F.col("split") == "train"), seed=seed))
     chan_test = chan_split.where(F.col("split") == "test")
     channel = cas.fit_channel(chan_train, settings)
-    chan_pred = cas.predict_channel(channel, chan_test).checkpoint()
+    chan_pred = checkpointed(cas.predict_channel(channel, chan_test))
 
     summary = summary_metrics(gate_pred, "target", "prediction").select(
         F.lit("gate").alias("stage"), F.lit(gate_train.count()).cast("bigint").alias("train_rows"),
@@ -142,7 +142,7 @@ def fit_gate_model(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAN
                    settings: cas.ModelSettings = cas.ModelSettings()) -> DataFrame:
     """Held-out predictions of the gate model (neither versus engaged)."""
     inputs = cas.model_inputs(_stored_table(spark, data_dir, brand, as_of))
-    split = split_rows(cas.gate_rows(inputs), "customer_id", "target", TEST_SHARE, SEED).checkpoint()
+    split = checkpointed(split_rows(cas.gate_rows(inputs), "customer_id", "target", TEST_SHARE, SEED))
     gate = cas.fit_gate(split.where(F.col("split") == "train"), settings)
     return cas.predict_gate(gate, split.where(F.col("split") == "test"))
 
@@ -151,8 +151,8 @@ def fit_channel_model(spark: SparkSession, data_dir: str, brand: str = DEFAULT_B
                       settings: cas.ModelSettings = cas.ModelSettings()) -> DataFrame:
     """Held-out predictions of the channel model trained on oversampled rows."""
     inputs = cas.model_inputs(_stored_table(spark, data_dir, brand, as_of))
-    split = split_rows(cas.channel_rows(inputs), "customer_id", "target", TEST_SHARE, SEED).checkpoint()
-    train = smote_rows(split.where(F.col("split") == "train"), seed=SEED).checkpoint()
+    split = checkpointed(split_rows(cas.channel_rows(inputs), "customer_id", "target", TEST_SHARE, SEED))
+    train = checkpointed(smote_rows(split.where(F.col("split") == "train"), seed=SEED))
     channel = cas.fit_channel(train, settings)
     return cas.predict_channel(channel, split.where(F.col("split") == "test"))
 
@@ -206,7 +206,7 @@ def publish_predictions(spark: SparkSession, preds: DataFrame, brand: str, messa
                         out_dir: str | None = None) -> DataFrame:
     """CSV with header, pipe-delimited gzip copy and an all-text table of predictions."""
     base = out_dir or new_folder(spark, f"predictions-{brand}-{message_type}")
-    stored = preds.checkpoint()
+    stored = checkpointed(preds)
     files.write_csv(stored, f"{base}/csv", header=True)
     files.write_gzip_delimited(stored, f"{base}/gzip", header=False)
     publish_as_strings(spark, stored, f"channel_predictions_{brand.lower()}_{message_type}")
@@ -275,7 +275,7 @@ def out_of_time_evaluation(spark: SparkSession, data_dir: str, brand: str = DEFA
     late = _stored_table(spark, data_dir, brand, test_as_of)
     inputs = cas.model_inputs(early)
     gate = cas.fit_gate(cas.gate_rows(inputs), settings)
-    channel = cas.fit_channel(smote_rows(cas.channel_rows(inputs), seed=SEED).checkpoint(), settings)
+    channel = cas.fit_channel(checkpointed(smote_rows(cas.channel_rows(inputs), seed=SEED)), settings)
     scored_rows = late.join(early.select("customer_id"), "customer_id", "left_semi")
     scored = cas.score(scored_rows, gate, channel)
     pairs = scored.join(late.select("customer_id", F.col("preferred_channel").alias("truth")), "customer_id")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachwise.sources.files import NULL_MARKER, upper_case_strings
-from reachwise.workspace import new_folder
+from reachwise.workspace import checkpointed, new_folder
 
 
 def ensure_table(spark: SparkSession, df: DataFrame, name: str, location: str | None = None) -> None:
@@ -77,7 +77,7 @@ def reload_table(spark: SparkSession, name: str, path: str, sep: str = "|") -> D
         bad = bad | c
     staged = raw.select(bad.alias("_bad"), F.col("_corrupt"), *typed,
                         F.concat_ws(sep, *[F.coalesce(F.col(f"`{f.name}`"), F.lit("")) for f in target.schema.fields]).alias("_line"))
-    staged = staged.checkpoint()
+    staged = checkpointed(staged)
     ensure_empty_table(spark, target, name)
     good = staged.where(~F.col("_bad")).select(*[f.name for f in target.schema.fields])
     append_rows(good, name)

@@ -44,3 +44,13 @@ def new_folder(spark: SparkSession, name: str) -> str:
 def fixed_folder(spark: SparkSession, name: str) -> str:
     """A stable folder path, for outputs that later runs must find again."""
     return f"{shared_root(spark)}/{_APP_FOLDER}/{name}"
+
+
+def checkpointed(df):
+    """``df`` written to the shared checkpoint folder, with its lineage cut there.
+
+    A reliable checkpoint (not a local one): if an executor is lost later,
+    the rows are read back from shared storage instead of being recomputed.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
