@@ -16,7 +16,9 @@ SMOTE (Chawla et al., JAIR 16, 2002)
     a class that fits in one block is searched exactly).  Within a block,
     grouped by (class, block) and handled with NumPy in
     ``applyInPandas``, every row's k nearest same-class neighbours are found
-    by unscaled Euclidean distance, and synthetic rows ``x + u (n - x)``
+    by unscaled Euclidean distance among the rows of its own and the two
+    adjacent blocks (so rows near a block edge still see their neighbours
+    across it), and synthetic rows ``x + u (n - x)``
     are emitted round-robin over the block's rows until the block's share
     of the class deficit is met.  Shares are apportioned on the driver from
     the small (class, block) size table, so row counts are exact, and a large
@@ -89,33 +91,35 @@ SMOTE_SCHEMA = StructType([
 
 def _block_sampler(k: int, seed: int):
     def sample(pdf: pd.DataFrame) -> pd.DataFrame:
-        first, stop = int(pdf["_from"].iloc[0]), int(pdf["_to"].iloc[0])
-        need = stop - first
-        if need <= 0:
+        first, last = int(pdf["_from"].iloc[0]), int(pdf["_to"].iloc[0])
+        need = last - first
+        core = pdf[pdf["_core"]]
+        if need <= 0 or core.empty:
             return pd.DataFrame({c: [] for c in ("customer_id", "target", "synthetic", "features")})
-        order = np.argsort(pdf["_order"].to_numpy(), kind="stable")
-        x = np.vstack(pdf["features"].to_numpy())[order]
-        b = x.shape[0]
-        kk = min(k, b - 1)
+        core = core.iloc[np.argsort(core["_order"].to_numpy(), kind="stable")]
+        halo = pdf[~pdf["_core"]]
+        x = np.vstack(core["features"].to_numpy())
+        candidates = np.vstack([x] + ([np.vstack(halo["features"].to_numpy())] if len(halo) else []))
+        b, n = x.shape[0], candidates.shape[0]
+        kk = min(k, n - 1)
         target = int(pdf["target"].iloc[0])
-        block = int(pdf["_block"].iloc[0])
+        block = int(pdf["_group"].iloc[0])
         shard = int(pdf["_shard"].iloc[0])
         rng = np.random.default_rng([seed, target + 1, block + 1, shard + 1])
-        origins = np.arange(first, stop) % b
+        origins = np.arange(first, last) % b
         if kk <= 0:
             synth = x[origins].copy()
         else:
             neighbours = np.empty((b, kk), dtype=np.int64)
-            sq = (x * x).sum(axis=1)
-            for start in range(0, b, 512):
-                stop = min(start + 512, b)
-                d = sq[start:stop, None] + sq[None, :] - 2.0 * x[start:stop] @ x.T
-                d[np.arange(stop - start), np.arange(start, stop)] = np.inf
-                part = np.argpartition(d, kk - 1, axis=1)[:, :kk]
-                neighbours[start:stop] = part
+            sq = (candidates * candidates).sum(axis=1)
+            for lo in range(0, b, 512):
+                hi = min(lo + 512, b)
+                d = sq[lo:hi, None] + sq[None, :] - 2.0 * x[lo:hi] @ candidates.T
+                d[np.arange(hi - lo), np.arange(lo, hi)] = np.inf
+                neighbours[lo:hi] = np.argpartition(d, kk - 1, axis=1)[:, :kk]
             pick = neighbours[origins, rng.integers(0, kk, size=need)]
             u = rng.random(need)[:, None]
-            synth = x[origins] + u * (x[pick] - x[origins])
+            synth = x[origins] + u * (candidates[pick] - x[origins])
         return pd.DataFrame({
             "customer_id": pd.array([None] * need, dtype="Int64"),
             "target": np.full(need, target, dtype=np.int32),
@@ -193,11 +197,15 @@ def smote(df: DataFrame, key: str = "customer_id", label: str = "target", featur
         for blk, n_need in _apportion(bs, largest - sizes[t]).items():
             for i, start in enumerate(range(0, n_need, shard_rows)):
                 shards.append((t, blk, i, start, min(start + shard_rows, n_need)))
-    shard_df = spark.createDataFrame(shards, "target int, _block int, _shard int, _from bigint, _to bigint")
-    blocks = staged.join(F.broadcast(shard_df), ["target", "_block"]).withColumn(
+    shard_df = spark.createDataFrame(shards, "target int, _group int, _shard int, _from bigint, _to bigint")
+    around = staged.select(
+        "customer_id", "target", "features", "_block",
+        F.explode(F.array(F.col("_block") - 1, F.col("_block"), F.col("_block") + 1)).alias("_group"),
+    ).withColumn("_core", F.col("_group") == F.col("_block"))
+    blocks = around.join(F.broadcast(shard_df), ["target", "_group"]).withColumn(
         "_order", F.xxhash64(F.col("customer_id"), F.lit(seed))
-    ).select("customer_id", "target", "features", "_block", "_shard", "_from", "_to", "_order")
-    synthetic = blocks.groupBy("target", "_block", "_shard").applyInPandas(
+    ).select("customer_id", "target", "features", "_group", "_core", "_shard", "_from", "_to", "_order")
+    synthetic = blocks.groupBy("target", "_group", "_shard").applyInPandas(
         _block_sampler(k, seed), SMOTE_SCHEMA
     )
     originals = base.withColumn("synthetic", F.lit(False)).select("customer_id", "target", "synthetic", "features")

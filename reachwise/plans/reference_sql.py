@@ -186,8 +186,9 @@ GROUP BY 1
 """
 
 
-def features(message_type: str, brand="KW", as_of="2025-06-30", population: str = "both",
+def channels(message_type: str, brand="KW", as_of="2025-06-30", population: str = "both",
              only: str | None = None) -> str:
+    """Email (summed over the email feeds) and SMS counts per customer."""
     email_parts = [
         f"SELECT customer_id, received, clicked FROM ({delivery_engagement(brand, as_of, only)}) WHERE message_type = '{message_type}'",
         f"SELECT customer_id, received, clicked FROM ({conversation_engagement(brand, as_of, only)}) WHERE message_type = '{message_type}'",
@@ -200,12 +201,18 @@ def features(message_type: str, brand="KW", as_of="2025-06-30", population: str
 WITH e AS (
   SELECT customer_id, sum(received) AS er, sum(clicked) AS ec FROM ({email_union}) GROUP BY customer_id),
 s AS (
-  SELECT customer_id, received AS sr, clicked AS sc FROM ({sms_engagement(brand, as_of, only)}) WHERE message_type = '{message_type}'),
-es AS (
-  SELECT coalesce(e.customer_id, s.customer_id) AS customer_id,
-    CAST(coalesce(er, 0) AS BIGINT) AS email_received_count, CAST(coalesce(ec, 0) AS BIGINT) AS email_clicked_count,
-    CAST(coalesce(sr, 0) AS BIGINT) AS sms_received, CAST(coalesce(sc, 0) AS BIGINT) AS sms_clicked
-  FROM e {join} s ON e.customer_id = s.customer_id),
+  SELECT customer_id, received AS sr, clicked AS sc FROM ({sms_engagement(brand, as_of, only)}) WHERE message_type = '{message_type}')
+SELECT coalesce(e.customer_id, s.customer_id) AS customer_id,
+  CAST(coalesce(er, 0) AS BIGINT) AS email_received_count, CAST(coalesce(ec, 0) AS BIGINT) AS email_clicked_count,
+  CAST(coalesce(sr, 0) AS BIGINT) AS sms_received, CAST(coalesce(sc, 0) AS BIGINT) AS sms_clicked
+FROM e {join} s ON e.customer_id = s.customer_id
+"""
+
+
+def features(message_type: str, brand="KW", as_of="2025-06-30", population: str = "both",
+             only: str | None = None) -> str:
+    return f"""
+WITH es AS ({channels(message_type, brand, as_of, population, only)}),
 r AS (
   SELECT es.*,
     CASE WHEN email_received_count = 0 THEN 0.0 ELSE email_clicked_count / email_received_count END AS email_engagement_ratio,
@@ -590,6 +597,119 @@ FEATURE_SNAPSHOT_HISTORY = "\nUNION ALL\n".join(
     for d in ("2025-03-31", "2025-06-30")
 )
 
+PROFILE = customer_profile()
+CODE_PAIRS = f"""
+  SELECT CAST(p.preferred_channel_encoded AS VARCHAR) AS truth, CAST(t.preferred_channel_encoded AS VARCHAR) AS prediction
+  FROM ({PROMOTIONAL_FEATURES}) p JOIN ({TRIGGER_FEATURES}) t USING (customer_id)"""
+_CODE_REPORT = report(CODE_PAIRS, with_accuracy=True)
+
+PARTS = {
+    "scan_table": "SELECT * FROM sales_lines",
+    "trailing_year": f"SELECT * FROM sms_messages WHERE sent_at {_w_ts('2025-06-30')}",
+    "scope_filter": "SELECT * FROM sales_lines WHERE brand = 'KW' AND item_status IN ('S', 'R')",
+    "outbound_email": f"SELECT * FROM conversation_log WHERE {_outbound('2025-06-30')}",
+    "presence_flags": f"""
+SELECT email, subject, created_at, CAST(delivered_at IS NOT NULL AS INTEGER) AS received,
+  CAST(clicked_at IS NOT NULL AS INTEGER) AS clicked
+FROM conversation_log WHERE {_outbound('2025-06-30')}""",
+    "attribute_conversions": f"""
+SELECT a.email, a.message_id, a.message_name, a.sent_at, c.converted_at
+FROM sms_messages a LEFT JOIN ({first_conversion()}) c ON a.email = c.email AND a.message_id = c.message_id
+WHERE a.brand = 'KW' AND a.sent_at {_w_ts('2025-06-30')}""",
+    "keep_active_customers": f"SELECT * FROM customer_emails WHERE customer_id IN ({_active_ids('KW', '2025-06-30')})",
+    "engagement_counts": f"""
+SELECT 'sms' AS feed, customer_id, message_type, received, clicked FROM ({sms_engagement()})
+UNION ALL SELECT 'delivery', customer_id, message_type, received, clicked FROM ({delivery_engagement()})
+UNION ALL SELECT 'conversation', customer_id, message_type, received, clicked FROM ({conversation_engagement()})
+UNION ALL SELECT 'campaign', customer_id, 'Promotional', received, clicked FROM ({campaign_engagement()})""",
+    "combine_channels": channels("Promotional"),
+    "engagement_ratios": f"""
+SELECT customer_id, email_received_count, email_clicked_count, sms_received, sms_clicked,
+  email_engagement_ratio, sms_engagement_ratio FROM ({PROMOTIONAL_FEATURES})""",
+    "attach_profile": f"""
+SELECT c.*, p.* EXCLUDE (customer_id) FROM ({channels("Promotional")}) c JOIN ({PROFILE}) p USING (customer_id)""",
+    "preference_label": f"SELECT customer_id, preferred_channel FROM ({PROMOTIONAL_FEATURES})",
+    "encode_label": f"SELECT customer_id, preferred_channel, preferred_channel_encoded FROM ({PROMOTIONAL_FEATURES})",
+    "purchase_mix": f"""
+SELECT customer_id, total_items, returned_items, return_percentage, online_items, online_percentage,
+  discounted_items, discounted_percentage FROM ({PROFILE})""",
+    "avg_item_price": f"SELECT customer_id, avg_item_price FROM ({PROFILE})",
+    "rfm": f"SELECT customer_id, recency, frequency, l12m_net_sales FROM ({PROFILE})",
+    "interarrival_days": f"SELECT customer_id, purchased_at, interarrival_days FROM ({PURCHASE_TIMELINE})",
+    "sort_rows": "SELECT DISTINCT customer_id, purchased_at FROM purchases WHERE purchased_at IS NOT NULL",
+    "distinct_rows": "SELECT DISTINCT customer_id, purchased_at FROM purchases",
+    "string_functions": f"""
+SELECT customer_id, email, {_lower('email')} AS lowered, trim(email, ' ') AS trimmed, {_key('email')} AS address,
+  {_lower('email')} LIKE '%example%' AS mentions_example, substr(email, 1, 1) AS first_character
+FROM customer_emails""",
+    "null_functions": """
+SELECT txn_id, line_no, customer_id IS NULL AS guest, coalesce(channel, 'unknown') AS channel,
+  coalesce(discount_amount, 0) AS discount_amount,
+  CASE WHEN item_status = 'R' THEN 'return' WHEN item_status = 'S' THEN 'sale' ELSE 'other' END AS kind
+FROM sales_lines""",
+    "math_functions": """
+SELECT txn_id, line_no, amount + discount_amount AS gross, round(amount, 0) AS whole, round(amount, 1) AS one_place,
+  CASE WHEN amount = 0 THEN 0.0 ELSE CAST(discount_amount AS DOUBLE) / CAST(amount AS DOUBLE) END AS discount_share
+FROM sales_lines""",
+    "date_arithmetic": f"""
+SELECT txn_date, CAST(txn_date - INTERVAL 12 MONTH AS DATE) AS year_earlier,
+  CAST(DATE '2025-06-30' - txn_date AS INTEGER) AS days_to_run_date, txn_date {_w_date('2025-06-30')} AS in_window
+FROM (SELECT DISTINCT txn_date FROM sales_lines WHERE txn_date IS NOT NULL)""",
+    "calendar_parts": """
+SELECT order_id, purchased_at, CAST(year(purchased_at) AS INTEGER) AS year, CAST(month(purchased_at) AS INTEGER) AS month,
+  CAST(weekofyear(purchased_at) AS INTEGER) AS week, CAST(isodow(purchased_at) - 1 AS INTEGER) AS weekday
+FROM purchases WHERE purchased_at IS NOT NULL""",
+    "gate_target": f"""
+SELECT customer_id, CASE WHEN preferred_channel_encoded = 0 THEN 0 ELSE 1 END AS target FROM ({PROMOTIONAL_FEATURES})""",
+    "channel_target": f"""
+SELECT customer_id, CASE preferred_channel_encoded WHEN 3 THEN 0 WHEN 1 THEN 1 WHEN 2 THEN 2 END AS target
+FROM ({PROMOTIONAL_FEATURES}) WHERE preferred_channel_encoded IN (1, 2, 3)""",
+    "summary_metrics": f"""
+WITH r AS ({_CODE_REPORT})
+SELECT (SELECT support FROM r WHERE label = 'accuracy') AS test_rows,
+  (SELECT precision FROM r WHERE label = 'accuracy') AS accuracy,
+  (SELECT f1 FROM r WHERE label = 'weighted avg') AS f1_weighted""",
+    "classification_report": report(CODE_PAIRS, with_accuracy=False),
+}
+
+
+CHANNEL_ENGAGEMENT_TREND = f"""
+WITH conv AS (
+  SELECT DISTINCT email, message_id FROM sms_conversions WHERE brand = 'KW' AND converted_at {_w_ts('2025-06-30')}),
+u AS (
+  SELECT strftime(a.sent_at, '%Y-%m') AS month, 'sms' AS feed, {_typed('a.message_name', 'sms')} AS message_type,
+    1 AS received, CASE WHEN c.email IS NULL THEN 0 ELSE 1 END AS clicked
+  FROM sms_messages a LEFT JOIN conv c ON a.email = c.email AND a.message_id = c.message_id
+  WHERE a.brand = 'KW' AND a.sent_at {_w_ts('2025-06-30')} AND a.email IS NOT NULL
+  UNION ALL
+  SELECT strftime(d.delivered_at, '%Y-%m'), 'delivery', {_typed('d.subject', 'email')}, 1,
+    CASE WHEN c.clicked_at IS NULL THEN 0 ELSE 1 END
+  FROM email_deliveries d LEFT JOIN email_clicks c ON d.delivery_id = c.delivery_id
+  WHERE d.delivered_at {_w_ts('2025-06-30')} AND d.email IS NOT NULL
+  UNION ALL
+  SELECT strftime(created_at, '%Y-%m'), 'conversation', {_typed('subject', 'email')},
+    CASE WHEN delivered_at IS NULL THEN 0 ELSE 1 END, CASE WHEN clicked_at IS NULL THEN 0 ELSE 1 END
+  FROM conversation_log WHERE {_outbound('2025-06-30')} AND email IS NOT NULL
+  UNION ALL
+  SELECT strftime(s.send_date, '%Y-%m'), 'campaign', 'Promotional', 1, CASE WHEN s.click_date IS NULL THEN 0 ELSE 1 END
+  FROM campaign_sends s JOIN campaign_activity a ON s.message_id = a.message_id
+  WHERE s.send_date {_w_date('2025-06-30')} AND a.brand = 'KW' AND a.email_type = 'Promo'
+    AND a.event_at {_w_ts('2025-06-30')} AND s.email IS NOT NULL)
+SELECT month, feed, message_type, CAST(sum(received) AS BIGINT) AS received, CAST(sum(clicked) AS BIGINT) AS clicked,
+  CASE WHEN sum(received) = 0 THEN 0.0 ELSE sum(clicked) / sum(received) END AS click_ratio
+FROM u WHERE message_type IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+CAMPAIGN_MESSAGE_SKEW = f"""
+WITH s AS (
+  SELECT message_id, count(*) AS sends, count(DISTINCT {_key('email')}) AS addresses FROM campaign_sends GROUP BY 1),
+a AS (SELECT message_id, count(*) AS activity_rows FROM campaign_activity GROUP BY 1)
+SELECT s.message_id, CAST(sends AS BIGINT) AS sends, CAST(addresses AS BIGINT) AS addresses,
+  CAST(coalesce(activity_rows, 0) AS BIGINT) AS activity_rows,
+  sends / (SELECT count(*) FROM campaign_sends) AS share_of_sends
+FROM s LEFT JOIN a USING (message_id)
+"""
+
 # Query name -> statement, for the jobs these statements describe.
 BY_QUERY = {
     "active_customers": active_customers(),
@@ -640,4 +760,7 @@ BY_QUERY = {
     "brand_stage_tables": BRAND_STAGE_TABLES,
     "replace_table": REPLACE_TABLE,
     "feature_snapshot_history": FEATURE_SNAPSHOT_HISTORY,
+    "channel_engagement_trend": CHANNEL_ENGAGEMENT_TREND,
+    "campaign_message_skew": CAMPAIGN_MESSAGE_SKEW,
+    **PARTS,
 }
