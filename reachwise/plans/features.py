@@ -14,7 +14,7 @@ from reachwise.operators import sales
 from reachwise.operators.metrics import classification_report
 from reachwise.sinks.stage import store_and_reload
 from reachwise.sources import Sources
-from reachwise.workspace import checkpointed, fixed_folder
+from reachwise.workspace import checkpointed, new_folder
 
 FEATURE_TABLES = {PROMOTIONAL: "promotional_features", TRIGGER: "trigger_features"}
 
@@ -96,8 +96,8 @@ def all_brand_features(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
         for mt, name in ((PROMOTIONAL, "promotional"), (TRIGGER, "trigger"))
     ]
     out = parts[0].unionByName(parts[1])
-    path = out_dir or fixed_folder(spark, "all_brand_features")
-    out.write.mode("overwrite").partitionBy("brand", "message_type").parquet(path)
+    path = out_dir or new_folder(spark, "all_brand_features")
+    out.write.partitionBy("brand", "message_type").parquet(path)
     back = spark.read.parquet(path)
     return back.select(
         "brand", "message_type", "customer_id", "email_received_count", "email_clicked_count",

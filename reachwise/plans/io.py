@@ -68,8 +68,8 @@ def quarantine_sales_lines(spark: SparkSession, data_dir: str, out_dir: str | No
     base = out_dir or new_folder(spark, "quarantine_sales_lines")
     lines = Sources(spark, data_dir).sales_lines.withColumn("reason", quarantine_reason())
     lines = checkpointed(lines)
-    lines.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{base}/clean")
-    lines.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{base}/quarantined")
+    lines.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{base}/clean")
+    lines.where(F.col("reason").isNotNull()).write.parquet(f"{base}/quarantined")
     return spark.read.parquet(f"{base}/quarantined").select("txn_id", "line_no", "reason")
 
 
