@@ -86,7 +86,7 @@ def all_brand_features(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     """
     src = Sources(spark, data_dir)
     lines = src.sales_lines.where(F.col("brand").isin(*brands))
-    summary = sales.sales_summary(lines, None, as_of, group=["brand"])
+    summary = checkpointed(sales.sales_summary(lines, None, as_of, group=["brand"]))
     profile = sales.profile_from_summary(summary, as_of, keys=["brand", "customer_id"])
     active = summary.where(F.col("l12m_net_sales") > 0).select("brand", "customer_id")
     canon = eng.engagement(src, list(brands), as_of, active)

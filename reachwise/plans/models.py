@@ -226,13 +226,24 @@ def score_customers(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRA
     return publish_predictions(spark, preds, brand, "promotional")
 
 
+def _missing_path(error: Exception) -> bool:
+    text = str(error)
+    return "does not exist" in text or "PATH_NOT_FOUND" in text
+
+
 def _load_or_train(spark, table, root, brand, message_type, settings):
+    """The stored models of a brand and message type; fitted and stored first if none are.
+
+    Only a missing model folder leads to fitting; any other load error is raised.
+    """
     try:
         return cas.load_gate(root, brand, message_type), cas.load_channel(root, brand, message_type)
-    except Exception:
-        fit = fit_cascade(table, settings)
-        store_cascade(fit, root, brand, message_type)
-        return fit.gate, fit.channel
+    except Exception as error:
+        if not _missing_path(error):
+            raise
+    fit = fit_cascade(table, settings)
+    store_cascade(fit, root, brand, message_type)
+    return fit.gate, fit.channel
 
 
 def train_brand(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND, as_of=DEFAULT_AS_OF,
