@@ -18,6 +18,7 @@ JOBS = {
     "suppression_audit": audience.suppression_audit,
     "purchase_timeline": timeline.purchase_timeline,
     "order_clusters": timeline.order_clusters,
+    "rfm_clusters": profiles.rfm_clusters,
     "all_brand_profiles": lambda s, d: profiles.customer_profile(s, d, store=False),
     "stratified_split": models.stratified_split,
     "campaign_message_skew": monitoring.campaign_message_skew,
