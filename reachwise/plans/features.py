@@ -147,6 +147,43 @@ def label_stability_report(spark: SparkSession, data_dir: str, brand: str = DEFA
     return classification_report(pairs, "truth", "prediction", with_accuracy=True)
 
 
+SWITCH_COUNTS = ["email_received_count", "email_clicked_count", "sms_received", "sms_clicked"]
+
+
+def channel_switch_report(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND,
+                          early_as_of="2024-12-31", late_as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Customers whose promotional label differs between two run dates, with the counts that moved.
+
+    A customer missing from one date's table has a NULL label there (they
+    entered or left the audience) and counts of 0.  The two tables are
+    stacked with a run tag and pivoted per customer in one grouped aggregate,
+    so the comparison is one shuffle on customer id, not a full outer join.
+    """
+    src = Sources(spark, data_dir)
+    runs = (("early", early_as_of), ("late", late_as_of))
+    rows = None
+    for tag, as_of in runs:
+        part = promotional_table(src, brand, as_of).select(
+            "customer_id", F.lit(tag).alias("_run"), "preferred_channel", *SWITCH_COUNTS)
+        rows = part if rows is None else rows.unionByName(part)
+
+    def at(tag: str, column: str):
+        return F.max(F.when(F.col("_run") == tag, F.col(column)))
+
+    pivot = rows.groupBy("customer_id").agg(
+        at("early", "preferred_channel").alias("early_label"),
+        at("late", "preferred_channel").alias("late_label"),
+        *(at(tag, c).alias(f"{tag}_{c}") for tag, _ in runs for c in SWITCH_COUNTS),
+    )
+    changes = [
+        (F.coalesce(F.col(f"late_{c}"), F.lit(0)) - F.coalesce(F.col(f"early_{c}"), F.lit(0)))
+        .cast("bigint").alias(f"{c.removesuffix('_count')}_change")
+        for c in SWITCH_COUNTS
+    ]
+    return pivot.where(~F.col("early_label").eqNullSafe(F.col("late_label"))).select(
+        "customer_id", "early_label", "late_label", *changes)
+
+
 STAGE_TABLES = ["sms_engagement", "delivery_engagement", "conversation_engagement",
                 "campaign_engagement", "customer_profile", "trigger_features", "promotional_features"]
 

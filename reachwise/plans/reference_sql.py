@@ -710,6 +710,16 @@ SELECT s.message_id, CAST(sends AS BIGINT) AS sends, CAST(addresses AS BIGINT) A
 FROM s LEFT JOIN a USING (message_id)
 """
 
+CHANNEL_SWITCH_REPORT = f"""
+SELECT customer_id, e.preferred_channel AS early_label, l.preferred_channel AS late_label,
+  CAST(coalesce(l.email_received_count, 0) - coalesce(e.email_received_count, 0) AS BIGINT) AS email_received_change,
+  CAST(coalesce(l.email_clicked_count, 0) - coalesce(e.email_clicked_count, 0) AS BIGINT) AS email_clicked_change,
+  CAST(coalesce(l.sms_received, 0) - coalesce(e.sms_received, 0) AS BIGINT) AS sms_received_change,
+  CAST(coalesce(l.sms_clicked, 0) - coalesce(e.sms_clicked, 0) AS BIGINT) AS sms_clicked_change
+FROM ({PROMOTIONAL_FEATURES}) l FULL OUTER JOIN ({features("Promotional", "KW", "2024-12-31")}) e USING (customer_id)
+WHERE l.preferred_channel IS DISTINCT FROM e.preferred_channel
+"""
+
 # Query name -> statement, for the jobs these statements describe.
 BY_QUERY = {
     "active_customers": active_customers(),
@@ -762,5 +772,6 @@ BY_QUERY = {
     "feature_snapshot_history": FEATURE_SNAPSHOT_HISTORY,
     "channel_engagement_trend": CHANNEL_ENGAGEMENT_TREND,
     "campaign_message_skew": CAMPAIGN_MESSAGE_SKEW,
+    "channel_switch_report": CHANNEL_SWITCH_REPORT,
     **PARTS,
 }
