@@ -46,11 +46,17 @@ def fixed_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{_APP_FOLDER}/{name}"
 
 
-def checkpointed(df):
-    """``df`` written to the shared checkpoint folder, with its lineage cut there.
-
-    A reliable checkpoint (not a local one): if an executor is lost later,
-    the rows are read back from shared storage instead of being recomputed.
+def checkpointed(df, name: str = "stage"):
+    """``df`` written as Parquet under the shared folder and read back, its lineage cut there.
+
+    A written copy on shared storage (never a local checkpoint): if an
+    executor is lost later, the rows are read back instead of recomputed.
+    Parquet rather than an RDD checkpoint because the plan runs once (an RDD
+    checkpoint recomputes its last stage to write it), the copy is columnar
+    and compressed, and later readers get column pruning, filter pushdown and
+    measured sizes for adaptive broadcasts.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_folder(spark, f"checkpoint/{name}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
