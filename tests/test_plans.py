@@ -45,3 +45,13 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = physical(profiles.active_customers(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "sales_lines" in line][0]
     assert "channel" not in scan and "discount_amount" not in scan and "line_no" not in scan
+
+
+def test_lineage_is_cut_at_a_parquet_copy(spark, sf001):
+    from reachwise.workspace import checkpointed, shared_root
+
+    copy = checkpointed(profiles.active_customers(spark, sf001), "active")
+    plan = physical(copy)
+    assert "sales_lines" not in plan
+    assert "FileScan parquet" in plan and shared_root(spark) in copy.inputFiles()[0]
+    assert copy.count() == profiles.active_customers(spark, sf001).count()
