@@ -82,9 +82,12 @@ def feature_snapshot_history(spark: SparkSession, data_dir: str, brand: str = DE
                              runs=("2025-03-31", "2025-06-30", "2025-06-30"), history_dir: str | None = None) -> DataFrame:
     """Promotional labels by run date in one history table, a rerun replacing its date.
 
-    Each run overwrites only its own ``as_of`` partition folder, so other
-    dates stay and no (as_of, customer_id) appears twice.
+    Each run adds a new version under its own ``as_of`` folder and the
+    history reads each date's newest version, so other dates stay, a rerun
+    replaces its date without deleting files, and no (as_of, customer_id)
+    appears twice.
     """
+    from reachwise.sinks.stage import read_newest, write_version
     from reachwise.workspace import new_folder
 
     root = history_dir or new_folder(spark, "feature_snapshot_history")
@@ -93,7 +96,7 @@ def feature_snapshot_history(spark: SparkSession, data_dir: str, brand: str = DE
         table = promotional_table(src, brand, run).select(
             "customer_id", "email_received_count", "sms_received", "preferred_channel_encoded"
         )
-        table.write.mode("overwrite").parquet(f"{root}/as_of={as_date(run).isoformat()}")
-    back = spark.read.parquet(root)
+        write_version(table, f"{root}/as_of={as_date(run).isoformat()}")
+    back = read_newest(spark, root, ["as_of"])
     return back.select(F.col("as_of").cast("date"), "customer_id", "email_received_count", "sms_received",
                        "preferred_channel_encoded")

@@ -85,6 +85,18 @@ def test_empty_result_empties_only_its_brand(spark, tmp_path):
     assert counts == {"LX": 1}
 
 
+def test_replacing_a_slice_deletes_nothing(spark, tmp_path):
+    import os
+
+    from reachwise.sinks.stage import read_brand_slice
+
+    root = str(tmp_path / "stage")
+    first = replace_brand_slice(spark.createDataFrame([(1, 5), (2, 6)], "customer_id bigint, n int"), root, "t", "KW")
+    replace_brand_slice(spark.createDataFrame([(3, 7)], "customer_id bigint, n int"), root, "t", "KW")
+    assert [tuple(r) for r in read_brand_slice(spark, root, "t", "KW").collect()] == [(3, 7)]
+    assert any(name.startswith("part-") for name in os.listdir(first))
+
+
 def test_text_round_trip_keeps_blank_null_and_spaces(spark, tmp_path):
     # made-up addresses with edge-case whitespace and quoting
     rows = [(1, " a@x.test "), (2, ""), (3, None), (4, "\tb|c "), (5, 'q"z'), (6, "line\nbreak")]
