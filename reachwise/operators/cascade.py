@@ -15,9 +15,11 @@ from dataclasses import dataclass
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, OneVsRest, OneVsRestModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachwise.sinks.stage import VERSION, new_version, newest_version
+
 # The 14 model features, in this order.
 FEATURES = [
     "email_received_count", "sms_received", "total_items", "returned_items", "return_percentage",
@@ -124,14 +126,25 @@ def model_path(root: str, brand: str, message_type: str, stage: str) -> str:
 
 
 def save_model(model, root: str, brand: str, message_type: str, stage: str) -> str:
-    path = model_path(root, brand, message_type, stage)
-    model.write().overwrite().save(path)
+    """Store a model as a new version of its (brand, message type, stage) folder."""
+    path = f"{model_path(root, brand, message_type, stage)}/{VERSION}={new_version()}"
+    model.write().save(path)
     return path
 
 
+def newest_model_path(root: str, brand: str, message_type: str, stage: str) -> str:
+    """The newest stored version of a model; a missing folder raises PATH_NOT_FOUND."""
+    base = model_path(root, brand, message_type, stage)
+    listing = SparkSession.active().read.text(f"{base}/{VERSION}=*/metadata").inputFiles()
+    version = newest_version(listing)
+    if version is None:
+        raise FileNotFoundError(f"PATH_NOT_FOUND: no stored model under {base}")
+    return f"{base}/{VERSION}={version}"
+
+
 def load_gate(root: str, brand: str, message_type: str) -> GBTClassificationModel:
-    return GBTClassificationModel.load(model_path(root, brand, message_type, "gate"))
+    return GBTClassificationModel.load(newest_model_path(root, brand, message_type, "gate"))
 
 
 def load_channel(root: str, brand: str, message_type: str) -> OneVsRestModel:
-    return OneVsRestModel.load(model_path(root, brand, message_type, "channel"))
+    return OneVsRestModel.load(newest_model_path(root, brand, message_type, "channel"))

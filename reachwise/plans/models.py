@@ -22,7 +22,7 @@ from reachwise.operators.sampling import smote as smote_rows
 from reachwise.operators.sampling import stratified_split as split_rows
 from reachwise.plans.features import promotional_table, trigger_table, write_stage_tables
 from reachwise.sinks import files
-from reachwise.sinks.stage import stage_root
+from reachwise.sinks.stage import read_newest, stage_root, write_version
 from reachwise.sinks.tables import publish_as_strings
 from reachwise.sources import Sources
 from reachwise.workspace import checkpointed, fixed_folder, new_folder
@@ -92,12 +92,11 @@ def write_metrics_document(fit: CascadeFit, brand: str, message_type: str, path:
     doc = fit.summary.join(report, "stage").agg(
         F.collect_list(F.struct("stage", "train_rows", "test_rows", "accuracy", "f1_weighted", "report")).alias("stages")
     ).select(F.lit(brand).alias("brand"), F.lit(message_type).alias("message_type"), "stages")
-    doc.coalesce(1).write.mode("overwrite").json(path)
-    return path
+    return write_version(doc.coalesce(1), path, fmt="json")
 
 
 def read_metrics_document(spark: SparkSession, path: str) -> DataFrame:
-    doc = spark.read.json(path)
+    doc = read_newest(spark, path, fmt="json")
     stages = doc.select(F.explode("stages").alias("s"))
     return stages.select(F.col("s.stage").alias("stage"), F.explode("s.report").alias("r")).select(
         "stage", F.col("r.label").alias("label"), F.col("r.precision").cast("double").alias("precision"),

@@ -47,14 +47,20 @@ def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def write_version(df: DataFrame, folder: str) -> str:
+def write_version(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
     """Write ``df`` as a new version folder under ``folder`` (never over existing files)."""
     path = f"{folder.rstrip('/')}/{VERSION}={new_version()}"
-    df.write.parquet(path)
+    df.write.format(fmt).save(path)
     return path
 
 
-def read_newest(spark: SparkSession, base: str, keys: Sequence[str] = ()) -> DataFrame:
+def newest_version(paths: Sequence[str]) -> str | None:
+    """The newest ``version=`` folder name found along any of ``paths``."""
+    found = [seg.split("=", 1)[1] for p in paths for seg in p.split("/") if seg.startswith(f"{VERSION}=")]
+    return max(found) if found else None
+
+
+def read_newest(spark: SparkSession, base: str, keys: Sequence[str] = (), fmt: str = "parquet") -> DataFrame:
     """Rows of the newest version under ``base`` for each value of the partition columns ``keys``.
 
     The newest versions are found from the file listing the reader already
@@ -63,7 +69,7 @@ def read_newest(spark: SparkSession, base: str, keys: Sequence[str] = ()) -> Dat
     other version's files.
     """
     base = base.rstrip("/")
-    df = spark.read.option("basePath", base).parquet(base)
+    df = spark.read.format(fmt).option("basePath", base).load(base)
     newest: dict = {}
     for path in df.inputFiles():
         folders = path.split("/")[:-1]
