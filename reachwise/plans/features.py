@@ -122,6 +122,30 @@ def label_distribution(spark: SparkSession, data_dir: str, brand: str = DEFAULT_
     )
 
 
+def rfm_segment_labels(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND,
+                       as_of=DEFAULT_AS_OF, k: int = 4, seed: int = 42) -> DataFrame:
+    """Customers per RFM segment and promotional channel label, with the label's share of the segment.
+
+    Every profiled customer is counted; one without a promotional label (not
+    reached on both channels) counts under a NULL label.  The segments come
+    from the checkpointed profile, the labels are joined on customer id, and
+    the per-segment totals are a second tiny aggregate of the counts.
+    """
+    from reachwise.operators.segments import rfm_clusters
+    from reachwise.workspace import checkpointed
+
+    src = Sources(spark, data_dir)
+    segments = rfm_clusters(checkpointed(sales.customer_profile(src.sales_lines, brand, as_of)), k=k, seed=seed)
+    labels = promotional_table(src, brand, as_of).select("customer_id", "preferred_channel")
+    joined = segments.select("customer_id", "segment").join(labels, "customer_id", "left")
+    counts = joined.groupBy("segment", "preferred_channel").agg(F.count(F.lit(1)).alias("customers"))
+    totals = counts.groupBy(F.col("segment").alias("_segment")).agg(F.sum("customers").alias("segment_customers"))
+    return counts.join(totals, F.col("segment").eqNullSafe(F.col("_segment"))).select(
+        "segment", "preferred_channel", "customers",
+        (F.col("customers") / F.col("segment_customers")).alias("share"),
+    )
+
+
 LABEL_ORDER = ["neither", "email", "sms", "both"]
 
 
