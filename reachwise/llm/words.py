@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 _STEP = 1 << 19
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
+#: Every ASCII character that is no letter or digit.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 _BYTES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -77,8 +79,8 @@ def slices(column: pa.Array, most: int = 4 << 20) -> Iterator[tuple[int, int]]:
         at = to
 
 
-def words_of(column: pa.Array) -> Words:
-    """Splits every text of a string column (null: no words) and hashes the words."""
+def words_of(column: pa.Array, blank: np.ndarray = _BLANK) -> Words:
+    """Splits every text of a string column (null: no words) at ``blank`` bytes and hashes the words."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
     n = len(column)
     bounds = np.frombuffer(column.buffers()[1], np.int64, n + 1, column.offset * 8) if n else np.zeros(1, np.int64)
@@ -86,7 +88,7 @@ def words_of(column: pa.Array) -> Words:
     raw = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]] if data is not None and data.size else np.zeros(0, np.uint8)
     bounds = bounds - bounds[0]
     inside = np.zeros(len(raw) + 2, bool)
-    inside[1:-1] = ~_BLANK[raw]
+    inside[1:-1] = ~blank[raw]
     starts, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
     starts[bounds] |= inside[1:][bounds]
     ends[bounds] |= inside[:-1][bounds]
