@@ -64,7 +64,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def word_weights(docs: DataFrame) -> np.ndarray:
     """The inverse document frequency of every word bucket over all of ``docs``."""
-    frequency = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(_frequencies, "bucket int, texts bigint")
+    frequency = docs.select(F.lower(F.col("text").cast("string")).alias("text")).mapInArrow(_frequencies, "bucket int, texts bigint")
     table = frequency.groupBy("bucket").agg(F.sum("texts").alias("texts")).toArrow()  # one row per bucket at most
     texts = np.zeros(BUCKETS + 1)
     texts[table["bucket"].to_numpy()] = table["texts"].to_numpy()
@@ -158,8 +158,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, settings: Retrieva
     found repeatedly.  Empty tables give an empty result.
     """
     weights = word_weights(docs)
-    answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
-    items = benchmark.where(F.trim("text") != "").select(F.col("item_id").cast("bigint").alias("item_id"), F.col("text").cast("string").alias("text"), answer.alias("answer"))
+    answer = F.lower(F.col("answer").cast("string")) if "answer" in benchmark.columns else F.lit(None).cast("string")
+    items = benchmark.where(F.trim("text") != "").select(F.col("item_id").cast("bigint").alias("item_id"), F.lower(F.col("text").cast("string")).alias("text"), answer.alias("answer"))
     blocks = max(1, -(-items.count() // settings.block))
     found = [_search(docs, items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block), weights, settings) for block in range(blocks)]
     out = found[0]
@@ -170,7 +170,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, settings: Retrieva
 
 def _search(docs: DataFrame, items: DataFrame, weights: np.ndarray, settings: RetrievalSettings) -> DataFrame:
     table = items.toArrow().combine_chunks()  # one block of passages
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.lower(F.col("text").cast("string")).alias("text"))
     if not table.num_rows:
         return texts.limit(0).mapInArrow(lambda batches: iter(()), _FOUND)
     space = latent_space(items, weights, settings.rank)
@@ -182,48 +182,50 @@ def _search(docs: DataFrame, items: DataFrame, weights: np.ndarray, settings: Re
     rare = [own[np.argsort(-weights[own], kind="stable")[: max(1, len(own) // 4)]] if a is None else a for a, own in zip(answers, (_bucket(p[0]) for p in passages))]
     sent = docs.sparkSession.sparkContext.broadcast((weights, space, points.astype(np.float32), least.astype(np.float32), [p[0].tolist() for p in passages], rare, table["item_id"].to_pylist()))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, space, points, least, passages, rare, item_ids = sent.value
-        for batch in batches:
-            out = []
-            for at, to in slices(batch["text"], 1 << 19):
-                words = words_of(batch["text"].slice(at, to - at), PUNCTUATION)
-                doc_ids = batch["doc_id"].slice(at, to - at).to_pylist()
-                for start, item, cosine in _candidates(words, weights, space, points, least, settings.window):
-                    text = int(np.searchsorted(words.first, start, "right")) - 1
-                    if match := _match(words, text, start, passages[item], rare[item], settings):
-                        out.append((doc_ids[text], item_ids[item], float(cosine), *match))
-            best: dict = {}
-            for row in out:  # windows overlap: the best place of a passage counts
-                if row[:2] not in best or row[3] > best[row[:2]][3]:
-                    best[row[:2]] = row
-            if best:
-                kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.int64()]
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*best.values()), kinds)], names=[f.split()[0] for f in _FOUND.split(", ")])
-
-    return texts.mapInArrow(search, _FOUND)
+    return texts.mapInArrow(lambda batches: _find(batches, sent.value, settings), _FOUND)
+
+
+def _find(batches: Iterator[pa.RecordBatch], known: tuple, settings: RetrievalSettings) -> Iterator[pa.RecordBatch]:
+    weights, space, points, least, passages, rare, item_ids = known
+    for batch in batches:
+        out = []
+        for at, to in slices(batch["text"], 1 << 19):
+            words = words_of(batch["text"].slice(at, to - at), PUNCTUATION)
+            doc_ids = batch["doc_id"].slice(at, to - at).to_pylist()
+            for start, item, cosine in _candidates(words, weights, space, points, least, settings.window):
+                text = int(np.searchsorted(words.first, start, "right")) - 1
+                if match := _match(words, text, start, passages[item], rare[item], settings):
+                    out.append((doc_ids[text], item_ids[item], float(cosine), *match))
+        best: dict = {}
+        for row in out:  # windows overlap: the best place of a passage counts
+            if row[:2] not in best or row[3] > best[row[:2]][3]:
+                best[row[:2]] = row
+        if best:
+            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.int64()]
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*best.values()), kinds)], names=[f.split()[0] for f in _FOUND.split(", ")])
 
 
 def _candidates(words, weights, space, points, least, window) -> Iterator[tuple[int, int, float]]:
     """Windows of successive words, half of each in the next one, that lie near a passage."""
-    n = len(words.hashes)
-    if not n:
+    if not len(words.hashes):
         return
-    buckets = _bucket(words.hashes)
-    value = weights[buckets]
-    hits = np.flatnonzero(space.place[buckets])
-    norms = np.concatenate([[0], np.cumsum(value.astype(np.float64) ** 2)])
+    place = space.place[_bucket(words.hashes)]
+    value = weights[_bucket(words.hashes)]
     starts = np.concatenate([np.arange(a, max(b - window // 2, a + 1), window // 2) for a, b in zip(words.first, words.first[1:]) if b > a])
     ends = np.minimum(starts + window, words.first[np.searchsorted(words.first, starts, "right")])
-    for k in range(0, len(starts), 4096):
-        a, b = starts[k : k + 4096], ends[k : k + 4096]
-        low, high = np.searchsorted(hits, a[0]), np.searchsorted(hits, b[-1])
-        near = hits[low:high]
-        sums = np.zeros((len(near) + 1, points.shape[1]), np.float32)
-        np.cumsum(space.rows[space.place[buckets[near]]] * value[near][:, None], axis=0, out=sums[1:])
-        x = sums[np.searchsorted(near, b)] - sums[np.searchsorted(near, a)]
-        x /= np.sqrt(np.maximum(norms[b] - norms[a], 1e-9))[:, None]
-        cosines = x @ points.T
+    weight = np.concatenate([[0], np.cumsum(value.astype(np.float64) ** 2)])
+    shared = np.concatenate([[0], np.cumsum(np.where(place > 0, value, 0).astype(np.float64) ** 2)])
+    norms = np.maximum(weight[ends] - weight[starts], 1e-9)
+    # No cosine exceeds the part of a window that consists of words of the passages. A repeated
+    # word counts more than its square, hence the factor.
+    worth = np.flatnonzero(4 * (shared[ends] - shared[starts]) >= least.min() ** 2 * norms)
+    for k in range(0, len(worth), 256):
+        a, b, norm = starts[worth[k : k + 256]], ends[worth[k : k + 256]], norms[worth[k : k + 256]]
+        at = a[:, None] + np.arange(window)
+        inside = at < b[:, None]
+        at = np.minimum(at, len(value) - 1)
+        x = (np.where(inside, value[at], 0)[:, None, :] @ space.rows[place[at]])[:, 0]
+        cosines = x @ points.T / np.sqrt(norm)[:, None].astype(np.float32)
         for row, item in np.argwhere(cosines >= least):
             yield int(a[row]), int(item), cosines[row, item]
 
@@ -234,8 +236,12 @@ def _match(words, text, start, passage, rare, settings) -> tuple[float, int, int
     reach = len(passage)
     a, b = max(first, start - reach), min(last, start + settings.window + reach)
     here = words.hashes[a:b]
+    least = 1 if len(passage) < settings.least_words else settings.reworded
+    there = set(here.tolist())
+    if sum(word in there for word in passage) < least * len(passage):
+        return None
     share = common_subsequence(passage, here.tolist()) / len(passage)
-    if share < (1 if len(passage) < settings.least_words else settings.reworded):
+    if share < least:
         return None
     if share < settings.found and np.isin(rare, _bucket(here)).mean() < settings.answer:
         return None

@@ -34,7 +34,7 @@ ORDERS, PREFIX, DEEP = 16, 4, 12
 MOST_BITS = 20
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, ORDERS * PREFIX, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-_SETS = "doc_id bigint, n_shingles bigint, class binary, bits bigint, orders array<binary>"
+_SETS = "doc_id bigint, text_id bigint, n_shingles bigint, class binary, bits bigint, orders array<binary>"
 _NEIGHBOURS = "edge boolean, region binary, a binary, a_n bigint, a_bits bigint, b binary, b_n bigint, b_bits bigint"
 
 
@@ -68,8 +68,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bits.append(int(np.packbits((signature >> np.uint32(17)).astype(np.uint8) & 1).view(">i8")[0]))
                 orders.append(_orders(signature) if len(shingles) else [])
             yield pa.record_batch(
-                [batch["doc_id"].slice(at, to - at), pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()), pa.array(bits, pa.int64()), pa.array(orders, pa.list_(pa.binary()))],
-                names=["doc_id", "n_shingles", "class", "bits", "orders"],
+                [batch["doc_id"].slice(at, to - at), batch["text_id"].slice(at, to - at), pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()), pa.array(bits, pa.int64()), pa.array(orders, pa.list_(pa.binary()))],
+                names=["doc_id", "text_id", "n_shingles", "class", "bits", "orders"],
             )
 
 
@@ -150,7 +150,30 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     rows get the same answer; null ids take part and come out as null ids.  An empty table
     gives an empty result.  Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return _labelled(docs, percent).drop("text_id")
+
+
+def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """One row of ``docs`` for each component, the one with the smallest ``doc_id``, all columns as they are.
+
+    Of repeated rows one stays.  An id with several texts is judged text by text.
+    """
+    found = checkpointed(_labelled(docs, percent), "labelled")
+    own = F.xxhash64(F.col("text").cast("string"))
+
+    def among(keys: DataFrame, how: str, rows: DataFrame = docs) -> DataFrame:
+        keys = checkpointed(keys.select(F.col("doc_id").alias("of"), F.col("text_id").alias("with")).distinct(), "keys")
+        return rows.join(keys, F.col("doc_id").cast("bigint").eqNullSafe(F.col("of")) & (own == F.col("with")), how)
+
+    out = among(found.where("NOT kept"), "left_anti")
+    repeated = found.where("kept").groupBy("doc_id", "text_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return out
+    return among(repeated, "left_anti", out).unionByName(among(repeated, "left_semi", out).dropDuplicates(["doc_id", "text"]))
+
+
+def _labelled(docs: DataFrame, percent: int) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), F.xxhash64(F.col("text").cast("string")).alias("text_id"))
     rows = checkpointed(texts.mapInArrow(_sets, _SETS), "shingle-sets")
     classes = rows.where("class IS NOT NULL").groupBy("class", "n_shingles", "bits", "orders").agg(F.min("doc_id").alias("doc_id"))
     places = classes.select(F.explode("orders").alias("place"), "class", "n_shingles", "bits")
@@ -178,9 +201,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     linked = labels.join(least, "component").select("class", "component_id")
     alone = rows.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("own_id"))
     known = alone.join(linked, "class", "left").select("class", F.coalesce("component_id", "own_id").alias("component_id"))
-    out = rows.select("doc_id", "n_shingles", "class").join(known, "class", "left")
+    out = rows.select("doc_id", "text_id", "n_shingles", "class").join(known, "class", "left")
     component = F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return out.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return out.select("doc_id", "text_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
 def _apart(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:

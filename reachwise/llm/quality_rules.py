@@ -55,7 +55,7 @@ def rule_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     A null text counts as an empty one.
     """
     names = [c for c in docs.columns if c != "rules"]
-    rows = docs.select(F.struct(*(docs[c] for c in names)).alias("row"), F.coalesce(docs[text].cast("string"), F.lit("")).alias("body"))
+    rows = docs.select(F.struct(*(docs[c] for c in names)).alias("row"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("body"))
     rows = rows.withColumn("words", F.array_remove(F.split("body", BLANKS), "")).withColumn("lines", _lines(F.col("body")))
     starts = F.slice("words", 1, F.greatest(F.size("words") - 4, F.lit(0)))
     rows = rows.withColumn("windows", F.transform(starts, lambda _, i: F.xxhash64(F.slice("words", i + 1, 5))))
@@ -91,22 +91,25 @@ def host_rates(judged: DataFrame, host: str = "source") -> DataFrame:
     return hosts.withColumn("rate", (F.col("failures") + mean * strength) / (F.col("documents") + strength))
 
 
-def judged_documents(docs: DataFrame, host: str = "source") -> DataFrame:
-    """``docs`` with ``rules`` and ``kept``: false if the document fails by itself or its host mostly does.
+def _verdicts(judged: DataFrame, host: str) -> DataFrame:
+    """``judged`` with a column ``kept``."""
+    bad = host_rates(judged, host).where(F.col("rate") > WORST_RATE).select(F.col("host").alias("rejected_host"), F.lit(True).alias("rejected"))
+    joined = judged.join(checkpointed(bad, "bad-hosts"), F.col(host).eqNullSafe(F.col("rejected_host")), "left")
+    return joined.select(*judged.columns, (~F.col("rules.base_failed") & F.col("rejected").isNull()).alias("kept"))
 
-    Both columns replace columns of these names.  An empty table gives an empty result.
+
+def passing_documents(docs: DataFrame, host: str = "source") -> DataFrame:
+    """The rows of ``docs`` that pass by themselves and whose host passes, all columns as they are.
+
+    An empty table gives an empty result; documents with a null host are judged together.
     """
-    judged = checkpointed(rule_counts(docs.drop("kept")), "judged")
-    bad = checkpointed(host_rates(judged, host).where(F.col("rate") > WORST_RATE).select(F.col("host").alias("rejected_host"), F.lit(True).alias("rejected")), "bad-hosts")
-    names = [judged[c] for c in judged.columns]
-    joined = judged.join(bad, judged[host].eqNullSafe(bad["rejected_host"]), "left")
-    return joined.select(*names, (~judged["rules"]["base_failed"] & bad["rejected"].isNull()).alias("kept"))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    judged = checkpointed(rule_counts(rows, "row.text"), "judged")
+    return _verdicts(judged, f"row.{host}").where("kept").select("row.*")
 
 
 def documents_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts and verdicts for every row of ``documents``."""
     docs = read(spark, data_dir, "documents").select("doc_id", "source", "text")
     judged = checkpointed(rule_counts(docs).select("doc_id", "source", "rules"), "rule-counts")
-    bad = checkpointed(host_rates(judged).where(F.col("rate") > WORST_RATE).select(F.col("host").alias("rejected_host")), "bad-hosts").withColumn("rejected", F.lit(True))
-    joined = judged.join(bad, F.col("source").eqNullSafe(F.col("rejected_host")), "left")
-    return joined.select("doc_id", "rules.*", (~F.col("rules.base_failed") & F.col("rejected").isNull()).alias("kept"))
+    return _verdicts(judged, "source").select("doc_id", "rules.*", "kept")
