@@ -41,7 +41,7 @@ class PieceEncoder:
 
     _shared: dict[int, PieceEncoder] = {}
 
-    def __init__(self, definition: str, remember: int = 1_000_000):
+    def __init__(self, definition: str, remember: int = 300_000):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._remember = remember
