@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachwise.llm.tables import read
+from reachwise.llm.tables import once, read
 from reachwise.workspace import checkpointed
 
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -25,11 +25,6 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
 
-def _once(value: Column, use) -> Column:
-    """``use(value)``, with the value worked out once however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _repeated(windows: Column) -> Column:
     """How many words lie in a five-word window that occurs at least twice.
 
@@ -46,7 +41,7 @@ def _repeated(windows: Column) -> Column:
         return F.aggregate(steps, F.lit(0).cast("bigint"), lambda total, step: total + step)
 
     placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    return _once(_once(placed, twice), words)
+    return once(once(placed, twice), words)
 
 
 def rule_counts(docs: DataFrame, text: str = "text") -> DataFrame:

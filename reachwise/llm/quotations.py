@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reachwise.llm.tables import once
 from reachwise.workspace import checkpointed
 
 _MARKS = r"^(?:[ \t]*>)+"
@@ -23,13 +24,14 @@ def passages(text: Column) -> Column:
         F.split(F.coalesce(text.cast("string"), F.lit("")), "\r?\n"),
         lambda line: F.struct(F.regexp_count(F.regexp_extract(line, _MARKS, 0), F.lit(">")).alias("level"), F.regexp_replace(line, _MARKS + " ?", "").alias("line")),
     )
-    # The level of a line that starts a passage, and the lines up to the next such line.
-    starts = F.filter(F.transform(lines, lambda line, i: F.when((i == 0) | (line["level"] != F.get(lines, i - 1)["level"]), i)), lambda i: i.isNotNull())
-    spans = F.zip_with(starts, F.slice(starts, 2, F.size(starts)), lambda a, b: F.struct(a.alias("a"), F.coalesce(b, F.size(lines)).alias("b")))
-    return F.transform(
-        spans,
-        lambda span: F.struct(F.get(lines, span["a"])["level"].alias("level"), F.array_join(F.transform(F.slice(lines, span["a"] + 1, span["b"] - span["a"]), lambda line: line["line"]), "\n").alias("body")),
-    )
+
+    def joined(lines: Column) -> Column:
+        starts = F.filter(F.transform(lines, lambda line, i: F.when((i == 0) | (line["level"] != F.get(lines, i - 1)["level"]), i)), lambda i: i.isNotNull())
+        ends = once(starts, lambda starts: F.zip_with(starts, F.slice(starts, 2, F.size(starts)), lambda a, b: F.struct(a.alias("a"), F.coalesce(b, F.size(lines)).alias("b"))))
+        body = lambda span: F.array_join(F.slice(lines, span["a"] + 1, span["b"] - span["a"])["line"], "\n")
+        return F.transform(ends, lambda span: F.struct(F.get(lines, span["a"])["level"].alias("level"), body(span).alias("body")))
+
+    return once(lines, joined)
 
 
 def fingerprint(body: Column) -> Column:
@@ -72,13 +74,19 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 def _roots(links: DataFrame) -> DataFrame:
     """``links`` with the first message above each one and its distance.
 
-    Each round doubles how far a message sees, so a chain of n replies takes log n rounds.
+    Each round doubles how far a message sees, so a chain of n replies takes log n rounds;
+    messages that have reached their first one sit the rest out.
     """
-    now = links.withColumn("root", F.col("parent_id")).withColumn("depth", F.lit(1).cast("bigint"))
+    active = links.withColumn("root", F.col("parent_id")).withColumn("depth", F.lit(1).cast("bigint"))
+    done = None
     while True:
-        up = now.select(F.col("thread").alias("t"), F.col("message_id").alias("m"), F.col("root").alias("next_root"), F.col("depth").alias("more"))
-        joined = now.join(up, F.col("thread").eqNullSafe(F.col("t")) & (F.col("root") == F.col("m")), "left")
-        now = checkpointed(joined.select("thread", "message_id", "parent_id", F.coalesce("next_root", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("m").isNotNull().alias("moved")), "roots")
-        if now.where("moved").isEmpty():
-            return now.drop("moved")
-        now = now.drop("moved")
+        known = active if done is None else done.unionByName(active)
+        up = known.select(F.col("thread").alias("t"), F.col("message_id").alias("m"), F.col("root").alias("next_root"), F.col("depth").alias("more"))
+        joined = active.join(up, F.col("thread").eqNullSafe(F.col("t")) & (F.col("root") == F.col("m")), "left")
+        moved = joined.select("thread", "message_id", "parent_id", F.coalesce("next_root", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("m").isNotNull().alias("moved"))
+        moved = checkpointed(moved, "roots")
+        still = moved.where("NOT moved").drop("moved")
+        done = still if done is None else done.unionByName(still)
+        active = moved.where("moved").drop("moved")
+        if active.isEmpty():
+            return done

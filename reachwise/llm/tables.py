@@ -14,3 +14,8 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def held_out(doc_id: Column) -> Column:
     """True for the third of the documents that models never learn from (null ids included)."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(True))
+
+
+def once(value: Column, use) -> Column:
+    """``use(value)``, with the value worked out once however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
