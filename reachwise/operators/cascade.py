@@ -12,13 +12,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, OneVsRest, OneVsRestModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachwise.sinks.stage import VERSION, new_version, newest_version
+from reachwise.sinks.stage import VERSION, new_version, stored_versions
+from reachwise.workspace import is_finished, mark_finished
 
 # The 14 model features, in this order.
 FEATURES = [
@@ -35,8 +37,8 @@ CHANNEL_CLASSES = {0: "both", 1: "email", 2: "sms"}
 class ModelSettings:
     """Boosted-tree settings shared by both stages."""
 
-    max_iter: int = 10
-    max_depth: int = 5
+    max_iter: int = 100
+    max_depth: int = 6
     step_size: float = 0.3
     seed: int = 42
 
@@ -129,17 +131,24 @@ def save_model(model, root: str, brand: str, message_type: str, stage: str) -> s
     """Store a model as a new version of its (brand, message type, stage) folder."""
     path = f"{model_path(root, brand, message_type, stage)}/{VERSION}={new_version()}"
     model.write().save(path)
+    mark_finished(SparkSession.active(), path)
     return path
 
 
 def newest_model_path(root: str, brand: str, message_type: str, stage: str) -> str:
-    """The newest stored version of a model; a missing folder raises PATH_NOT_FOUND."""
+    """The newest version of a model whose save finished; without one, an error."""
     base = model_path(root, brand, message_type, stage)
-    listing = SparkSession.active().read.text(f"{base}/{VERSION}=*/metadata").inputFiles()
-    version = newest_version(listing)
-    if version is None:
-        raise FileNotFoundError(f"PATH_NOT_FOUND: no stored model under {base}")
-    return f"{base}/{VERSION}={version}"
+    spark = SparkSession.active()
+    try:
+        listing = spark.read.text(f"{base}/{VERSION}=*/metadata").inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        listing = []
+    for version in stored_versions(listing):
+        if is_finished(spark, f"{base}/{VERSION}={version}"):
+            return f"{base}/{VERSION}={version}"
+    raise FileNotFoundError(f"no stored model under {base}: train the brand first")
 
 
 def load_gate(root: str, brand: str, message_type: str) -> GBTClassificationModel:

@@ -89,6 +89,12 @@ SMOTE_SCHEMA = StructType([
 ])
 
 
+def _in_order(rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows in an order that doesn't depend on how they arrived."""
+    ties = [tuple(f) for f in rows["features"]]
+    return rows.assign(_ties=ties).sort_values(["_order", "_ties"]).drop(columns="_ties")
+
+
 def _block_sampler(k: int, seed: int):
     def sample(pdf: pd.DataFrame) -> pd.DataFrame:
         first, last = int(pdf["_from"].iloc[0]), int(pdf["_to"].iloc[0])
@@ -96,8 +102,7 @@ def _block_sampler(k: int, seed: int):
         core = pdf[pdf["_core"]]
         if need <= 0 or core.empty:
             return pd.DataFrame({c: [] for c in ("customer_id", "target", "synthetic", "features")})
-        core = core.iloc[np.argsort(core["_order"].to_numpy(), kind="stable")]
-        halo = pdf[~pdf["_core"]]
+        core, halo = _in_order(core), _in_order(pdf[~pdf["_core"]])
         x = np.vstack(core["features"].to_numpy())
         candidates = np.vstack([x] + ([np.vstack(halo["features"].to_numpy())] if len(halo) else []))
         b, n = x.shape[0], candidates.shape[0]
@@ -116,7 +121,7 @@ def _block_sampler(k: int, seed: int):
                 hi = min(lo + 512, b)
                 d = sq[lo:hi, None] + sq[None, :] - 2.0 * x[lo:hi] @ candidates.T
                 d[np.arange(hi - lo), np.arange(lo, hi)] = np.inf
-                neighbours[lo:hi] = np.argpartition(d, kk - 1, axis=1)[:, :kk]
+                neighbours[lo:hi] = np.argsort(d, axis=1, kind="stable")[:, :kk]
             pick = neighbours[origins, rng.integers(0, kk, size=need)]
             u = rng.random(need)[:, None]
             synth = x[origins] + u * (candidates[pick] - x[origins])
@@ -173,11 +178,13 @@ def smote(df: DataFrame, key: str = "customer_id", label: str = "target", featur
     multi = [t for t, nb in blocks_of.items() if nb > 1]
     bounds = {}
     if multi:
-        accuracy = max(10000, 20 * max(blocks_of.values()))
+        # Exact quantiles of about 200 rows per block, picked by a hash of their values: the same
+        # rows, and so the same blocks, however the table is partitioned.
+        pick = F.pmod(F.xxhash64("customer_id", "features", F.lit(seed)), F.lit(1 << 20)) / F.lit(1 << 20)
         q_row = staged.agg(*[
-            F.percentile_approx(
-                F.when(F.col("target") == t, F.col("_proj")),
-                [i / blocks_of[t] for i in range(1, blocks_of[t])], accuracy,
+            F.percentile(
+                F.when((F.col("target") == t) & (pick < 200 * blocks_of[t] / sizes[t]), F.col("_proj")),
+                F.array(*[F.lit(i / blocks_of[t]) for i in range(1, blocks_of[t])]),
             ).alias(f"q{i}")
             for i, t in enumerate(multi)
         ]).first()

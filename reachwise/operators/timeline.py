@@ -109,7 +109,7 @@ def order_clusters(segments: DataFrame, ascending: bool = True) -> DataFrame:
         F.col("cluster_id").alias("old_id"),
         (F.row_number().over(Window.orderBy(order, F.col("cluster_id").asc())) - 1).cast("int").alias("new_id"),
     )
-    return rows.join(ranked, rows["cluster_id"] == ranked["old_id"]).select(
+    return rows.join(F.broadcast(ranked), rows["cluster_id"] == ranked["old_id"]).select(
         "customer_id", "measure", F.col("new_id").alias("cluster_id")
     )
 

@@ -14,7 +14,7 @@ from reachwise.operators import features as feat
 from reachwise.plans.features import build_inputs, promotional_table
 from reachwise.sinks.files import write_csv
 from reachwise.sources import Sources
-from reachwise.workspace import new_folder
+from reachwise.workspace import checkpointed, new_folder
 
 
 def suppressed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +62,9 @@ def suppressed_audience(spark: SparkSession, data_dir: str, brand: str = DEFAULT
     """Unsuppressed labelled customers with one contact address, written as CSV."""
     src, audience, suppressed = _audience(spark, data_dir, brand, as_of)
     kept = aud.apply_suppression(audience, suppressed).select("customer_id", "preferred_channel")
-    out = kept.join(aud.contact_address(src.customer_emails), "customer_id").select(
+    out = checkpointed(kept.join(aud.contact_address(src.customer_emails), "customer_id").select(
         "customer_id", "address", "preferred_channel"
-    )
+    ), "audience")
     write_csv(out, out_dir or new_folder(spark, "suppressed_audience"), header=True)
     return out
 

@@ -89,7 +89,7 @@ def all_brand_features(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     summary = checkpointed(sales.sales_summary(lines, None, as_of, group=["brand"]))
     profile = sales.profile_from_summary(summary, as_of, keys=["brand", "customer_id"])
     active = summary.where(F.col("l12m_net_sales") > 0).select("brand", "customer_id")
-    canon = eng.engagement(src, list(brands), as_of, active)
+    canon = checkpointed(eng.engagement(src, list(brands), as_of, active))
     parts = [
         feat.feature_table(canon, profile, mt, keys=["brand", "customer_id"]).select(
             "brand", F.lit(name).alias("message_type"), *feat.FEATURE_COLUMNS)
@@ -98,7 +98,7 @@ def all_brand_features(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     out = parts[0].unionByName(parts[1])
     path = out_dir or new_folder(spark, "all_brand_features")
     out.write.partitionBy("brand", "message_type").parquet(path)
-    back = spark.read.parquet(path)
+    back = spark.read.schema(out.schema).parquet(path)  # else a brand like 007 becomes a number
     return back.select(
         "brand", "message_type", "customer_id", "email_received_count", "email_clicked_count",
         "sms_received", "sms_clicked", "preferred_channel_encoded",
@@ -212,15 +212,6 @@ STAGE_TABLES = ["sms_engagement", "delivery_engagement", "conversation_engagemen
                 "campaign_engagement", "customer_profile", "trigger_features", "promotional_features"]
 
 
-def stage_frames(src: Sources, brand: str, as_of) -> dict[str, DataFrame]:
-    canon, profile = build_inputs(src, brand, as_of)
-    out = {f"{feed}_engagement": eng.feed_table(canon, feed) for feed in eng.FEEDS}
-    out["customer_profile"] = profile
-    out["trigger_features"] = feat.feature_table(canon, profile, TRIGGER)
-    out["promotional_features"] = feat.feature_table(canon, profile, PROMOTIONAL)
-    return out
-
-
 def write_stage_tables(spark: SparkSession, src: Sources, brand: str, as_of, root: str) -> dict[str, DataFrame]:
     """Write all seven stage tables of one brand and return them as stored.
 

@@ -8,6 +8,8 @@ folder, and only class counts, metrics and fitted trees reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -179,10 +181,14 @@ def sink_metrics(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND,
 
 def model_roundtrip(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND, as_of=DEFAULT_AS_OF,
                     settings: cas.ModelSettings = cas.ModelSettings(), models: str | None = None) -> DataFrame:
-    """Predictions of the fitted and of the stored-then-reloaded models, side by side."""
+    """Predictions of the fitted and of the stored-then-reloaded models, side by side.
+
+    The models of both message types are stored; the promotional ones are compared.
+    """
+    root = model_root(spark, models)
+    store_cascade(fit_cascade(_stored_table(spark, data_dir, brand, as_of, TRIGGER), settings), root, brand, "trigger")
     table = _stored_table(spark, data_dir, brand, as_of)
     fit = fit_cascade(table, settings)
-    root = model_root(spark, models)
     store_cascade(fit, root, brand, "promotional")
     before = cas.score(table, fit.gate, fit.channel).select(
         "customer_id", F.col("gate_prediction").alias("gate_before"), F.col("channel_prediction").alias("channel_before"))
@@ -201,6 +207,13 @@ def prediction_table(scored: DataFrame, brand: str, run_ts) -> DataFrame:
     )
 
 
+def predictions_name(brand: str, message_type: str) -> str:
+    """The table that holds a brand's predictions; catalogs ignore case, so other spellings get a code."""
+    plain = re.sub("[^a-z0-9]", "_", brand.lower())
+    code = "" if re.fullmatch("[A-Z0-9]+", brand) else "_" + hashlib.md5(brand.encode()).hexdigest()[:8]
+    return f"channel_predictions_{plain}{code}_{message_type}"
+
+
 def publish_predictions(spark: SparkSession, preds: DataFrame, brand: str, message_type: str,
                         out_dir: str | None = None) -> DataFrame:
     """CSV with header, pipe-delimited gzip copy and an all-text table of predictions."""
@@ -208,43 +221,23 @@ def publish_predictions(spark: SparkSession, preds: DataFrame, brand: str, messa
     stored = checkpointed(preds)
     files.write_csv(stored, f"{base}/csv", header=True)
     files.write_gzip_delimited(stored, f"{base}/gzip", header=False)
-    publish_as_strings(spark, stored, f"channel_predictions_{brand.lower()}_{message_type}")
+    publish_as_strings(spark, stored, predictions_name(brand, message_type))
     return stored
 
 
 def score_customers(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND, as_of=DEFAULT_AS_OF,
-                    run_ts=None, models: str | None = None, settings: cas.ModelSettings = cas.ModelSettings()) -> DataFrame:
+                    run_ts=None, models: str | None = None) -> DataFrame:
     """Score the promotional table with the stored models and publish the predictions.
 
-    Models are trained and stored first if none are stored for the brand.
+    The models are those that training stored for the brand; without them, an error.
     """
     root = model_root(spark, models)
     table = _stored_table(spark, data_dir, brand, as_of)
-    gate, channel = _load_or_train(spark, table, root, brand, "promotional", settings)
+    gate, channel = cas.load_gate(root, brand, "promotional"), cas.load_channel(root, brand, "promotional")
     preds = prediction_table(cas.score(table, gate, channel), brand, run_ts or dt.datetime.now())
     return publish_predictions(spark, preds, brand, "promotional")
 
 
-def _missing_path(error: Exception) -> bool:
-    text = str(error)
-    return "does not exist" in text or "PATH_NOT_FOUND" in text
-
-
-def _load_or_train(spark, table, root, brand, message_type, settings):
-    """The stored models of a brand and message type; fitted and stored first if none are.
-
-    Only a missing model folder leads to fitting; any other load error is raised.
-    """
-    try:
-        return cas.load_gate(root, brand, message_type), cas.load_channel(root, brand, message_type)
-    except Exception as error:
-        if not _missing_path(error):
-            raise
-    fit = fit_cascade(table, settings)
-    store_cascade(fit, root, brand, message_type)
-    return fit.gate, fit.channel
-
-
 def train_brand(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND, as_of=DEFAULT_AS_OF,
                 settings: cas.ModelSettings = cas.ModelSettings(), models: str | None = None,
                 stages: str | None = None) -> DataFrame:
@@ -262,7 +255,7 @@ def train_brand(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND,
 
 
 def score_brand(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND, as_of=DEFAULT_AS_OF,
-                run_ts=None, settings: cas.ModelSettings = cas.ModelSettings(), models: str | None = None,
+                run_ts=None, models: str | None = None,
                 stages: str | None = None) -> DataFrame:
     """Rebuild the stage tables, score both feature tables and publish the predictions."""
     stored = write_stage_tables(spark, Sources(spark, data_dir), brand, as_of, stage_root(spark, stages))
@@ -271,7 +264,7 @@ def score_brand(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND,
     out = []
     for name in ("promotional", "trigger"):
         table = stored[f"{name}_features"]
-        gate, channel = _load_or_train(spark, table, root, brand, name, settings)
+        gate, channel = cas.load_gate(root, brand, name), cas.load_channel(root, brand, name)
         preds = publish_predictions(spark, prediction_table(cas.score(table, gate, channel), brand, stamp), brand, name)
         out.append(preds.select(F.lit(name).alias("message_type"), "*"))
     return out[0].unionByName(out[1])

@@ -252,25 +252,24 @@ def classification_report(spark: SparkSession, data_dir: str, brand: str = DEFAU
 
 
 def cascade_score(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND, as_of=DEFAULT_AS_OF,
-                  settings: cas.ModelSettings = cas.ModelSettings()) -> DataFrame:
+                  models: str | None = None) -> DataFrame:
     """Gate and channel predictions and the decoded label for every promotional customer.
 
-    Uses the stored models of the brand when present; otherwise fits and
-    stores them first.
+    The models are those that training stored for the brand; without them, an error.
     """
-    from reachwise.plans.models import _load_or_train, _stored_table, model_root
+    from reachwise.plans.models import _stored_table, model_root
 
+    root = model_root(spark, models)
     table = _stored_table(spark, data_dir, brand, as_of)
-    gate, channel = _load_or_train(spark, table, model_root(spark), brand, "promotional", settings)
-    return cas.score(table, gate, channel)
+    return cas.score(table, cas.load_gate(root, brand, "promotional"), cas.load_channel(root, brand, "promotional"))
 
 
 def prediction_table(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND, as_of=DEFAULT_AS_OF,
-                     run_ts=None) -> DataFrame:
+                     run_ts=None, models: str | None = None) -> DataFrame:
     """Brand, customer, predicted label and one run time for every promotional customer."""
     from reachwise.plans.models import prediction_table as table_of
 
-    scored = cascade_score(spark, data_dir, brand, as_of)
+    scored = cascade_score(spark, data_dir, brand, as_of, models)
     return table_of(scored, brand, run_ts or dt.datetime.now())
 
 

@@ -3,7 +3,7 @@
 A stage table is a Parquet dataset partitioned by ``brand`` and, below each
 brand, by ``version``.  Storing a brand's result adds a new version folder
 and readers see only each brand's newest version, so replacing a slice
-deletes nothing: other brands are untouched, an empty result hides the old
+deletes nothing, and a version counts only once its write was committed: other brands are untouched, an empty result hides the old
 rows (Spark writes a schema-only file for it), a rerun after a stop simply
 adds a newer version, and a reader never sees two runs mixed.  Versions are
 named by UTC write time plus a random tag, so they sort in write order.
@@ -14,13 +14,15 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from reachwise.workspace import fixed_folder
+from reachwise.workspace import fixed_folder, is_finished
 
 VERSION = "version"
 
@@ -54,10 +56,9 @@ def write_version(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
     return path
 
 
-def newest_version(paths: Sequence[str]) -> str | None:
-    """The newest ``version=`` folder name found along any of ``paths``."""
-    found = [seg.split("=", 1)[1] for p in paths for seg in p.split("/") if seg.startswith(f"{VERSION}=")]
-    return max(found) if found else None
+def stored_versions(paths: Sequence[str]) -> list[str]:
+    """The ``version=`` folder names found along ``paths``, the newest first."""
+    return sorted({seg.split("=", 1)[1] for p in paths for seg in p.split("/") if seg.startswith(f"{VERSION}=")}, reverse=True)
 
 
 def read_newest(spark: SparkSession, base: str, keys: Sequence[str] = (), fmt: str = "parquet") -> DataFrame:
@@ -66,20 +67,26 @@ def read_newest(spark: SparkSession, base: str, keys: Sequence[str] = (), fmt: s
     The newest versions are found from the file listing the reader already
     holds (``inputFiles``), not from the rows, so an empty newest version
     still wins; the rows are then read with the version filter pruning every
-    other version's files.
+    other version's files.  A version whose write never finished is passed
+    over.  The partition columns ``keys`` are read as text.
     """
     base = base.rstrip("/")
     df = spark.read.format(fmt).option("basePath", base).load(base)
-    newest: dict = {}
+    if keys:
+        fields = [StructField(f.name, StringType()) if f.name in keys else f for f in df.schema.fields]
+        df = spark.read.format(fmt).schema(StructType(fields)).option("basePath", base).load(base)
+    versions: dict = defaultdict(dict)
     for path in df.inputFiles():
         folders = path.split("/")[:-1]
         if not folders or not folders[-1].startswith(f"{VERSION}="):
             continue
         version = unquote(folders[-1].split("=", 1)[1])
         key = tuple(folders[-1 - len(keys):-1]) if keys else ()
-        if version > newest.get(key, ""):
-            newest[key] = version
-    return df.where(F.col(VERSION).isin(sorted(newest.values()))).drop(VERSION)
+        versions[key][version] = "/".join(folders)
+    newest = [next((v for v in sorted(found, reverse=True) if is_finished(spark, found[v])), None) for found in versions.values()]
+    if versions and not any(newest):
+        raise FileNotFoundError(f"no finished version under {base}")
+    return df.where(F.col(VERSION).isin(sorted(filter(None, newest)))).drop(VERSION)
 
 
 def replace_brand_slice(df: DataFrame, root: str, table: str, brand: str) -> str:

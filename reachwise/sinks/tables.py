@@ -39,14 +39,16 @@ def append_rows(df: DataFrame, name: str) -> None:
 def publish_as_strings(spark: SparkSession, df: DataFrame, name: str, preview: int = 5) -> DataFrame:
     """Drop and recreate ``name`` with all-text columns holding ``df``'s rows.
 
-    Returns the first ``preview`` rows read back from the new table, as a
-    load check.
+    Returns the first ``preview`` rows read back from the new table.  A table
+    that is empty although ``df`` has rows raises an error.
     """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     text = upper_case_strings(df)
     text = text.toDF(*df.columns)
     text.write.format("parquet").option("path", new_folder(spark, f"table-{name}")).saveAsTable(name)
     back = spark.table(name)
+    if back.isEmpty() and not df.isEmpty():
+        raise RuntimeError(f"{name} is empty after loading")
     return back.orderBy(*back.columns).limit(preview)
 
 

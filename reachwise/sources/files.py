@@ -36,11 +36,12 @@ def upper_case_strings(df: DataFrame) -> DataFrame:
 
 
 def read_delimited(spark: SparkSession, folder: str, schema: StructType | str, sep: str = "|",
-                   header: bool = False) -> DataFrame:
+                   header: bool = False, line_sep: str = "\n") -> DataFrame:
     """All ``.csv`` and ``.csv.gz`` parts of a folder, parsed with ``schema``.
 
     Leading and trailing whitespace is kept; an unquoted empty field is
-    NULL and a quoted empty field is the blank string.
+    NULL and a quoted empty field is the blank string.  Quoted values may hold
+    line breaks, so a part is read by one task: keep parts moderate in size.
     """
     return (
         spark.read.options(timestampNTZFormat=TIMESTAMP_TEXT, timestampFormat=TIMESTAMP_TEXT)
@@ -50,6 +51,8 @@ def read_delimited(spark: SparkSession, folder: str, schema: StructType | str, s
             sep=sep,
             header=header,
             nullValue=NULL_MARKER,
+            multiLine=True,
+            lineSep=line_sep,
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
             pathGlobFilter="{*.csv,*.csv.gz}",

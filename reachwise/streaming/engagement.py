@@ -17,6 +17,7 @@ with the static tables (addresses, sales) exactly as the batch job does.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +71,9 @@ def read_partials(spark: SparkSession, state_dir: str, name: str, schema: str) -
     path = f"{state_dir}/partials/{name}"
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as error:  # before the first batch there is no folder; any other fault is raised
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

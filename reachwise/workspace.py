@@ -46,6 +46,24 @@ def fixed_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{_APP_FOLDER}/{name}"
 
 
+def _file_system(spark: SparkSession, folder: str):
+    uri = spark._jvm.java.net.URI
+    path = spark._jvm.org.apache.hadoop.fs.Path(uri(folder) if "%" in folder else folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether the write to ``folder`` was committed: Spark then leaves a ``_SUCCESS`` file."""
+    files, marker = _file_system(spark, folder)
+    return files.exists(marker)
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Leaves the mark of a committed write, for folders that several writes fill."""
+    files, marker = _file_system(spark, folder)
+    files.create(marker).close()
+
+
 def checkpointed(df, name: str = "stage"):
     """``df`` written as Parquet under the shared folder and read back, its lineage cut there.
 

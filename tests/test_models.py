@@ -165,3 +165,12 @@ def test_smote_splits_a_large_deficit_across_tasks(spark):
     counts = {r[0]: r[1] for r in out.groupBy("target").count().collect()}
     assert counts == {0: 500, 1: 500}
     assert out.where("synthetic").select("features").distinct().count() > 400
+
+
+def test_smote_with_many_blocks_does_not_depend_on_partitions(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, int(i % 4 == 0), [float(v) for v in rng.normal(size=3)]) for i in range(1200)]
+    df = spark.createDataFrame(rows, "customer_id bigint, target int, features array<double>")
+    runs = [smote(df.repartition(n, "customer_id"), block_size=60).where("synthetic").select("features").collect() for n in (1, 7)]
+    one, seven = ({tuple(np.round(row["features"], 9)) for row in run} for run in runs)
+    assert len(one) == 600 and one == seven

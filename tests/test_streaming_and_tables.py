@@ -2,18 +2,21 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from reachwise.functions.periods import DEFAULT_AS_OF
 from reachwise.operators import engagement as eng
 from reachwise.operators.sales import active_customers, customer_profile
+from reachwise.plans import models
 from reachwise.plans.incremental import upsert_customer_profile
 from reachwise.sinks import files
-from reachwise.sinks.stage import read_stage_table, replace_brand_slice
+from reachwise.sinks.stage import new_version, read_brand_slice, read_stage_table, replace_brand_slice
 from reachwise.sinks.tables import reload_table
 from reachwise.sources import SCHEMAS, Sources
 from reachwise.sources.files import read_delimited
 from reachwise.streaming import engagement as st
+from reachwise.workspace import mark_finished, new_folder
 from tests.conftest import rows_of
 
 
@@ -107,8 +110,7 @@ def test_text_round_trip_keeps_blank_null_and_spaces(spark, tmp_path):
             files.write_gzip_delimited(df, path)
         else:
             files.write_csv(df, path, header=False)
-        back = spark.read.options(multiLine="true").schema(SCHEMAS["customer_emails"]).csv(
-            path, sep=sep, nullValue="\u0000", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        back = read_delimited(spark, path, SCHEMAS["customer_emails"], sep=sep)
         assert sorted(back.collect(), key=lambda r: r[0]) == sorted(df.collect(), key=lambda r: r[0])
         assert read_delimited(spark, path, SCHEMAS["customer_emails"], sep=sep).where("customer_id = 2").first()[1] == ""
 
@@ -122,3 +124,32 @@ def test_reload_rejects_unparsable_lines(spark, tmp_path):
     rejected = reload_table(spark, "reload_target_test", lines, sep="|")
     assert sorted(r[0] for r in rejected.collect()) == ["2|b|not a date", "4|x", "5|y|2024-02-30"]
     assert sorted(r[0] for r in spark.table("reload_target_test").collect()) == [1, 3]
+
+
+def test_delimited_text_keeps_line_breaks_quotes_and_blanks(spark):
+    # Made-up values that a delimited file has to quote or escape.
+    rows = [(1, "a\nb"), (2, ""), (3, None), (4, 'say "x"|y'), (5, " pad \r\n end "), (6, "back\\slash")]
+    df = spark.createDataFrame(rows, SCHEMAS["customer_emails"])
+    for compression in ("none", "gzip"):
+        path = new_folder(spark, "breaks")
+        write_delimited = files.write_gzip_delimited if compression == "gzip" else files.write_csv
+        write_delimited(df, path, header=False)
+        back = read_delimited(spark, path, SCHEMAS["customer_emails"], sep="|" if compression == "gzip" else ",")
+        assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_a_version_that_never_finished_is_passed_over(spark):
+    root = new_folder(spark, "versions")
+    full = spark.range(100).withColumnRenamed("id", "customer_id")
+    replace_brand_slice(full, root, "t", "007")
+    half = f"{root}/t/brand=007/version={new_version()}"
+    full.limit(25).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(half)
+    assert read_brand_slice(spark, root, "t", "007").count() == 100
+    assert {row["brand"] for row in read_stage_table(spark, root, "t").collect()} == {"007"}
+    mark_finished(spark, half)
+    assert read_brand_slice(spark, root, "t", "007").count() == 25
+
+
+def test_scoring_without_stored_models_fails(spark, sf001):
+    with pytest.raises(FileNotFoundError, match="train the brand first"):
+        models.score_customers(spark, sf001, models=new_folder(spark, "no-models"))
