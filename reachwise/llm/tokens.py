@@ -37,7 +37,10 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
 
 
 class PieceEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids; remembers up to ``remember`` pieces."""
+    """Encodes texts to little-endian unsigned 32-bit ids.
+
+    Remembers ``remember`` pieces and as many older ones, so that frequent pieces stay known.
+    """
 
     _shared: dict[int, PieceEncoder] = {}
 
@@ -46,6 +49,7 @@ class PieceEncoder:
         self._tokenizer.encode_special_tokens = True
         self._remember = remember
         self._ids: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._blanks_count = self._whole(" a") != self._whole("a")
         self._case_counts = self._whole("A") != self._whole("a")
         self._separator = "\r" if self._blanks_count else " \x01 "
@@ -62,12 +66,15 @@ class PieceEncoder:
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of every text (null: none), without any end marker."""
         if len(self._ids) > self._remember:
-            self._ids.clear()
+            self._ids, self._older = {}, self._ids
         cuts = [self._cut(text or "") for text in texts]
         known = self._ids
         for cut in cuts:
             if cut is not None:
-                self._learn([piece for piece in set(cut) if piece not in known])
+                missing = set(cut).difference(known)
+                again = missing.intersection(self._older)
+                known.update((piece, self._older[piece]) for piece in again)
+                self._learn(list(missing - again))
         get = known.__getitem__
         return [self._whole(text or "") if cut is None else b"".join(map(get, cut)) for text, cut in zip(texts, cuts)]
 
