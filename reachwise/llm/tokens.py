@@ -71,10 +71,9 @@ class PieceEncoder:
         known = self._ids
         for cut in cuts:
             if cut is not None:
-                missing = set(cut).difference(known)
-                again = missing.intersection(self._older)
-                known.update((piece, self._older[piece]) for piece in again)
-                self._learn(list(missing - again))
+                missing = [piece for piece in set(cut) if piece not in known]
+                known.update((piece, self._older[piece]) for piece in missing if piece in self._older)
+                self._learn([piece for piece in missing if piece not in known])
         get = known.__getitem__
         return [self._whole(text or "") if cut is None else b"".join(map(get, cut)) for text, cut in zip(texts, cuts)]
 
