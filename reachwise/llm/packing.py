@@ -122,18 +122,19 @@ class Packer:
 _PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
-def pack(docs: DataFrame, definition: str, length: int = LENGTH) -> DataFrame:
+def pack(docs: DataFrame, definition: str, length: int = LENGTH, remember: int = 500_000) -> DataFrame:
     """The pieces of all sequences: ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``.
 
     ``definition`` is a tokenizer's JSON.  Every document ends with the end-of-document id,
     also an empty or null text, and each id lies in exactly one piece.  ``ids`` are
     little-endian unsigned 32-bit integers.  Repeated rows are packed like any others; a task
-    without documents makes no sequence.  Other columns are ignored.
+    without documents makes no sequence.  Other columns are ignored.  ``remember`` trades a
+    worker's memory (up to 200 MB) for speed.
     """
     sent = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, out, made = PieceEncoder.shared(sent.value), [], 0
+        encoder, out, made = PieceEncoder.shared(sent.value, remember), [], 0
         first = TaskContext.get().partitionId() << 36
 
         def emit(window: list[Piece]) -> None:

@@ -44,7 +44,7 @@ class PieceEncoder:
 
     _shared: dict[int, PieceEncoder] = {}
 
-    def __init__(self, definition: str, remember: int = 300_000):
+    def __init__(self, definition: str, remember: int = 500_000):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._remember = remember
@@ -56,11 +56,11 @@ class PieceEncoder:
         (self._separator_id,) = np.frombuffer(self._whole(self._separator), "<u4")
 
     @classmethod
-    def shared(cls, definition: str) -> PieceEncoder:
+    def shared(cls, definition: str, remember: int = 500_000) -> PieceEncoder:
         """One encoder per Python worker, so that later tasks find the pieces of earlier ones."""
         key = hash(definition)
         if key not in cls._shared:
-            cls._shared[key] = cls(definition)
+            cls._shared[key] = cls(definition, remember)
         return cls._shared[key]
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
