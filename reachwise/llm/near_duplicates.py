@@ -8,8 +8,10 @@ depth adapts by itself, as neighbours in a crowded region share longer prefixes.
 Each class yields at most one candidate per order, however many copies there are.
 
 Candidates are confirmed on the full sets.  Classes that still stand apart in a
-shared region are then compared with the rest of that region, so nothing is lost in
-crowds.  With a similarity of 0.85, four of four values agree in none of the 16
+shared region are then compared with the region's hub, the class with the fewest
+shingles of its own, and those that even this leaves apart with the rest of the region,
+so nothing is lost in crowds.  Shingles that no other class has rule out most of these
+pairs unseen.  With a similarity of 0.85, four of four values agree in none of the 16
 orders in about one of 130,000 pairs; that is the only way to miss a link.
 """
 
@@ -134,6 +136,16 @@ def _likely(percent: int) -> str:
     return f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n) AND bit_count(a_bits ^ b_bits) <= {MOST_BITS}"
 
 
+def _possible(percent: int) -> str:
+    """``_likely``, and an exact bound from the shingles that no other class has.
+
+    These are never shared, so they count in the union and not in the intersection.
+    """
+    shared = "least(a_n - a_own, b_n - b_own)"
+    union = "(a_own + b_own + greatest(a_n - a_own, b_n - b_own))"
+    return f"{_likely(percent)} AND 100 * {shared} >= {percent} * {union}"
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("a_set"))
     right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("b_set"))
@@ -188,13 +200,17 @@ def _labelled(docs: DataFrame, percent: int) -> DataFrame:
     sets = texts.join(wanted.select("doc_id").distinct(), texts["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi").mapInArrow(_shingles, "class binary, shingles binary")
     sets = checkpointed(sets.dropDuplicates(["class"]), "sets")
 
+    def extended(links: DataFrame, groups: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+        more = _confirmed(checkpointed(candidates.join(pairs, ["a", "b"], "left_anti"), "apart"), sets, percent)
+        if more.isEmpty():
+            return links, groups
+        return links.unionByName(more), components(links.unionByName(more))
+
     links = _confirmed(pairs, sets, percent)
     groups = components(links)
-    rest = checkpointed(_apart(members, groups, percent).join(pairs, ["a", "b"], "left_anti"), "apart")
-    if not rest.isEmpty():
-        more = _confirmed(rest, sets, percent)
-        if not more.isEmpty():
-            groups = components(links.unionByName(more))
+    crowds = _crowds(members, groups, sets, percent)
+    links, groups = extended(links, groups, _with_hub(crowds, percent))
+    links, groups = extended(links, groups, _apart(crowds, groups, percent))
 
     labels = rows.groupBy("class").agg(F.min("doc_id").alias("doc_id")).where("class IS NOT NULL").join(groups.withColumnRenamed("node", "class"), "class")
     least = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -206,15 +222,50 @@ def _labelled(docs: DataFrame, percent: int) -> DataFrame:
     return out.select("doc_id", "text_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
-def _apart(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs in a region that no link connects yet: each class outside its largest component with the others."""
+def _shingle_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for owner, shingles in zip(batch["owner"], batch["shingles"]):
+            values = np.frombuffer(shingles.as_buffer(), np.int64)
+            yield pa.record_batch([pa.array(values), pa.array(np.full(len(values), owner.as_py()))], names=["shingle", "owner"])
+
+
+def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` of the regions that hold more than one component, with theirs and the region's largest."""
     placed = members.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
     placed = checkpointed(placed, "regions")
-    mixed = placed.groupBy("region").agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("region", "main")
-    placed = placed.join(mixed, "region")
-    one = placed.where("component != main").select("region", F.col("class").alias("x"), F.col("n").alias("a_n"), F.col("bits").alias("a_bits"), F.col("component").alias("x_component"))
-    other = placed.select("region", F.col("class").alias("y"), F.col("n").alias("b_n"), F.col("bits").alias("b_bits"), F.col("component").alias("y_component"))
-    met = one.join(other, (one["region"] == other["region"]) & (F.col("x_component") != F.col("y_component")) & F.expr(_likely(percent)))
+    mixed = placed.groupBy("region").agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return placed.join(mixed.select("region", "main"), "region")
+
+
+def _crowds(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``region, class, n, bits, own`` of classes that may have a link to another component of their region.
+
+    ``own`` counts the shingles that no other class in such regions has.  A class with too
+    many of them is similar to none.
+    """
+    mixed = checkpointed(_placed(members, groups).select("region", "class", "n", "bits", F.xxhash64("class").alias("owner")), "mixed")
+    owned = sets.join(mixed.select("class", "owner").distinct(), "class").select("owner", "shingles").mapInArrow(_shingle_owners, "shingle bigint, owner bigint")
+    single = owned.groupBy("shingle").agg(F.count("*").alias("owners"), F.min("owner").alias("owner")).where("owners = 1")
+    own = checkpointed(single.groupBy("owner").agg(F.count("*").alias("own")), "own-shingles")
+    crowds = mixed.join(own, "owner", "left").drop("owner").withColumn("own", F.coalesce("own", F.lit(0)))
+    return checkpointed(crowds.where(F.expr(f"100 * (n - own) >= {percent} * n")), "crowds")
+
+
+def _with_hub(crowds: DataFrame, percent: int) -> DataFrame:
+    """Each class of a region with the one that has the smallest share of shingles of its own."""
+    hubs = crowds.groupBy("region").agg(F.min(F.struct((F.col("own") / F.col("n")).alias("share"), "class", "n", "bits", "own")).alias("hub"))
+    one = crowds.select("region", F.col("class").alias("x"), F.col("n").alias("a_n"), F.col("bits").alias("a_bits"), F.col("own").alias("a_own"))
+    hubs = hubs.select("region", F.col("hub.class").alias("y"), F.col("hub.n").alias("b_n"), F.col("hub.bits").alias("b_bits"), F.col("hub.own").alias("b_own"))
+    met = one.join(hubs, "region").where("x != y").where(_possible(percent))
+    return met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
+def _apart(crowds: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs in a region that no link connects yet: each class outside its largest component with the others."""
+    placed = checkpointed(_placed(crowds, groups), "placed")
+    one = placed.where("component != main").select("region", F.col("class").alias("x"), F.col("n").alias("a_n"), F.col("bits").alias("a_bits"), F.col("own").alias("a_own"), F.col("component").alias("x_component"))
+    other = placed.select(F.col("region").alias("of"), F.col("class").alias("y"), F.col("n").alias("b_n"), F.col("bits").alias("b_bits"), F.col("own").alias("b_own"), F.col("component").alias("y_component"))
+    met = one.join(other, (F.col("region") == F.col("of")) & (F.col("x_component") != F.col("y_component")) & F.expr(_possible(percent)))
     return met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
