@@ -261,12 +261,18 @@ def _with_hub(crowds: DataFrame, percent: int) -> DataFrame:
 
 
 def _apart(crowds: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs in a region that no link connects yet: each class outside its largest component with the others."""
-    placed = checkpointed(_placed(crowds, groups), "placed")
-    one = placed.where("component != main").select("region", F.col("class").alias("x"), F.col("n").alias("a_n"), F.col("bits").alias("a_bits"), F.col("own").alias("a_own"), F.col("component").alias("x_component"))
-    other = placed.select(F.col("region").alias("of"), F.col("class").alias("y"), F.col("n").alias("b_n"), F.col("bits").alias("b_bits"), F.col("own").alias("b_own"), F.col("component").alias("y_component"))
-    met = one.join(other, (F.col("region") == F.col("of")) & (F.col("x_component") != F.col("y_component")) & F.expr(_possible(percent)))
-    return met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    """Pairs in a region that no link connects yet: each class outside its largest component with the others.
+
+    Two classes may share several regions, one for each order at most; they meet in the first.
+    """
+    regions = crowds.groupBy("class").agg(F.collect_set("region").alias("regions"))
+    placed = checkpointed(_placed(crowds, groups).join(regions, "class"), "placed")
+    one = placed.where("component != main").select("region", F.col("class").alias("x"), F.col("n").alias("a_n"), F.col("bits").alias("a_bits"), F.col("own").alias("a_own"), F.col("component").alias("x_component"), F.col("regions").alias("x_regions"))
+    other = placed.select(F.col("region").alias("of"), "main", F.col("class").alias("y"), F.col("n").alias("b_n"), F.col("bits").alias("b_bits"), F.col("own").alias("b_own"), F.col("component").alias("y_component"), F.col("regions").alias("y_regions"))
+    new = F.expr("x_component != y_component AND (y_component = main OR x < y)")
+    first = F.array_min(F.array_intersect("x_regions", "y_regions")) == F.col("region")
+    met = one.join(other, (F.col("region") == F.col("of")) & new & F.expr(_possible(percent)) & first)
+    return met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
 
 
 def documents_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
