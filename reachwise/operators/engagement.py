@@ -153,16 +153,21 @@ def typed_deliveries(email_deliveries: DataFrame, as_of, typed: bool = True) ->
     return with_message_type(rows, "subject", "email", typed).drop("subject")
 
 
-def delivery_counts(email_deliveries: DataFrame, email_clicks: DataFrame, as_of, typed: bool = True) -> DataFrame:
+def delivery_counts(email_deliveries: DataFrame, email_clicks: DataFrame, as_of, typed: bool = True,
+                    count_once: bool = False) -> DataFrame:
     """Delivery-click pairs per address key and message type, counted by weight.
 
     Deliveries take their click weights by delivery id, are summed per
-    (address, subject) and only then typed by subject.
+    (address, subject) and only then typed by subject.  With ``count_once`` a
+    delivery is one email however often it was clicked.
     """
     deliveries = email_deliveries.where(
         in_trailing_year("delivered_at", as_of) & F.col("email").isNotNull()
     ).select("delivery_id", "email", "subject")
-    joined = deliveries.join(click_weights(email_clicks), "delivery_id", "left")
+    weights = click_weights(email_clicks)
+    if count_once:
+        weights = weights.select("delivery_id", F.lit(1).alias("click_rows"), F.least("clicked_rows", F.lit(1)).alias("clicked_rows"))
+    joined = deliveries.join(weights, "delivery_id", "left")
     per_text = joined.groupBy(address_key("email").alias("address"), "subject").agg(
         F.sum(F.coalesce(F.col("click_rows"), F.lit(1))).cast("bigint").alias("received"),
         F.sum(F.coalesce(F.col("clicked_rows"), F.lit(0))).cast("bigint").alias("clicked"),
@@ -173,12 +178,12 @@ def delivery_counts(email_deliveries: DataFrame, email_clicks: DataFrame, as_of,
     )
 
 
-def outbound_rows(conversation_log: DataFrame, as_of) -> DataFrame:
-    """Outbound email rows of the conversation log in the window.
+def is_outbound(as_of):
+    """Whether a log row is an outbound email in the window.
 
-    Comparisons are exact; a NULL source, direction or medium drops the row.
+    Comparisons are exact; a NULL source, direction or medium rules the row out.
     """
-    return conversation_log.where(
+    return (
         in_trailing_year("created_at", as_of)
         & (F.col("source_id") != "CCC")
         & (F.col("direction") != "Inbound")
@@ -186,6 +191,11 @@ def outbound_rows(conversation_log: DataFrame, as_of) -> DataFrame:
     )
 
 
+def outbound_rows(conversation_log: DataFrame, as_of) -> DataFrame:
+    """Outbound email rows of the conversation log in the window."""
+    return conversation_log.where(is_outbound(as_of))
+
+
 def outbound_email(conversation_log: DataFrame, as_of, typed: bool = True) -> DataFrame:
     return with_message_type(outbound_rows(conversation_log, as_of), "subject", "email", typed)
 
@@ -219,11 +229,13 @@ def windowed_campaign_sends(campaign_sends: DataFrame, as_of) -> DataFrame:
     return campaign_sends.where(in_trailing_year("send_date", as_of, kind="date"))
 
 
-def campaign_counts(campaign_sends: DataFrame, campaign_activity: DataFrame, brand, as_of) -> DataFrame:
+def campaign_counts(campaign_sends: DataFrame, campaign_activity: DataFrame, brand, as_of,
+                    count_once: bool = False) -> DataFrame:
     """Send-activity pairs per brand and address key, counted by weight.
 
     Sends are first counted per (address, message id), so a hot campaign
     message meets its activity count once per address rather than per send.
+    With ``count_once`` a send is one email however much activity it has.
     """
     sends = (
         windowed_campaign_sends(campaign_sends, as_of)
@@ -234,7 +246,10 @@ def campaign_counts(campaign_sends: DataFrame, campaign_activity: DataFrame, bra
             F.count("click_date").alias("clicked_sends"),
         )
     )
-    joined = sends.join(promo_activity(campaign_activity, brand, as_of), "message_id")
+    activity = promo_activity(campaign_activity, brand, as_of)
+    if count_once:
+        activity = activity.withColumn("activity_rows", F.lit(1).cast("bigint"))
+    joined = sends.join(activity, "message_id")
     return joined.select(
         "brand",
         address_key("email").alias("address"),
@@ -245,25 +260,27 @@ def campaign_counts(campaign_sends: DataFrame, campaign_activity: DataFrame, bra
     )
 
 
-def feed_counts(src, brand, as_of, feeds: Iterable[str] = FEEDS, typed: bool = True) -> DataFrame:
+def feed_counts(src, brand, as_of, feeds: Iterable[str] = FEEDS, typed: bool = True,
+                count_once: bool = False) -> DataFrame:
     """Canonical per-address counts of the chosen feeds for one or more brands.
 
     ``src`` is a :class:`reachwise.sources.Sources` (or any object with the
     raw tables as attributes).  One row per (brand, address, feed,
     message_type), brand NULL for the brandless email feeds; with
     ``typed=False`` rows are not typed and message_type is NULL (campaign
-    sends stay promotional).
+    sends stay promotional).  ``count_once`` keeps clicks and campaign
+    activity from multiplying an email.
     """
     parts = []
     feeds = tuple(feeds)
     if "sms" in feeds:
         parts.append(sms_counts(src.sms_messages, src.sms_conversions, brand, as_of, typed))
     if "delivery" in feeds:
-        parts.append(delivery_counts(src.email_deliveries, src.email_clicks, as_of, typed))
+        parts.append(delivery_counts(src.email_deliveries, src.email_clicks, as_of, typed, count_once))
     if "conversation" in feeds:
         parts.append(conversation_counts(src.conversation_log, as_of, typed))
     if "campaign" in feeds:
-        parts.append(campaign_counts(src.campaign_sends, src.campaign_activity, brand, as_of))
+        parts.append(campaign_counts(src.campaign_sends, src.campaign_activity, brand, as_of, count_once))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
@@ -309,9 +326,10 @@ def with_brand(active: DataFrame, brand) -> DataFrame:
     return active.select(F.lit(brand).alias("brand"), "customer_id")
 
 
-def engagement(src, brand, as_of, active: DataFrame, feeds: Iterable[str] = FEEDS) -> DataFrame:
+def engagement(src, brand, as_of, active: DataFrame, feeds: Iterable[str] = FEEDS,
+               count_once: bool = False) -> DataFrame:
     """Resolved engagement counts per brand, feed, active customer and message type."""
-    return resolve_counts(feed_counts(src, brand, as_of, feeds), src.customer_emails, with_brand(active, brand))
+    return resolve_counts(feed_counts(src, brand, as_of, feeds, count_once=count_once), src.customer_emails, with_brand(active, brand))
 
 
 def feed_table(canonical: DataFrame, feed: str) -> DataFrame:

@@ -33,7 +33,7 @@ from fractions import Fraction
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
 
@@ -135,6 +135,12 @@ def _block_sampler(k: int, seed: int):
     return sample
 
 
+def _bounds_below(bounds: Column, value: Column, most: int) -> Column:
+    """How many of the sorted ``bounds`` (``most`` at most) lie below ``value``, by binary search."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(most.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda low, step: F.when(F.get(bounds, low + step - 1) < value, low + step).otherwise(low))
+
+
 def _apportion(sizes: dict, need: int) -> dict:
     """Split ``need`` over blocks in proportion to their sizes (largest remainder)."""
     total = sum(sizes.values())
@@ -174,7 +180,9 @@ def smote(df: DataFrame, key: str = "customer_id", label: str = "target", featur
         F.lit(0.0), lambda acc, v: acc + v,
     )
     blocks_of = {t: max(1, math.ceil(n / block_size)) for t, n in sizes.items()}
-    staged = base.withColumn("_proj", proj)
+    # A billionth more or less, by a hash of the key, lets equal rows fall into different blocks.
+    nudge = F.xxhash64("customer_id", F.lit(seed)) / F.lit(float(1 << 63)) * 1e-9
+    staged = base.withColumn("_proj", proj + nudge * (F.abs(proj) + 1))
     multi = [t for t, nb in blocks_of.items() if nb > 1]
     bounds = {}
     if multi:
@@ -193,7 +201,7 @@ def smote(df: DataFrame, key: str = "customer_id", label: str = "target", featur
     bound_rows = [(t, [float(v) for v in bounds.get(t, [])]) for t in sizes]
     bound_df = spark.createDataFrame(bound_rows, "target int, _bounds array<double>")
     staged = staged.join(F.broadcast(bound_df), "target").withColumn(
-        "_block", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_proj"))).cast("int")
+        "_block", _bounds_below(F.col("_bounds"), F.col("_proj"), max(blocks_of.values()))
     )
     block_sizes = staged.groupBy("target", "_block").agg(F.count(F.lit(1)).alias("n")).collect()
     per_class: dict = {}

@@ -11,6 +11,7 @@ from reachwise.functions.address import address_key
 from reachwise.operators import audience as aud
 from reachwise.operators import engagement as eng
 from reachwise.operators import features as feat
+from reachwise.operators.components import components
 from reachwise.plans.features import build_inputs, promotional_table
 from reachwise.sinks.files import write_csv
 from reachwise.sources import Sources
@@ -114,3 +115,21 @@ def cohort_features(src: Sources, cohort: DataFrame, brand: str = DEFAULT_BRAND,
         "email_engagement_ratio", "sms_engagement_ratio", "preferred_channel", "preferred_channel_encoded",
     )
 
+
+def household_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers grouped into households that share contact addresses, directly or through others.
+
+    Everyone at an address is linked to its smallest customer id, never to each
+    other, so an address with many owners costs one link for each; households are
+    the connected components.  Customers without an address stand alone; rows
+    without a customer id are left out.
+    """
+    customers = Sources(spark, data_dir).customer_emails.where(F.col("customer_id").isNotNull())
+    book = customers.select("customer_id", address_key("email").alias("address")).where("address != ''").distinct()
+    first = book.groupBy("address").agg(F.min("customer_id").alias("b"))
+    links = book.join(first, "address").select(F.col("customer_id").alias("a"), "b").where("a != b")
+    groups = components(checkpointed(links, "shared-addresses"))
+    housed = checkpointed(customers.select("customer_id").distinct().join(groups, F.col("customer_id") == F.col("node"), "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("household_id")), "households")
+    sizes = housed.groupBy("household_id").agg(F.count(F.lit(1)).alias("household_size"))
+    return housed.join(sizes, "household_id").select("customer_id", "household_id", "household_size")

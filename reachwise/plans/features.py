@@ -19,7 +19,7 @@ from reachwise.workspace import checkpointed, new_folder
 FEATURE_TABLES = {PROMOTIONAL: "promotional_features", TRIGGER: "trigger_features"}
 
 
-def build_inputs(src: Sources, brand: str, as_of):
+def build_inputs(src: Sources, brand: str, as_of, count_once: bool = False):
     """Engagement counts and profile of one brand from a single sales summary.
 
     The per-customer summary feeds both the profile and the active-customer
@@ -29,7 +29,7 @@ def build_inputs(src: Sources, brand: str, as_of):
     summary = checkpointed(sales.sales_summary(src.sales_lines, brand, as_of))
     profile = sales.profile_from_summary(summary, as_of)
     active = summary.where(F.col("l12m_net_sales") > 0).select("customer_id")
-    canon = eng.engagement(src, brand, as_of, active)
+    canon = eng.engagement(src, brand, as_of, active, count_once=count_once)
     return canon, profile
 
 
@@ -58,6 +58,18 @@ def promotional_features(spark: SparkSession, data_dir: str, brand: str = DEFAUL
     return store_and_reload(spark, df, "promotional_features", brand, stage_root) if store else df
 
 
+def count_once_features(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND,
+                        as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The promotional feature table with every email counted once.
+
+    In ``promotional_features`` an email counts once for each click and each
+    campaign activity row; here those only decide whether it was clicked or is
+    credited at all.  Customers, SMS counts, profile and label are the same.
+    """
+    canon, profile = build_inputs(Sources(spark, data_dir), brand, as_of, count_once=True)
+    return feat.feature_table(canon, profile, PROMOTIONAL)
+
+
 def trigger_features(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND,
                      as_of=DEFAULT_AS_OF, stage_root: str | None = None, store: bool = True) -> DataFrame:
     """The triggered-message labelled feature table, stored as a stage table."""

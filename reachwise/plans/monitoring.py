@@ -10,6 +10,7 @@ from reachwise.functions.address import address_key
 from reachwise.functions.periods import DEFAULT_AS_OF, in_trailing_year
 from reachwise.functions.rules import PROMOTIONAL
 from reachwise.operators import engagement as eng
+from reachwise.operators.sales import active_customers
 from reachwise.sources import Sources
 
 
@@ -89,3 +90,69 @@ def campaign_message_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     total = src.campaign_sends.count()
     share = F.when(F.lit(total) == 0, F.lit(0.0)).otherwise(F.col("sends") / F.lit(total))
     return joined.select("message_id", "sends", "addresses", "activity_rows", share.alias("share_of_sends"))
+
+
+def campaign_fanout_report(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND,
+                           as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per campaign message id, the units that activity weighting credits against plain sends.
+
+    Each send counts once per qualifying activity row of its message, so a message
+    with three rows weighs three times its sends.  Both tables are counted per
+    message before they meet.
+    """
+    src = Sources(spark, data_dir)
+    sends = eng.windowed_campaign_sends(src.campaign_sends, as_of).groupBy("message_id").agg(F.count(F.lit(1)).alias("sends"))
+    joined = sends.join(eng.promo_activity(src.campaign_activity, brand, as_of), "message_id")
+    credited = F.col("sends") * F.col("activity_rows")
+    return joined.select(
+        "message_id", "sends", "activity_rows", credited.alias("credited_units"), (credited - F.col("sends")).alias("extra_units")
+    )
+
+
+def _steps(rows: DataFrame, feed: str, typed) -> DataFrame:
+    """Rows per address that are there at all, in scope and typed."""
+    return rows.groupBy("address").agg(
+        F.sum("n").alias("raw_rows"), F.sum("scoped").alias("in_scope"),
+        F.sum(F.when(typed, F.col("scoped")).otherwise(0)).alias("typed"),
+    ).select(F.lit(feed).alias("feed"), "*")
+
+
+def engagement_funnel(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND,
+                      as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per feed, how many source rows survive each step from the raw table to an active customer.
+
+    The steps are the feed's own filters, a message type (for campaigns qualifying
+    activity), an address that some customer has, and such a customer being active.
+    Rows are summed per address and text before any join, and per address before
+    the addresses are looked up, so a hot address is one row there.
+    """
+    src = Sources(spark, data_dir)
+
+    def counted(table: DataFrame, text: str, in_scope) -> DataFrame:
+        return table.groupBy(address_key("email").alias("address"), text).agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(in_scope).alias("scoped"))
+
+    def texts(table: DataFrame, feed: str, text: str, rule_set: str, in_scope) -> DataFrame:
+        types = eng.text_types(table.where(in_scope), text, rule_set)
+        return _steps(counted(table, text, in_scope).join(types, text, "left"), feed, F.col("message_type").isNotNull())
+
+    activity = eng.promo_activity(src.campaign_activity, brand, as_of)
+    campaign = counted(src.campaign_sends, "message_id", in_trailing_year("send_date", as_of, kind="date"))
+    steps = [
+        texts(src.sms_messages, "sms", "message_name", "sms", (F.col("brand") == brand) & in_trailing_year("sent_at", as_of)),
+        texts(src.email_deliveries, "delivery", "subject", "email", in_trailing_year("delivered_at", as_of)),
+        texts(src.conversation_log, "conversation", "subject", "email", eng.is_outbound(as_of)),
+        _steps(campaign.join(activity, "message_id", "left"), "campaign", F.col("activity_rows").isNotNull()),
+        spark.createDataFrame([(feed, None, 0, 0, 0) for feed in eng.FEEDS], "feed string, address string, raw_rows bigint, in_scope bigint, typed bigint"),
+    ]
+    rows = steps[0]
+    for more in steps[1:]:
+        rows = rows.unionByName(more)
+    active = active_customers(src.sales_lines, brand, as_of).select("customer_id", F.lit(1).alias("is_active"))
+    owners = eng.address_book(src.customer_emails).join(active, "customer_id", "left").groupBy("address").agg(
+        F.lit(1).alias("known"), F.max("is_active").alias("is_active"))
+    return rows.join(owners, "address", "left").groupBy("feed").agg(
+        F.sum("raw_rows").alias("raw_rows"), F.sum("in_scope").alias("in_scope"), F.sum("typed").alias("typed"),
+        F.sum(F.when(F.col("known") == 1, F.col("typed")).otherwise(0)).alias("resolved"),
+        F.sum(F.when(F.col("is_active") == 1, F.col("typed")).otherwise(0)).alias("active"),
+    )

@@ -721,7 +721,64 @@ WHERE l.preferred_channel IS DISTINCT FROM e.preferred_channel
 """
 
 # Query name -> statement, for the jobs these statements describe.
+CAMPAIGN_FANOUT_REPORT = f"""
+WITH s AS (SELECT message_id, count(*) AS sends FROM campaign_sends WHERE send_date {_w_date('2025-06-30')} GROUP BY 1),
+a AS (
+  SELECT message_id, count(*) AS activity_rows FROM campaign_activity
+  WHERE brand = 'KW' AND email_type = 'Promo' AND event_at {_w_ts('2025-06-30')} GROUP BY 1)
+SELECT message_id, sends, activity_rows, sends * activity_rows AS credited_units,
+  sends * activity_rows - sends AS extra_units
+FROM s JOIN a USING (message_id)
+"""
+
+# The promotional table over one click per delivery and one activity row per campaign message.
+COUNT_ONCE_FEATURES = f"""
+WITH one_click AS MATERIALIZED (SELECT delivery_id, max(clicked_at) AS clicked_at FROM email_clicks GROUP BY 1),
+one_activity AS MATERIALIZED (
+  SELECT message_id, brand, email_type, max(event_at) AS event_at FROM campaign_activity
+  WHERE event_at {_w_ts('2025-06-30')} GROUP BY 1, 2, 3)
+SELECT * FROM (
+  WITH email_clicks AS (SELECT * FROM one_click), campaign_activity AS (SELECT * FROM one_activity)
+  SELECT * FROM ({PROMOTIONAL_FEATURES}))
+"""
+
+ENGAGEMENT_FUNNEL = f"""
+WITH book AS (
+  SELECT {_key('email')} AS address, max(CASE WHEN customer_id IN ({_active_ids('KW', '2025-06-30')}) THEN 1 ELSE 0 END) AS active
+  FROM customer_emails WHERE email IS NOT NULL GROUP BY 1),
+r AS (
+  SELECT 'sms' AS feed, email, brand = 'KW' AND sent_at {_w_ts('2025-06-30')} AS scoped,
+    {_typed('message_name', 'sms')} IS NOT NULL AS typed FROM sms_messages
+  UNION ALL
+  SELECT 'delivery', email, delivered_at {_w_ts('2025-06-30')}, {_typed('subject', 'email')} IS NOT NULL FROM email_deliveries
+  UNION ALL
+  SELECT 'conversation', email, {_outbound('2025-06-30')}, {_typed('subject', 'email')} IS NOT NULL FROM conversation_log
+  UNION ALL
+  SELECT 'campaign', email, send_date {_w_date('2025-06-30')}, message_id IN (
+    SELECT message_id FROM campaign_activity WHERE brand = 'KW' AND email_type = 'Promo' AND event_at {_w_ts('2025-06-30')})
+  FROM campaign_sends)
+SELECT feed, count(*) AS raw_rows, count(*) FILTER (scoped) AS in_scope, count(*) FILTER (scoped AND typed) AS typed,
+  count(*) FILTER (scoped AND typed AND book.address IS NOT NULL) AS resolved,
+  count(*) FILTER (scoped AND typed AND book.active = 1) AS active
+FROM r LEFT JOIN book ON {_key('r.email')} = book.address GROUP BY 1
+"""
+
+HOUSEHOLD_GROUPS = f"""
+WITH RECURSIVE book AS (
+  SELECT DISTINCT customer_id, {_key('email')} AS address FROM customer_emails
+  WHERE customer_id IS NOT NULL AND {_key('email')} <> ''),
+links AS (SELECT DISTINCT x.customer_id AS a, y.customer_id AS b FROM book x JOIN book y USING (address)),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a)
+SELECT c.customer_id, coalesce(min(r.b), c.customer_id) AS household_id, greatest(count(r.b), 1) AS household_size
+FROM (SELECT DISTINCT customer_id FROM customer_emails WHERE customer_id IS NOT NULL) c
+LEFT JOIN reached r ON r.a = c.customer_id GROUP BY c.customer_id
+"""
+
 BY_QUERY = {
+    "campaign_fanout_report": CAMPAIGN_FANOUT_REPORT,
+    "count_once_features": COUNT_ONCE_FEATURES,
+    "engagement_funnel": ENGAGEMENT_FUNNEL,
+    "household_groups": HOUSEHOLD_GROUPS,
     "active_customers": active_customers(),
     "customer_tenure": customer_tenure(),
     "customer_profile": customer_profile(),

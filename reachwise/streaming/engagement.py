@@ -17,11 +17,14 @@ with the static tables (addresses, sales) exactly as the batch job does.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachwise.functions.address import address_key
+from reachwise.functions.periods import as_date
 from reachwise.functions.rules import PROMOTIONAL, TRIGGER
 from reachwise.operators import engagement as eng
 from reachwise.operators.sales import active_customers
@@ -56,7 +59,27 @@ def run_partials(stream: DataFrame, state_dir: str, name: str, available_now: bo
     return writer
 
 
-def _start(stream: DataFrame, reduce_batch, state_dir: str, name: str, available_now: bool = True):
+def _claim(spark: SparkSession, state_dir: str, name: str, parameters: dict) -> None:
+    """Ties a feed's state to the parameters its partials are filtered by; others are refused."""
+    path = f"{state_dir}/parameters/{name}"
+    wanted = json.dumps(parameters, sort_keys=True)
+    try:
+        stored = spark.read.text(path).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = None
+    if stored is None:
+        spark.createDataFrame([(wanted,)], "value string").coalesce(1).write.mode("append").text(path)
+    elif stored["value"] != wanted:
+        raise ValueError(f"{state_dir} holds {name} for {stored['value']}, not {wanted}: use another folder")
+
+
+def _start(stream: DataFrame, reduce_batch, state_dir: str, name: str, available_now: bool = True, **parameters):
+    """Starts the stream; ``parameters`` are what ``reduce_batch`` filters by."""
+    if "as_of" in parameters:
+        parameters["as_of"] = as_date(parameters["as_of"]).isoformat()
+    _claim(stream.sparkSession, state_dir, name, parameters)
     path = f"{state_dir}/partials/{name}"
     target = _partial_writer(path)
 
@@ -233,9 +256,9 @@ def stream_sms_engagement(spark: SparkSession, sends_dir: str, conversions_dir:
     """Consume both SMS streams, then return the current SMS engagement table."""
     _await([
         _start(read_feed_stream(spark, sends_dir, "sms_messages", files_per_batch), sms_send_partials(brand, as_of),
-               state_dir, "sms_sends"),
+               state_dir, "sms_sends", brand=brand, as_of=as_of),
         _start(read_feed_stream(spark, conversions_dir, "sms_conversions", files_per_batch),
-               conversion_partials(brand, as_of), state_dir, "sms_conversions"),
+               conversion_partials(brand, as_of), state_dir, "sms_conversions", brand=brand, as_of=as_of),
     ])
     return _finish(current_sms_counts(spark, state_dir), src, brand, as_of, "sms")
 
@@ -244,7 +267,7 @@ def stream_first_conversion(spark: SparkSession, conversions_dir: str, brand: st
                             files_per_batch: int = 1) -> DataFrame:
     """Consume the conversion stream and return the earliest conversion per key."""
     _await([_start(read_feed_stream(spark, conversions_dir, "sms_conversions", files_per_batch),
-                   conversion_partials(brand, as_of), state_dir, "sms_conversions")])
+                   conversion_partials(brand, as_of), state_dir, "sms_conversions", brand=brand, as_of=as_of)])
     return current_first_conversion(spark, state_dir)
 
 
@@ -253,7 +276,7 @@ def stream_delivery_engagement(spark: SparkSession, deliveries_dir: str, clicks_
     """Consume the delivery and click streams; return the delivery engagement table."""
     _await([
         _start(read_feed_stream(spark, deliveries_dir, "email_deliveries", files_per_batch), delivery_partials(as_of),
-               state_dir, "deliveries"),
+               state_dir, "deliveries", as_of=as_of),
         _start(read_feed_stream(spark, clicks_dir, "email_clicks", files_per_batch), click_partials(),
                state_dir, "clicks"),
     ])
@@ -264,7 +287,7 @@ def stream_conversation_engagement(spark: SparkSession, log_dir: str, src, brand
                                    files_per_batch: int = 1) -> DataFrame:
     """Consume the conversation-log stream; return the conversation engagement table."""
     _await([_start(read_feed_stream(spark, log_dir, "conversation_log", files_per_batch),
-                   conversation_partials(as_of), state_dir, "conversation")])
+                   conversation_partials(as_of), state_dir, "conversation", as_of=as_of)])
     return _finish(current_conversation_counts(spark, state_dir), src, brand, as_of, "conversation")
 
 
@@ -272,7 +295,7 @@ def stream_campaign_engagement(spark: SparkSession, sends_dir: str, src, brand:
                                files_per_batch: int = 1) -> DataFrame:
     """Consume the campaign-send stream; return the campaign engagement table."""
     _await([_start(read_feed_stream(spark, sends_dir, "campaign_sends", files_per_batch),
-                   campaign_partials(as_of), state_dir, "campaign")])
+                   campaign_partials(as_of), state_dir, "campaign", as_of=as_of)])
     counts = current_campaign_counts(spark, state_dir, src.campaign_activity, brand, as_of)
     return _finish(counts, src, brand, as_of, "campaign")
 

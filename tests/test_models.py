@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reachwise.operators import cascade as cas
 from reachwise.operators.metrics import classification_report, summary_metrics
-from reachwise.operators.sampling import smote, stratified_split, holdout_size
+from reachwise.operators.sampling import _bounds_below, smote, stratified_split, holdout_size
 from reachwise.plans.features import promotional_table
 from reachwise.sources import Sources
 
@@ -174,3 +174,18 @@ def test_smote_with_many_blocks_does_not_depend_on_partitions(spark):
     runs = [smote(df.repartition(n, "customer_id"), block_size=60).where("synthetic").select("features").collect() for n in (1, 7)]
     one, seven = ({tuple(np.round(row["features"], 9)) for row in run} for run in runs)
     assert len(one) == 600 and one == seven
+
+
+def test_smote_spreads_equal_rows_over_blocks(spark):
+    rows = [(i, 0, [1.0, 2.0]) for i in range(400)] + [(400 + i, 1, [5.0, 5.0]) for i in range(150)]
+    df = spark.createDataFrame(rows, "customer_id bigint, target int, features array<double>")
+    out = smote(df, block_size=50)
+    assert {r[0]: r[1] for r in out.groupBy("target").count().collect()} == {0: 400, 1: 400}
+    assert {tuple(r[0]) for r in out.where("synthetic").select("features").distinct().collect()} == {(5.0, 5.0)}
+
+
+def test_binary_search_counts_the_bounds_below(spark):
+    bounds = [0.5 * i for i in range(11)]
+    df = spark.createDataFrame([(v, bounds[:n]) for v in (-1.0, 0.0, 0.2, 2.5, 4.9, 9.0) for n in (0, 1, 6, 11)], "v double, b array<double>")
+    for r in df.withColumn("below", _bounds_below(F.col("b"), F.col("v"), 12)).collect():
+        assert r["below"] == sum(b < r["v"] for b in r["b"])

@@ -153,3 +153,13 @@ def test_a_version_that_never_finished_is_passed_over(spark):
 def test_scoring_without_stored_models_fails(spark, sf001):
     with pytest.raises(FileNotFoundError, match="train the brand first"):
         models.score_customers(spark, sf001, models=new_folder(spark, "no-models"))
+
+
+def test_stream_state_refuses_other_parameters(spark, tmp_path):
+    src = odd(spark)
+    convs, state = str(tmp_path / "convs"), str(tmp_path / "state")
+    src.sms_conversions.write.parquet(convs)
+    first = st.stream_first_conversion(spark, convs, "KW", DEFAULT_AS_OF, state).count()
+    assert st.stream_first_conversion(spark, convs, "KW", "2025-06-30", state).count() == first
+    with pytest.raises(ValueError, match="another folder"):
+        st.stream_first_conversion(spark, convs, "LX", DEFAULT_AS_OF, state)
