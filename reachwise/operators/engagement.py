@@ -178,17 +178,17 @@ def delivery_counts(email_deliveries: DataFrame, email_clicks: DataFrame, as_of,
     )
 
 
-def is_outbound(as_of):
-    """Whether a log row is an outbound email in the window.
+def is_outbound_email():
+    """Whether a log row is an outbound email.
 
     Comparisons are exact; a NULL source, direction or medium rules the row out.
     """
-    return (
-        in_trailing_year("created_at", as_of)
-        & (F.col("source_id") != "CCC")
-        & (F.col("direction") != "Inbound")
-        & (F.col("medium") == "EMAIL")
-    )
+    return (F.col("source_id") != "CCC") & (F.col("direction") != "Inbound") & (F.col("medium") == "EMAIL")
+
+
+def is_outbound(as_of):
+    """Whether a log row is an outbound email in the window."""
+    return in_trailing_year("created_at", as_of) & is_outbound_email()
 
 
 def outbound_rows(conversation_log: DataFrame, as_of) -> DataFrame:

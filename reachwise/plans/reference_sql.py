@@ -774,7 +774,28 @@ FROM (SELECT DISTINCT customer_id FROM customer_emails WHERE customer_id IS NOT
 LEFT JOIN reached r ON r.a = c.customer_id GROUP BY c.customer_id
 """
 
+PURCHASE_ATTRIBUTION = f"""
+WITH found AS (
+  SELECT email, converted_at AS responded_at, 'sms' AS channel FROM sms_conversions WHERE brand = 'KW'
+  UNION ALL SELECT d.email, c.clicked_at, 'email' FROM email_clicks c JOIN email_deliveries d USING (delivery_id)
+  UNION ALL SELECT email, clicked_at, 'email' FROM conversation_log
+    WHERE source_id <> 'CCC' AND direction <> 'Inbound' AND medium = 'EMAIL'
+  UNION ALL SELECT email, CAST(click_date AS TIMESTAMP), 'email' FROM campaign_sends
+    WHERE message_id IN (SELECT message_id FROM campaign_activity WHERE brand = 'KW')),
+responses AS (
+  SELECT b.customer_id, f.responded_at, CASE WHEN count(DISTINCT f.channel) = 2 THEN 'both' ELSE min(f.channel) END AS channel
+  FROM found f JOIN customer_emails b ON {_key('f.email')} = {_key('b.email')}
+  WHERE f.responded_at IS NOT NULL AND {_key('f.email')} <> '' GROUP BY 1, 2),
+bought AS (
+  SELECT DISTINCT order_id, customer_id, purchased_at FROM purchases
+  WHERE brand = 'KW' AND purchased_at {_w_ts('2025-06-30')})
+SELECT p.order_id, p.customer_id, CASE WHEN r.responded_at >= p.purchased_at - INTERVAL 7 DAY THEN r.channel END AS channel,
+  CASE WHEN r.responded_at >= p.purchased_at - INTERVAL 7 DAY THEN r.responded_at END AS responded_at
+FROM bought p ASOF LEFT JOIN responses r ON p.customer_id = r.customer_id AND p.purchased_at >= r.responded_at
+"""
+
 BY_QUERY = {
+    "purchase_attribution": PURCHASE_ATTRIBUTION,
     "campaign_fanout_report": CAMPAIGN_FANOUT_REPORT,
     "count_once_features": COUNT_ONCE_FEATURES,
     "engagement_funnel": ENGAGEMENT_FUNNEL,
