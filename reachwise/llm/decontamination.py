@@ -24,6 +24,8 @@ from reachwise.llm.words import PUNCTUATION, mix, slices, words_of
 from reachwise.workspace import checkpointed
 
 BUCKETS = 1 << 18
+#: Matches every text that has a word when it is split at ``PUNCTUATION``.
+_HAS_WORD = r"[0-9A-Za-z]|[^\x00-\x7F]"
 
 
 @dataclass(frozen=True)
@@ -153,13 +155,14 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, settings: Retrieva
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text`` and, if
     known, ``answer``.  ``common`` is the share of the passage's words found in order, in the
-    best place.  Null and empty texts contain and are nothing, passages of fewer than
+    best place.  Texts without a word contain and are nothing, passages of fewer than
     ``settings.least_words`` words count only if all of them are there.  Repeated rows are
     found repeatedly.  Empty tables give an empty result.
     """
     weights = word_weights(docs)
     answer = F.lower(F.col("answer").cast("string")) if "answer" in benchmark.columns else F.lit(None).cast("string")
-    items = benchmark.where(F.trim("text") != "").select(F.col("item_id").cast("bigint").alias("item_id"), F.lower(F.col("text").cast("string")).alias("text"), answer.alias("answer"))
+    answer = F.when(answer.rlike(_HAS_WORD), answer)
+    items = benchmark.where(F.col("text").cast("string").rlike(_HAS_WORD)).select(F.col("item_id").cast("bigint").alias("item_id"), F.lower(F.col("text").cast("string")).alias("text"), answer.alias("answer"))
     blocks = max(1, -(-items.count() // settings.block))
     found = [_search(docs, items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block), weights, settings) for block in range(blocks)]
     out = found[0]

@@ -171,6 +171,14 @@ def test_benchmark_passages_are_found_exact_and_reworded(spark):
     assert decontamination.clean_documents(table(spark, docs), benchmark).count() == 22
 
 
+def test_passages_without_a_word_are_found_nowhere(spark):
+    passage = " ".join(prose(100, 30, 50_000))
+    benchmark = spark.createDataFrame([(1, "?", "a"), (2, "\n", None), (3, " \t- ", ""), (4, passage, "?")], "item_id bigint, text string, answer string").repartition(4, "item_id")
+    docs = table(spark, [f"? \n {passage}", "?", "\n"])
+    assert [tuple(row) for row in decontamination.benchmark_passages(docs, benchmark).select("doc_id", "item_id").collect()] == [(1, 4)]
+    assert decontamination.benchmark_passages(docs, benchmark.where("item_id < 4")).count() == 0
+
+
 def test_longest_common_subsequence():
     rng = random.Random(3)
     for _ in range(50):
