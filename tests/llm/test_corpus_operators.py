@@ -171,6 +171,18 @@ def test_benchmark_passages_are_found_exact_and_reworded(spark):
     assert decontamination.clean_documents(table(spark, docs), benchmark).count() == 22
 
 
+def test_long_passages_and_passages_of_many_documents_are_found(spark):
+    long = [" ".join(prose(300 + i, 900, 50_000)) for i in range(4)]
+    reworded = " ".join("other" if i % 6 == 5 else word for i, word in enumerate(long[3].split()))
+    common = " ".join(prose(400, 15, 50_000))
+    around = [prose(500 + i, 80, 1_000_000) for i in range(900)]
+    docs = [" ".join([*words[: 20 + i % 40], common, *words[20 + i % 40 :]] if i % 3 == 0 else words) for i, words in enumerate(around)]
+    docs += [f"{docs[1]} {text} {docs[2]}" for text in (*long[:3], reworded)]
+    benchmark = spark.createDataFrame(list(enumerate([*long, common])), "item_id bigint, text string")
+    found = decontamination.benchmark_passages(table(spark, docs), benchmark).select("doc_id", "item_id").collect()
+    assert sorted(map(tuple, found)) == [*((i + 1, 4) for i in range(0, 900, 3)), (901, 0), (902, 1), (903, 2), (904, 3)]
+
+
 def test_passages_without_a_word_are_found_nowhere(spark):
     passage = " ".join(prose(100, 30, 50_000))
     benchmark = spark.createDataFrame([(1, "?", "a"), (2, "\n", None), (3, " \t- ", ""), (4, passage, "?")], "item_id bigint, text string, answer string").repartition(4, "item_id")
