@@ -1,15 +1,16 @@
 """Rebuilds conversations from messages that quote each other.
 
 Lines that start with ``>`` are quoted, one level per mark.  A message is cut into
-passages, which are successive lines of one level, and the passages are normalised and
-hashed.  A quoted passage names the message whose own words it repeats; the shallowest
-quote that does is what a message replies to.  Following the replies up to the first
+passages, which are successive lines of one level, and what stands on each level is hashed
+as a whole and by paragraph, line and sentence, as replies often keep only part of what they
+answer.  A quoted piece names the first message that wrote it; the message to which
+most of the shallowest quotes lead is what is replied to.  Following the replies up to the first
 message gives each conversation and the order in it, and the quotes can go.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachwise.llm.tables import once
@@ -34,18 +35,28 @@ def passages(text: Column) -> Column:
     return once(lines, joined)
 
 
-def fingerprint(body: Column) -> Column:
-    """A hash that case, blanks and line breaks don't change; null without a word."""
-    plain = F.trim(F.regexp_replace(F.lower(body), r"\s+", " "))
-    return F.when(plain != "", F.md5(plain))
+def _plain(body: Column) -> Column:
+    """A text without what case, blanks and line breaks change."""
+    return F.trim(F.regexp_replace(F.lower(body), r"\s+", " "))
+
+
+def pieces(bodies: Column) -> Column:
+    """The distinct plain texts by which passages of one level can be known: all of them, paragraphs, lines and sentences."""
+
+    def cut(whole: Column) -> Column:
+        paragraphs = F.transform(F.split(whole, r"\n\s*\n"), _plain)
+        sentences = F.flatten(F.transform(paragraphs, lambda p: F.split(p, "(?<=[.!?]) ")))
+        return F.array_distinct(F.concat(F.array(_plain(whole)), paragraphs, F.transform(F.split(whole, "\n"), _plain), sentences))
+
+    return F.filter(once(F.array_join(bodies, "\n\n"), cut), lambda piece: piece != "")
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
     """``thread, message_id, parent_id, conversation_id, depth, own_text`` for every row of ``messages``.
 
     ``messages`` has ``thread`` (messages are looked up within it; null is a thread too),
-    ``message_id``, ``sent`` (any order in time) and ``text``.  The parent is the earliest
-    message of the thread that wrote the quoted passage before; ``depth`` counts the replies
+    ``message_id``, ``sent`` (any order in time) and ``text``.  The parent is the message of
+    the thread that wrote most of what is quoted; of several with the same words, the first one.  ``depth`` counts the replies
     from the first message, whose id is the conversation's.  Messages without a quote that is
     found start a conversation.  Texts without words and null ids quote nothing and aren't
     quoted.  Repeated ids are one message, with its earliest text.  Other columns are ignored.
@@ -54,19 +65,20 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     rows = rows.where("message_id IS NOT NULL").groupBy("thread", "message_id").agg(F.min("first").alias("first")).unionByName(rows.where("message_id IS NULL"))
     cut = checkpointed(rows.select("thread", "message_id", "first.sent", passages(F.col("first.text")).alias("passages")), "passages")
     own = F.array_join(F.transform(F.filter("passages", lambda p: p["level"] == 0), lambda p: p["body"]), "\n")
-    cut = cut.select("thread", "message_id", "sent", F.trim(own, F.lit("\n")).alias("own_text"), F.filter("passages", lambda p: p["level"] > 0).alias("quoted"))
-
-    wrote = cut.select("thread", fingerprint(F.col("own_text")).alias("mark"), F.struct("sent", "message_id").alias("author")).where("mark IS NOT NULL AND author.message_id IS NOT NULL")
-    wrote = wrote.groupBy("thread", "mark").agg(F.min("author").alias("author"))  # one author per passage, however many repeat it
-    quotes = cut.where("message_id IS NOT NULL").select("thread", "message_id", "sent", F.explode("quoted").alias("quote"))
-    quotes = quotes.select("thread", "message_id", "sent", F.col("quote.level").alias("level"), fingerprint(F.col("quote.body")).alias("mark")).where("mark IS NOT NULL")
-    met = quotes.join(wrote.withColumnRenamed("thread", "of"), F.col("thread").eqNullSafe(F.col("of")) & (quotes["mark"] == wrote["mark"]))
-    # Only earlier messages can be quoted, so replies never form a circle.
-    met = met.where(F.struct("author.sent", "author.message_id") < F.struct("sent", "message_id"))
-    parents = met.groupBy("thread", "message_id").agg(F.min(F.struct("level", "author")).alias("best")).select("thread", "message_id", F.col("best.author.message_id").alias("parent_id"))
+    levels = cut.where("message_id IS NOT NULL").select("thread", "message_id", "sent", "passages", F.explode(F.array_distinct("passages.level")).alias("level"))
+    bodies = F.transform(F.filter("passages", lambda p: p["level"] == F.col("level")), lambda p: p["body"])
+    found = levels.select("thread", "message_id", "sent", "level", F.explode(pieces(bodies)).alias("piece"))
+    found = found.select("thread", "message_id", "sent", "level", F.unhex(F.md5("piece")).alias("mark"), F.length("piece").alias("size"))
+    # Only earlier messages can be quoted, so replies never form a circle: a message's quotes come before its own words.
+    before = Window.partitionBy("thread", "mark").orderBy("sent", "message_id", F.col("level") == 0).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    author = F.first(F.when(F.col("level") == 0, F.struct("sent", "message_id")), ignorenulls=True).over(before)
+    met = found.withColumn("author", author).where("level > 0 AND author IS NOT NULL")
+    met = met.groupBy("thread", "message_id", "level", "author").agg(F.sum("size").alias("size"))
+    parents = met.groupBy("thread", "message_id").agg(F.max(F.struct(-F.col("level"), "size", "author")).alias("best")).select("thread", "message_id", F.col("best.author.message_id").alias("parent_id"))
 
     replies = _roots(checkpointed(parents, "replies"))
-    known = cut.select("thread", "message_id", "own_text")
+    own = F.array_join(F.transform(F.filter("passages", lambda p: p["level"] == 0), lambda p: p["body"]), "\n")
+    known = cut.select("thread", "message_id", F.trim(own, F.lit("\n")).alias("own_text"))
     out = known.join(replies.select(F.col("thread").alias("t"), F.col("message_id").alias("m"), "parent_id", "root", "depth"), F.col("thread").eqNullSafe(F.col("t")) & (F.col("message_id") == F.col("m")), "left")
     return out.select("thread", "message_id", "parent_id", F.coalesce("root", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0).cast("bigint")).alias("depth"), "own_text")
 
