@@ -3,7 +3,7 @@
 Lines that start with ``>`` are quoted, one level per mark.  A message is cut into
 passages, which are successive lines of one level, and what stands on each level is hashed
 as a whole and by paragraph, line and sentence, as replies often keep only part of what they
-answer.  A quoted piece names the first message that wrote it; the message to which
+answer.  A quoted piece names the last message before that wrote it; the message to which
 most of the shallowest quotes lead is what is replied to.  Following the replies up to the first
 message gives each conversation and the order in it, and the quotes can go.
 """
@@ -56,7 +56,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 
     ``messages`` has ``thread`` (messages are looked up within it; null is a thread too),
     ``message_id``, ``sent`` (any order in time) and ``text``.  The parent is the message of
-    the thread that wrote most of what is quoted; of several with the same words, the first one.  ``depth`` counts the replies
+    the thread that wrote most of what is quoted; of several with the same words, the last one
+    before the reply.  ``depth`` counts the replies
     from the first message, whose id is the conversation's.  Messages without a quote that is
     found start a conversation.  Texts without words and null ids quote nothing and aren't
     quoted.  Repeated ids are one message, with its earliest text.  Other columns are ignored.
@@ -71,7 +72,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     found = found.select("thread", "message_id", "sent", "level", F.unhex(F.md5("piece")).alias("mark"), F.length("piece").alias("size"))
     # Only earlier messages can be quoted, so replies never form a circle: a message's quotes come before its own words.
     before = Window.partitionBy("thread", "mark").orderBy("sent", "message_id", F.col("level") == 0).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    author = F.first(F.when(F.col("level") == 0, F.struct("sent", "message_id")), ignorenulls=True).over(before)
+    author = F.last(F.when(F.col("level") == 0, F.struct("sent", "message_id")), ignorenulls=True).over(before)
     met = found.withColumn("author", author).where("level > 0 AND author IS NOT NULL")
     met = met.groupBy("thread", "message_id", "level", "author").agg(F.sum("size").alias("size"))
     parents = met.groupBy("thread", "message_id").agg(F.max(F.struct(-F.col("level"), "size", "author")).alias("best")).select("thread", "message_id", F.col("best.author.message_id").alias("parent_id"))

@@ -159,16 +159,16 @@ def test_quotations_order_a_conversation(spark):
     }
 
 
-def test_quotations_of_parts(spark):
-    # Made-up mail: trimmed, interleaved and attributed quotes.
+def test_quotations_of_parts_and_of_repeated_messages(spark):
+    # Made-up mail: trimmed, interleaved and attributed quotes, and an answer given twice.
     mail = [
         ("a", 1, "Shall we meet? I am free on Monday.\nBring the plans.\n\nRegards"), ("b", 2, "> I am free on Monday.\nyes"), ("c", 3, "Ann wrote:\n> yes\nWhere?"),
         ("d", 4, "> Ann wrote:\n> > yes\n> Where?\nHere.\n\nRegards"), ("e", 5, "> Shall we meet?\nGladly.\n> Bring the\n> plans.\nWhich ones?\n> Regards\nBye"),
-        ("f", 6, "> Gladly.\n> > Bring the plans.\n> Which ones?\nyes"), ("h", 8, "> Which ones?\nAll"),
+        ("f", 6, "> Gladly.\n> > Bring the plans.\n> Which ones?\nyes"), ("g", 7, "> yes\nFine"), ("h", 8, "> Which ones?\nAll"),
     ]
     found = quotations.link_quotations(spark.createDataFrame([("t", *row) for row in mail], "thread string, message_id string, sent bigint, text string"))
     assert {row["message_id"]: (row["parent_id"], row["depth"]) for row in found.collect()} == {
-        "a": (None, 0), "b": ("a", 1), "c": ("b", 2), "d": ("c", 3), "e": ("a", 1), "f": ("e", 2), "h": ("e", 2),
+        "a": (None, 0), "b": ("a", 1), "c": ("b", 2), "d": ("c", 3), "e": ("a", 1), "f": ("e", 2), "g": ("f", 3), "h": ("e", 2),
     }
 
 
