@@ -10,8 +10,8 @@ label of the nearest decided neighbour, and headings that of what follows them.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property, lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -45,6 +45,7 @@ PLACES = frozenset(
 )
 #: A name like ``with-sidebar`` belongs to what stands beside such a place.
 BESIDE = frozenset("has no with without".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -70,11 +71,12 @@ class Block:
     heading: bool
     aside: bool
     article: int
-    stop_words: float = field(init=False)
 
-    def __post_init__(self):
+    @cached_property
+    def stop_words(self) -> float:
+        """The share of stop words among the block's words."""
         words = _WORD.findall(self.text.lower())
-        self.stop_words = sum(word in STOP_WORDS for word in words) / max(len(words), 1)
+        return sum(map(STOP_WORDS.__contains__, words)) / max(len(words), 1)
 
 
 class _Reader(HTMLParser):
@@ -87,13 +89,21 @@ class _Reader(HTMLParser):
         self.count: dict[str, int] = {}
         self.parts: list[str] = []
         self.linked = self.articles = 0
+        self.heading = False
+
+    def updatepos(self, i, j):
+        """Line numbers aren't needed."""
+        return j
 
     def handle_starttag(self, tag, attributes):
         if tag in BLOCKS:
             self.end_block()
             self.close_element("p")  # a paragraph ends where another block starts
+            self.heading = tag in HEADINGS
         elif tag == "br":
             self.parts.append(" ")
+        elif tag == "a":
+            self.close_element("a")  # links don't nest
         if tag in EMPTY:
             return
         hidden, aside, article = self.open[-1][1:] if self.open else (False, False, 0)
@@ -101,14 +111,18 @@ class _Reader(HTMLParser):
             self.articles += 1
             article = self.articles
             aside = aside and not self.count.get("form")  # some pages are one large form
-        named = tag not in ("html", "body", "main") and any(key in ("class", "id", "role") and _names_place(value or "") for key, value in attributes)
-        aside = aside or (tag in ASIDE and not (tag == "header" and article)) or named
+        if not aside:
+            aside = tag in ASIDE and not (tag == "header" and article)
+            for key, value in attributes:
+                if key in ("class", "id", "role") and value and tag not in ("html", "body", "main"):
+                    aside = aside or _names_place(value)
         self.open.append((tag, hidden or tag in HIDDEN, aside, article))
         self.count[tag] = self.count.get(tag, 0) + 1
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.end_block()
+            self.heading = False
         self.close_element(tag)
 
     def close_element(self, tag):
@@ -129,11 +143,11 @@ class _Reader(HTMLParser):
             text = " ".join("".join(self.parts).split())
             if text:
                 _, _, aside, article = self.open[-1] if self.open else ("", False, False, 0)
-                heading = any(self.count.get(f"h{i}") for i in range(1, 7))
-                self.blocks.append(Block(text, self.linked, heading, aside, article))
+                self.blocks.append(Block(text, self.linked, self.heading, aside, article))
             self.parts, self.linked = [], 0
 
 
+@lru_cache(10_000)
 def _names_place(value: str) -> bool:
     for name in value.split():
         words = re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", name).lower())
@@ -146,6 +160,8 @@ def blocks_of(html: str) -> list[Block]:
     """The blocks of a page in their order; white space in a block is one space."""
     reader = _Reader()
     reader.feed(html)
+    if re.match("<[a-zA-Z/!?]", reader.rawdata):  # a tag or comment that the page ends in
+        reader.rawdata = ""
     reader.close()
     reader.end_block()
     return reader.blocks
@@ -156,7 +172,9 @@ def _first_pass(blocks: list[Block], rules: BlockRules) -> list[bool | None]:
     length = sum(len(b.text) for b in running)
     # Where articles hold most of the text, the rest of the page is not part of it.
     in_articles = 2 * sum(len(b.text) for b in running if b.article) > length
-    known = sum(len(b.text) * b.stop_words for b in running) >= rules.lists / 2 * length  # else a language without stop words here
+    long = [b for b in running if len(b.text) >= rules.long]
+    # Long blocks without any are in a language that has no stop words here.
+    known = any(b.stop_words >= rules.lists for b in long)
     labels: list[bool | None] = []
     for b in blocks:
         if b.aside or b.linked > rules.links * len(b.text) or (in_articles and not b.article):

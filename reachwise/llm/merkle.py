@@ -3,8 +3,8 @@
 Every row is hashed to a leaf.  Leaves form one tree for each part of the table (a language,
 a source), and the roots of the parts form a tree on top.  Only every tenth level is stored.
 What lies between is worked out again when proofs are wanted: the nodes of a subtree come
-from the stored ones below it, give each of them its siblings, and are forgotten.  So a
-subtree, however large the table is, holds at most ``SPAN`` stored nodes.
+from the stored ones below it, give each of them its siblings, and are forgotten.  So no
+task holds more than 1,024 stored nodes, however large the table is.
 """
 
 from __future__ import annotations
@@ -20,9 +20,8 @@ from pyspark.sql.types import StructType
 from reachwise.llm.tables import read
 from reachwise.workspace import checkpointed, new_folder
 
-#: Successive nodes hashed together, and levels from one stored level to the next.
-RUN, LEVELS = 2, 10
-SPAN = RUN**LEVELS
+#: Successive nodes that are hashed together.
+RUN = 2
 _SIBLINGS = pa.struct([("before", pa.string()), ("after", pa.string())])
 _PATH = "array<struct<before: string, after: string>>"
 
@@ -37,10 +36,10 @@ def leaf_of(*columns: Column) -> Column:
     return F.sha2(F.concat(*map(field, columns)), 256)
 
 
-def _subtree(nodes: list[str], n: int) -> list[list[str]]:
+def _subtree(nodes: list[str], n: int, span: int) -> list[list[str]]:
     """All levels above ``nodes`` up to the next stored one, or to the root of a tree of ``n`` nodes."""
     levels, width = [nodes], 1
-    while width < min(n, SPAN):
+    while width < min(n, span):
         below = levels[-1]
         levels.append([hashlib.sha256("".join(below[i : i + RUN]).encode()).hexdigest() for i in range(0, len(below), RUN)])
         width *= RUN
@@ -58,18 +57,18 @@ def _numbered(rows: DataFrame, *order: str) -> DataFrame:
     return rows.drop("part", "place", "first", "size", "before")
 
 
-def _above() -> Column:
-    return F.floor(F.col("at") / SPAN).alias("above")
+def _above(span: int) -> Column:
+    return F.floor(F.col("at") / span).alias("above")
 
 
-def _stored_levels(nodes: DataFrame, folder: str) -> list[DataFrame]:
-    """Writes ``nodes`` and every ``LEVELS``-th level above them, up to the one that holds only roots."""
+def _stored_levels(nodes: DataFrame, folder: str, span: int) -> list[DataFrame]:
+    """Writes ``nodes`` and each level with a node for ``span`` of the last one, up to the one that holds only roots."""
 
     def root(subtree: pa.Table) -> pa.Table:
         subtree = subtree.sort_by("at")
         n = subtree["n"][0].as_py()
-        top = _subtree(subtree["digest"].to_pylist(), n)[-1][0]
-        return pa.table({"tree": subtree["tree"][:1], "at": [subtree["at"][0].as_py() // SPAN], "n": [-(-n // SPAN)], "digest": [top]})
+        top = _subtree(subtree["digest"].to_pylist(), n, span)[-1][0]
+        return pa.table({"tree": subtree["tree"][:1], "at": [subtree["at"][0].as_py() // span], "n": [-(-n // span)], "digest": [top]})
 
     spark, levels = nodes.sparkSession, []
     while True:
@@ -78,7 +77,7 @@ def _stored_levels(nodes: DataFrame, folder: str) -> list[DataFrame]:
         levels.append(spark.read.schema(nodes.schema).parquet(path))
         if levels[-1].where("n > 1").isEmpty():
             return levels
-        nodes = levels[-1].select("tree", "at", "n", "digest").groupBy("tree", _above()).applyInArrow(root, "tree string, at bigint, n bigint, digest string")
+        nodes = levels[-1].select("tree", "at", "n", "digest").groupBy("tree", _above(span)).applyInArrow(root, "tree string, at bigint, n bigint, digest string")
 
 
 @dataclass(frozen=True)
@@ -87,24 +86,26 @@ class Manifest:
 
     parts: list[DataFrame]
     top: list[DataFrame]
+    span: int
 
 
-def write_manifest(leaves: DataFrame, folder: str) -> Manifest:
-    """Builds the trees over ``leaves`` (``part``, ``doc_id``, ``leaf``) in a new folder.
+def write_manifest(leaves: DataFrame, folder: str, levels: int = 10) -> Manifest:
+    """Builds the trees over ``leaves`` (``part``, ``doc_id``, ``leaf``) in a new folder and stores every ``levels``-th level.
 
-    Other columns stay with the leaves, but for the names ``tree``, ``at``, ``n`` and ``digest``.
-    Leaves stand in the order of ``doc_id`` (null first, equal ids by leaf), parts in the
+    All other columns stay with the leaves in a struct named ``row``.  Leaves stand in the order of ``doc_id`` (null first, equal ids by leaf), parts in the
     order of their names as bytes (null first).  Repeated rows are leaves like others.  Without
     rows there is no root.
     """
     # A part's name behind a mark, so that null and the empty name differ and null comes first.
-    nodes = leaves.withColumn("tree", F.coalesce(F.concat(F.lit("="), F.col("part").cast("string")), F.lit(""))).withColumnRenamed("leaf", "digest")
-    parts = _stored_levels(_numbered(checkpointed(nodes, "leaves"), "doc_id", "digest"), f"{folder}/parts")
+    tree = F.coalesce(F.concat(F.lit("="), F.col("part").cast("string")), F.lit(""))
+    row = F.struct(*(F.col(c) for c in leaves.columns if c not in ("doc_id", "leaf")))
+    nodes = leaves.select(tree.alias("tree"), "doc_id", F.col("leaf").alias("digest"), row.alias("row"))
+    parts = _stored_levels(_numbered(checkpointed(nodes, "leaves"), "doc_id", "digest"), f"{folder}/parts", RUN**levels)
     roots = parts[-1].select(F.lit("").alias("tree"), F.col("tree").alias("branch"), "digest")
-    return Manifest(parts, _stored_levels(_numbered(roots, "branch"), f"{folder}/top"))
+    return Manifest(parts, _stored_levels(_numbered(roots, "branch"), f"{folder}/top", RUN**levels), RUN**levels)
 
 
-def _with_paths(levels: list[DataFrame], tops: DataFrame) -> DataFrame:
+def _with_paths(levels: list[DataFrame], tops: DataFrame, span: int) -> DataFrame:
     """The lowest level with each node's ``path``: its siblings on the way up to ``tops``, whose paths go on from there.
 
     Further columns of ``tops`` are handed down.
@@ -112,14 +113,14 @@ def _with_paths(levels: list[DataFrame], tops: DataFrame) -> DataFrame:
     handed = [c for c in tops.columns if c not in ("tree", "at", "path")]
     for nodes in reversed(levels):
         schema = StructType([*nodes.schema, *tops.select("path", *handed).schema])
-        tops = nodes.groupBy("tree", _above()).cogroup(tops.withColumnRenamed("at", "above").groupBy("tree", "above")).applyInArrow(_siblings(handed), schema)
+        tops = nodes.groupBy("tree", _above(span)).cogroup(tops.withColumnRenamed("at", "above").groupBy("tree", "above")).applyInArrow(_siblings(handed, span), schema)
     return tops
 
 
-def _siblings(handed: list[str]):
+def _siblings(handed: list[str], span: int):
     def paths(subtree: pa.Table, top: pa.Table) -> pa.Table:
         subtree = subtree.sort_by("at")
-        levels = _subtree(subtree["digest"].to_pylist(), subtree["n"][0].as_py())[:-1]
+        levels = _subtree(subtree["digest"].to_pylist(), subtree["n"][0].as_py(), span)[:-1]
         onwards = top["path"][0].as_py()
         before, after, rows = [], [], subtree.num_rows
         for i in range(rows):
@@ -141,15 +142,15 @@ def _siblings(handed: list[str]):
 
 
 def with_proofs(manifest: Manifest) -> DataFrame:
-    """Every leaf with ``path``, ``subroot`` (of its part) and ``root``.
+    """``doc_id, leaf, row, path, subroot, root`` for every leaf; ``subroot`` is the root of its part.
 
     A step of ``path`` has the siblings ``before`` and ``after`` the node, as hex text; both
     are empty where a node is hashed alone.
     """
     root = manifest.top[-1].select("tree", "at", F.array().cast(_PATH).alias("path"), F.col("digest").alias("root"))
-    branches = _with_paths(manifest.top, root)
+    branches = _with_paths(manifest.top, root, manifest.span)
     subroots = branches.select(F.col("branch").alias("tree"), F.lit(0).cast("bigint").alias("at"), "path", F.col("digest").alias("subroot"), "root")
-    return _with_paths(manifest.parts, subroots).withColumnRenamed("digest", "leaf").drop("tree", "at", "n")
+    return _with_paths(manifest.parts, subroots, manifest.span).select("doc_id", F.col("digest").alias("leaf"), "row", "path", "subroot", "root")
 
 
 def folded(leaf: Column, path: Column) -> Column:
@@ -168,5 +169,5 @@ def documents_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     proofs = with_proofs(write_manifest(leaves, new_folder(spark, "manifest")))
     siblings = F.array_join(F.transform("path", lambda step: F.concat(step["before"], step["after"])), "")
-    out = proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded(F.coalesce("changed", "leaf"), F.col("path")).alias("folded_root"))
+    out = proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded(F.coalesce("row.changed", "leaf"), F.col("path")).alias("folded_root"))
     return out.withColumn("verified", F.col("folded_root") == F.col("root"))
