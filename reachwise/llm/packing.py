@@ -22,11 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachwise.llm.tables import read
-from reachwise.llm.tokens import END_OF_DOCUMENT, PieceEncoder, tokenizer_json
+from reachwise.llm.tokens import PieceEncoder, tokenizer_json
 from reachwise.llm.words import slices
 
 LENGTH = 4096
-_END = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
 
 class Piece(NamedTuple):
@@ -122,19 +121,19 @@ class Packer:
 _PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
-def pack(docs: DataFrame, definition: str, length: int = LENGTH, remember: int = 500_000) -> DataFrame:
+def pack(docs: DataFrame, definition: str, length: int = LENGTH, slots: int = 1 << 21) -> DataFrame:
     """The pieces of all sequences: ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``.
 
     ``definition`` is a tokenizer's JSON.  Every document ends with the end-of-document id,
     also an empty or null text, and each id lies in exactly one piece.  ``ids`` are
     little-endian unsigned 32-bit integers.  Repeated rows are packed like any others; a task
-    without documents makes no sequence.  Other columns are ignored.  ``remember`` trades a
-    worker's memory (up to 200 MB) for speed.
+    without documents makes no sequence.  Other columns are ignored.  ``slots`` trades a
+    worker's memory (41 bytes each) for speed.
     """
     sent = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, out, made = PieceEncoder.shared(sent.value, remember), [], 0
+        encoder, out, made = PieceEncoder.shared(sent.value, slots), [], 0
         first = TaskContext.get().partitionId() << 36
 
         def emit(window: list[Piece]) -> None:
@@ -155,9 +154,10 @@ def pack(docs: DataFrame, definition: str, length: int = LENGTH, remember: int =
         packer = Packer(emit, length)
         for batch in batches:
             for at, to in slices(batch["text"], 1 << 20):
-                doc_ids = batch["doc_id"].slice(at, to - at).to_pylist()
-                for doc_id, ids in zip(doc_ids, encoder.encode(batch["text"].slice(at, to - at).to_pylist())):
-                    packer.add(Piece(doc_id, 0, ids + _END, len(ids) // 4 + 1))
+                ids, bounds = encoder.encode(batch["text"].slice(at, to - at))
+                ids, bounds = ids.astype("<u4").tobytes(), bounds.tolist()
+                for doc_id, start, end in zip(batch["doc_id"].slice(at, to - at).to_pylist(), bounds, bounds[1:]):
+                    packer.add(Piece(doc_id, 0, ids[4 * start : 4 * end], end - start))
                 yield from flush()
         packer.finish()
         yield from flush()

@@ -21,6 +21,8 @@ from reachwise.llm.tables import held_out, read
 from reachwise.llm.words import Words, grams, slices, words_of
 
 BUCKETS = 1 << 16
+#: Bytes of text worked on at once; features take some fifty times as much memory.
+SLICE = 1 << 19
 #: Neutral features added to each text, so that a few odd words don't condemn a short one.
 NEUTRAL = 60
 
@@ -62,7 +64,7 @@ def _buckets(words: Words) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at, to in slices(batch["text"]):
+        for at, to in slices(batch["text"], SLICE):
             words = words_of(batch["text"].slice(at, to - at))
             kinds = _buckets(words)
             ids, shares = [], []
@@ -124,7 +126,7 @@ def quality_score(model: QualityModel):
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         out = [np.zeros(0)]
-        for at, to in slices(texts):
+        for at, to in slices(texts, SLICE):
             words = words_of(texts.slice(at, to - at))
             total, n = np.zeros(to - at), np.full(to - at, NEUTRAL)
             for buckets, first, last in _buckets(words):

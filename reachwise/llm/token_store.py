@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachwise.llm.tables import read
-from reachwise.llm.tokens import END_OF_DOCUMENT, PieceEncoder, tokenizer_json
+from reachwise.llm.tokens import PieceEncoder, tokenizer_json
 from reachwise.llm.words import slices
 from reachwise.workspace import checkpointed, new_folder
 
@@ -83,26 +83,24 @@ def write_store(docs: DataFrame, definition: str, path: str, vocabulary: int) ->
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, made = PieceEncoder.shared(sent.value), TaskContext.get().partitionId(), 0
-        doc_ids, texts = [], []
+        doc_ids, texts, sizes = [], [], []
 
         def block() -> pa.RecordBatch:
-            sizes = np.cumsum([0] + [len(ids) // width for ids in texts])
-            starts = EliasFano.encode(sizes[:-1])
-            row = {"part": part, "block": made, "doc_ids": doc_ids, "n_ids": int(sizes[-1]), "id_bytes": width, "ids": b"".join(texts)}
+            starts = EliasFano.encode(np.cumsum([0, *sizes[:-1]]))
+            row = {"part": part, "block": made, "doc_ids": doc_ids, "n_ids": sum(sizes), "id_bytes": width, "ids": b"".join(texts)}
             row |= {"low_bits": starts.low_bits, "low": starts.low, "high": starts.high, "samples": starts.samples}
             return pa.RecordBatch.from_pylist([row], schema)
 
         schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("n_ids", pa.int64()), ("id_bytes", pa.int32()), ("ids", pa.binary()), ("low_bits", pa.int32()), ("low", pa.binary()), ("high", pa.binary()), ("samples", pa.binary())])
-        size = 0
         for batch in batches:
             for at, to in slices(batch["text"], 1 << 20):
-                for doc_id, ids in zip(batch["doc_id"].slice(at, to - at).to_pylist(), encoder.encode(batch["text"].slice(at, to - at).to_pylist())):
-                    doc_ids.append(doc_id)
-                    texts.append(np.append(np.frombuffer(ids, "<u4"), END_OF_DOCUMENT).astype(f"<u{width}").tobytes())
-                    size += len(texts[-1])
-                    if size >= BLOCK_BYTES:
-                        yield block()
-                        made, size, doc_ids, texts = made + 1, 0, [], []
+                ids, bounds = encoder.encode(batch["text"].slice(at, to - at))
+                doc_ids += batch["doc_id"].slice(at, to - at).to_pylist()
+                texts.append(ids.astype(f"<u{width}").tobytes())
+                sizes += np.diff(bounds).tolist()
+                if sum(map(len, texts)) >= BLOCK_BYTES:
+                    yield block()
+                    made, doc_ids, texts, sizes = made + 1, [], [], []
         if texts:
             yield block()
 
@@ -110,10 +108,11 @@ def write_store(docs: DataFrame, definition: str, path: str, vocabulary: int) ->
     rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(blocks, _BLOCKS).write.parquet(path)
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
+def read_store(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
     """Every document of a store: ``doc_id, start, n_tokens, ids_crc32, ids`` (little-endian, unsigned, 32 bits).
 
-    ``start`` counts the ids of all documents before it in the store.
+    ``start`` counts the ids of all documents before it in the store.  Without
+    ``with_ids`` the ids are read and summed up, but not handed on.
     """
     stored = spark.read.schema(_BLOCKS).parquet(path)
     sizes = stored.select("part", "block", "n_ids")
@@ -130,15 +129,15 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
                 starts = EliasFano(len(doc_ids), *(one[c].as_py() for c in ("low_bits", "low", "high", "samples"))).decode()
                 cut = [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)])]
                 columns = [pa.array([one[c].as_py()] * len(cut), pa.int32()) for c in ("part", "block")]
-                columns += [doc_ids, pa.array(starts, pa.int64()), pa.array(map(len, cut), pa.int64()), pa.array([zlib.crc32(x) for x in cut], pa.int64()), pa.array([x.tobytes() for x in cut], pa.binary())]
+                columns += [doc_ids, pa.array(starts, pa.int64()), pa.array(map(len, cut), pa.int64()), pa.array([zlib.crc32(x) for x in cut], pa.int64()), pa.array([x.tobytes() if with_ids else None for x in cut], pa.binary())]
                 yield pa.record_batch(columns, names=["part", "block", "doc_id", "inside", "n_tokens", "ids_crc32", "ids"])
 
     found = stored.mapInArrow(documents, "part int, block int, doc_id bigint, inside bigint, n_tokens bigint, ids_crc32 bigint, ids binary")
-    return found.join(bases, ["part", "block"]).select("doc_id", (F.col("base") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32", "ids")
+    return found.join(bases, ["part", "block"]).select("doc_id", (F.col("base") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32", *["ids"] * with_ids)
 
 
 def documents_token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the whole ``documents`` table with the byte-level vocabulary and reads the store back."""
     path = new_folder(spark, "token-store")
     write_store(read(spark, data_dir, "documents"), tokenizer_json("byte_bpe_50k.json"), path, vocabulary=50257)
-    return read_store(spark, path).drop("ids")
+    return read_store(spark, path, with_ids=False)

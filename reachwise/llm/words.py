@@ -21,7 +21,9 @@ _BLANK[[0x20, *range(0x09, 0x0E)]] = True
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
-_BYTES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+#: What each byte counts in a hash; in ``_BYTES``, A-Z count as a-z.
+EXACT_BYTES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+_BYTES = EXACT_BYTES.copy()
 _BYTES[65:91] = _BYTES[97:123]
 
 
@@ -68,7 +70,7 @@ def runs(words: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
-def slices(column: pa.Array, most: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def slices(column: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges that hold about ``most`` bytes of text each, or one longer text."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(column), 0), np.int64)
     at, total = 0, np.cumsum(sizes)
@@ -79,35 +81,41 @@ def slices(column: pa.Array, most: int = 4 << 20) -> Iterator[tuple[int, int]]:
         at = to
 
 
-def words_of(column: pa.Array, blank: np.ndarray = _BLANK) -> Words:
-    """Splits every text of a string column (null: no words) at ``blank`` bytes and hashes the words."""
+def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts of a string column (null: none), and where each starts and the last one ends."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
     n = len(column)
     bounds = np.frombuffer(column.buffers()[1], np.int64, n + 1, column.offset * 8) if n else np.zeros(1, np.int64)
     data = column.buffers()[2] if n else None
     raw = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]] if data is not None and data.size else np.zeros(0, np.uint8)
-    bounds = bounds - bounds[0]
+    return raw, bounds - bounds[0]
+
+
+def words_of(column: pa.Array, blank: np.ndarray = _BLANK) -> Words:
+    """Splits every text of a string column (null: no words) at ``blank`` bytes and hashes the words."""
+    raw, bounds = text_bytes(column)
     inside = np.zeros(len(raw) + 2, bool)
     inside[1:-1] = ~blank[raw]
     starts, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
     starts[bounds] |= inside[1:][bounds]
     ends[bounds] |= inside[:-1][bounds]
     starts, ends = np.flatnonzero(starts[:-1]), np.flatnonzero(ends)
-    return Words(raw, bounds, starts, ends, _hashes(raw, starts, ends), np.searchsorted(starts, bounds))
+    return Words(raw, bounds, starts, ends, hashes(raw, starts, ends), np.searchsorted(starts, bounds))
 
 
-def _hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _BYTES) -> np.ndarray:
+    """A 64-bit hash for each stretch of ``raw``; ``values`` says what a byte counts."""
     out, at = np.empty(len(starts), np.uint64), 0
     while at < len(starts):
         low = starts[at]
         to = int(np.searchsorted(ends, low + _STEP, "right"))
         if to == at:  # one word longer than a step
-            out[at] = _long(raw[low : ends[at]])
+            out[at] = _long(values[raw[low : ends[at]]])
             at += 1
             continue
         part = raw[low : ends[to - 1]]
         total = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_BYTES[part] * _UP[: len(part)], out=total[1:])
+        np.cumsum(values[part] * _UP[: len(part)], out=total[1:])
         a, b = starts[at:to] - low, ends[at:to] - low
         out[at:to] = mix((total[b] - total[a]) * _DOWN[a] + (b - a).astype(np.uint64))
         at = to
@@ -115,7 +123,7 @@ def _hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
 
 
 def _long(word: np.ndarray) -> np.uint64:
-    parts = [np.sum(_BYTES[word[k : k + _STEP]] * _UP[: len(word[k : k + _STEP])]) for k in range(0, len(word), _STEP)]
+    parts = [np.sum(word[k : k + _STEP] * _UP[: len(word[k : k + _STEP])]) for k in range(0, len(word), _STEP)]
     return runs(np.array(parts, np.uint64), len(parts))[0]
 
 

@@ -12,11 +12,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from reachwise.llm import decontamination, language_id, near_duplicates, packing, quality_classifier, quality_rules, quotations, token_store, url_filter, warc
-from reachwise.llm.tokens import tokenizer_json
+from reachwise.llm.tokens import PieceEncoder, tokenizer_json
 from reachwise.workspace import new_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -97,7 +98,7 @@ def test_a_host_that_mostly_fails_loses_its_good_documents(spark):
 def test_packing_keeps_every_id_and_pads_nothing(spark, texts, name):
     definition = tokenizer_json(name)
     tokenizer = Tokenizer.from_str(definition)
-    texts = [*texts, "It's  two blanks,\n\n\nlines.\r\n\tTab", "ΟΔΟΣ Σ. İx", "a\x01b \x1c c", "end. ", "\nnew. Line,\n"]
+    texts = [*texts, "It's  two blanks,\n\n\nlines.\r\n\tTab", "ΟΔΟΣ Σ. İx", "a\x01b \x1c c", "end. ", "\nnew. Line,\n", "a <|endoftext|> b<|startoftext|>."]
     want = {i + 1: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for i, text in enumerate(texts)}
     got, windows = collections.defaultdict(dict), collections.defaultdict(dict)
     for row in packing.pack(table(spark, texts), definition, 256).collect():
@@ -112,6 +113,20 @@ def test_packing_keeps_every_id_and_pads_nothing(spark, texts, name):
         assert sorted(window) == [sum(n for at, n in window.items() if at < offset) for offset in sorted(window)]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("slots", [16, 1 << 16])
+def test_pieces_have_the_ids_of_whole_texts(name, slots):
+    rng, definition = random.Random(slots), tokenizer_json(name)
+    stock = ["a", "The", "don't", "'s", " ", "  ", "\n", "\n\n", "\t", "\r\n", ".", ",", "...", "é", "\xa0", "\u2003", "\u3000", "、", "?!", "12", "x" * 30, "<|endoftext|>", "\x01", "\x1c", "\u0301", "Σ", "😀", "日本", "\x85", "’"]
+    texts = ["".join(rng.choices(stock, k=rng.randrange(25))) for _ in range(4000)]
+    encoder, tokenizer = PieceEncoder(definition, slots), Tokenizer.from_str(definition)
+    for at in range(0, len(texts), 800):
+        some = texts[at : at + 800]
+        ids, bounds = encoder.encode(pa.array(some), end=7)
+        want = [[*found.ids, 7] for found in tokenizer.encode_batch(some, add_special_tokens=False)]
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == want
+
+
 def test_token_store_round_trip(spark, texts):
     definition, path = tokenizer_json("byte_bpe_50k.json"), new_folder(spark, "store")
     token_store.write_store(table(spark, texts).repartition(3), definition, path, vocabulary=50257)
