@@ -40,7 +40,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts the rest into training sequences, with little memory, as earlier stages hold some."""
-    return pack(docs, tokenizer_json("word_bpe_49k.json"), remember=150_000)
+    return pack(docs, tokenizer_json("word_bpe_49k.json"), slots=1 << 19)
 
 
 STAGES = [
