@@ -269,13 +269,13 @@ def _find(batches: Iterator[pa.RecordBatch], known: tuple, settings: RetrievalSe
             for start, part, cosine in _candidates(words, index, settings.window):
                 text = int(np.searchsorted(words.first, start, "right")) - 1
                 item = int(index.passage[part])
-                key = doc_ids[text], item_ids[item]
+                key = at + text, item
                 share = best[key][3] if key in best else 0
                 # If enough of a long passage is there, then enough of one of its parts is.
                 if share == 1 or len(parts[part]) < len(passages[item]) and not _in_order(parts[part], words.hashes[slice(*_around(words, text, start, settings.window, settings.window))], settings.reworded):
                     continue
                 if (match := _match(words, text, start, passages[item], rare[item], settings)) and match[0] > share:
-                    best[key] = (*key, float(cosine), *match)
+                    best[key] = (doc_ids[text], item_ids[item], float(cosine), *match)
         if best:
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.int64()]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*best.values()), kinds)], names=[f.split()[0] for f in _FOUND.split(", ")])
@@ -346,7 +346,10 @@ def documents_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, settings: RetrievalSettings = RetrievalSettings()) -> DataFrame:
-    """The rows of ``docs`` without a benchmark passage, all columns as they are; null ids stay."""
-    found = benchmark_passages(docs, benchmark, settings).select(F.col("doc_id").alias("found_id")).where("found_id IS NOT NULL").distinct()
-    found = checkpointed(found, "contaminated")
-    return docs.join(found, docs["doc_id"] == found["found_id"], "left_anti")
+    """The rows of ``docs`` without a benchmark passage, all columns as they are.
+
+    Rows are known by their text, so those with a null or repeated id are judged like others.
+    """
+    texts = docs.select(F.xxhash64(docs["text"].cast("string")).alias("doc_id"), docs["text"])
+    found = checkpointed(benchmark_passages(texts, benchmark, settings).select("doc_id").distinct(), "contaminated")
+    return docs.join(found, F.xxhash64(docs["text"].cast("string")) == found["doc_id"], "left_anti")

@@ -171,11 +171,11 @@ def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     Of repeated rows one stays.  An id with several texts is judged text by text.
     """
     found = checkpointed(_labelled(docs, percent), "labelled")
-    own = F.xxhash64(F.col("text").cast("string"))
 
     def among(keys: DataFrame, how: str, rows: DataFrame = docs) -> DataFrame:
-        keys = checkpointed(keys.select(F.col("doc_id").alias("of"), F.col("text_id").alias("with")).distinct(), "keys")
-        return rows.join(keys, F.col("doc_id").cast("bigint").eqNullSafe(F.col("of")) & (own == F.col("with")), how)
+        keys = checkpointed(keys.select("doc_id", "text_id").distinct(), "keys")
+        same = rows["doc_id"].cast("bigint").eqNullSafe(keys["doc_id"]) & (F.xxhash64(rows["text"].cast("string")) == keys["text_id"])
+        return rows.join(keys, same, how)
 
     out = among(found.where("NOT kept"), "left_anti")
     repeated = found.where("kept").groupBy("doc_id", "text_id").count().where("count > 1")

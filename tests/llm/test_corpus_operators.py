@@ -199,6 +199,15 @@ def test_benchmark_passages_are_found_exact_and_reworded(spark):
     assert decontamination.clean_documents(table(spark, docs), benchmark).count() == 22
 
 
+def test_repeated_rows_are_found_repeatedly_and_rows_without_an_id_removed(spark):
+    passage = " ".join(prose(100, 30, 50_000))
+    docs = spark.createDataFrame([(1, passage)] * 4 + [(None, passage)] * 2 + [(None, "clean"), (2, "clean")], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, passage)], "item_id bigint, text string")
+    for parts in (1, 4):
+        assert decontamination.benchmark_passages(docs.repartition(parts), benchmark).count() == 6
+        assert [row["text"] for row in decontamination.clean_documents(docs.repartition(parts), benchmark).collect()] == ["clean"] * 2
+
+
 def test_long_passages_and_passages_of_many_documents_are_found(spark):
     long = [" ".join(prose(300 + i, 900, 50_000)) for i in range(4)]
     reworded = " ".join("other" if i % 6 == 5 else word for i, word in enumerate(long[3].split()))
