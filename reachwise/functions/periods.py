@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +39,14 @@ def window_bounds(as_of: dt.date | str | None) -> tuple[dt.date, dt.date]:
     return months_back(end, 12), end
 
 
+@dataclass(frozen=True)
+class Period:
+    """The time after midnight of ``after``, through midnight of ``through``; on days, the days after ``after``."""
+
+    after: dt.date
+    through: dt.date
+
+
 def date_lit(day: dt.date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
@@ -52,8 +61,12 @@ def in_trailing_year(col: Column | str, as_of, kind: str = "timestamp") -> Colum
     For timestamps the window runs from midnight a year earlier through
     midnight of ``as_of``, both inclusive, so a time after midnight on the run
     date is outside it.  Literal bounds let Parquet push the filter down.
+    A :class:`Period` in place of ``as_of`` is used as it is.
     """
     c = F.col(col) if isinstance(col, str) else col
+    if isinstance(as_of, Period):
+        bound = date_lit if kind == "date" else midnight_lit
+        return (c > bound(as_of.after)) & (c <= bound(as_of.through))
     start, end = window_bounds(as_of)
     if kind == "date":
         return c.between(date_lit(start), date_lit(end))

@@ -59,20 +59,32 @@ def text_types(texts: DataFrame, text: str, rule_set: str) -> DataFrame:
     )
 
 
-def with_message_type(df: DataFrame, text: str, rule_set: str, typed: bool = True,
-                      texts: DataFrame | None = None) -> DataFrame:
+def with_message_type(df: DataFrame, text: str, rule_set: str, typed: bool = True) -> DataFrame:
     """Add ``message_type`` by joining the typed distinct texts back on the text.
 
-    ``texts`` is the (filtered) source the distinct texts are taken from,
-    by default ``df`` itself; passing the scan rather than an aggregate of it
-    keeps the distinct step to one cheap map-side-combined pass.  The join is
-    broadcast when the typed texts are few, which adaptive execution measures
-    at run time.  Rows whose text no rule types are dropped; with
-    ``typed=False`` every row is kept with a NULL type.
+    The join is broadcast when the typed texts are few, which adaptive
+    execution measures at run time.  Rows whose text no rule types are
+    dropped; with ``typed=False`` every row is kept with a NULL type.
     """
     if not typed:
         return df.withColumn("message_type", F.lit(None).cast("string"))
-    return df.join(text_types(df if texts is None else texts, text, rule_set), text)
+    return df.join(text_types(df, text, rule_set), text)
+
+
+def typed_sums(rows: DataFrame, keys: list, text: str, rule_set: str, typed: bool = True, **sums) -> DataFrame:
+    """``sums`` of the rows of each combination of ``keys`` and message type, in one pass over the rows.
+
+    Rows are typed where they are read and then summed, so their texts never
+    enter the shuffle: an address leaves one row for each type, not one for
+    each subject it ever got.  Untyped rows are dropped after the sum, not by
+    a filter that Spark would push below it, as that would apply the keyword
+    rules to every row twice.  With ``typed=False`` all rows count, under a
+    NULL type.
+    """
+    kind = message_type(text, rule_set) if typed else F.lit(None).cast("string")
+    sums = {"typed_rows": F.count("message_type"), **sums}
+    out = rows.withColumn("message_type", kind).groupBy(*keys, "message_type").agg(*(column.alias(name) for name, column in sums.items()))
+    return (out.where("typed_rows > 0") if typed else out).drop("typed_rows")
 
 
 def first_conversion(sms_conversions: DataFrame, brand: str, as_of) -> DataFrame:
@@ -118,18 +130,16 @@ def sms_counts(sms_messages: DataFrame, sms_conversions: DataFrame, brand, as_of
                typed: bool = True) -> DataFrame:
     """SMS units per brand, address key and message type.
 
-    Sends are first counted per (brand, raw address, message id, name), then
+    Sends are first counted per (brand, raw address, message id, type), then
     marked converted by a join to the conversion keys (both sides
-    pre-aggregated) and typed through the distinct-name lookup, so neither
-    the keyword rules nor the joins ever see individual sends.
+    pre-aggregated), so the join never sees individual sends.
     """
     sends = sms_messages.where(
         F.col("brand").isin(*brand_list(brand)) & in_trailing_year("sent_at", as_of) & F.col("email").isNotNull()
     )
     keys = ["brand", "email", "message_id"]
-    per_key = sends.groupBy(*keys, "message_name").agg(F.count(F.lit(1)).alias("n"))
-    joined = per_key.join(converted_keys(sms_conversions, brand, as_of), keys, "left")
-    units = with_message_type(joined, "message_name", "sms", typed, texts=sends)
+    per_key = typed_sums(sends, keys, "message_name", "sms", typed, n=F.count(F.lit(1)))
+    units = per_key.join(converted_keys(sms_conversions, brand, as_of), keys, "left")
     return units.select(
         "brand",
         address_key("email").alias("address"),
@@ -157,8 +167,8 @@ def delivery_counts(email_deliveries: DataFrame, email_clicks: DataFrame, as_of,
                     count_once: bool = False) -> DataFrame:
     """Delivery-click pairs per address key and message type, counted by weight.
 
-    Deliveries take their click weights by delivery id, are summed per
-    (address, subject) and only then typed by subject.  With ``count_once`` a
+    Deliveries take their click weights by delivery id and are summed per
+    address and message type.  With ``count_once`` a
     delivery is one email however often it was clicked.
     """
     deliveries = email_deliveries.where(
@@ -168,11 +178,11 @@ def delivery_counts(email_deliveries: DataFrame, email_clicks: DataFrame, as_of,
     if count_once:
         weights = weights.select("delivery_id", F.lit(1).alias("click_rows"), F.least("clicked_rows", F.lit(1)).alias("clicked_rows"))
     joined = deliveries.join(weights, "delivery_id", "left")
-    per_text = joined.groupBy(address_key("email").alias("address"), "subject").agg(
-        F.sum(F.coalesce(F.col("click_rows"), F.lit(1))).cast("bigint").alias("received"),
-        F.sum(F.coalesce(F.col("clicked_rows"), F.lit(0))).cast("bigint").alias("clicked"),
+    typed_rows = typed_sums(
+        joined, [address_key("email").alias("address")], "subject", "email", typed,
+        received=F.sum(F.coalesce(F.col("click_rows"), F.lit(1))).cast("bigint"),
+        clicked=F.sum(F.coalesce(F.col("clicked_rows"), F.lit(0))).cast("bigint"),
     )
-    typed_rows = with_message_type(per_text, "subject", "email", typed, texts=deliveries)
     return typed_rows.select(
         no_brand().alias("brand"), "address", F.lit("delivery").alias("feed"), "message_type", "received", "clicked"
     )
@@ -201,12 +211,12 @@ def outbound_email(conversation_log: DataFrame, as_of, typed: bool = True) -> Da
 
 
 def conversation_counts(conversation_log: DataFrame, as_of, typed: bool = True) -> DataFrame:
-    """Outbound log rows summed per (address, subject), then typed by subject."""
+    """Outbound log rows summed per address and message type."""
     rows = outbound_rows(conversation_log, as_of).where(F.col("email").isNotNull())
-    per_text = rows.groupBy(address_key("email").alias("address"), "subject").agg(
-        F.count("delivered_at").alias("received"), F.count("clicked_at").alias("clicked")
+    typed_rows = typed_sums(
+        rows, [address_key("email").alias("address")], "subject", "email", typed,
+        received=F.count("delivered_at"), clicked=F.count("clicked_at"),
     )
-    typed_rows = with_message_type(per_text, "subject", "email", typed, texts=rows)
     return typed_rows.select(
         no_brand().alias("brand"), "address", F.lit("conversation").alias("feed"), "message_type", "received", "clicked"
     )

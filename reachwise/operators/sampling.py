@@ -11,19 +11,18 @@ Stratified split
     partitioning.
 
 SMOTE (Chawla et al., JAIR 16, 2002)
-    Each class is cut into blocks of at most ``block_size`` rows along a
-    seeded random projection (quantiles of the projection bound the blocks;
-    a class that fits in one block is searched exactly).  Within a block,
-    grouped by (class, block) and handled with NumPy in
-    ``applyInPandas``, every row's k nearest same-class neighbours are found
-    by unscaled Euclidean distance among the rows of its own and the two
-    adjacent blocks (so rows near a block edge still see their neighbours
-    across it), and synthetic rows ``x + u (n - x)``
-    are emitted round-robin over the block's rows until the block's share
-    of the class deficit is met.  Shares are apportioned on the driver from
-    the small (class, block) size table, so row counts are exact, and a large
-    share is split into ranges of at most ``shard_rows`` synthetic rows, each
-    emitted by its own task.
+    Each class is cut into blocks of at most ``block_size`` rows by their
+    places in the order of a seeded random projection (a class that fits in
+    one block is searched exactly).  Places come from cumulated counts, so no
+    task sees a whole class.  Within a block, grouped by (class, block) and
+    handled with NumPy in ``applyInPandas``, every row's k nearest same-class
+    neighbours are found by unscaled Euclidean distance among the rows of its
+    own and the two adjacent blocks (so rows near a block edge still see their
+    neighbours across it), and synthetic rows ``x + u (n - x)`` are emitted
+    round-robin over the block's rows until the block's share of the class
+    deficit is met.  Shares follow from the class sizes alone, so row counts
+    are exact, and a large share is split into ranges of at most
+    ``shard_rows`` synthetic rows, each emitted by its own task.
 """
 
 from __future__ import annotations
@@ -37,6 +36,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
 
+from reachwise.operators.ranking import with_places
+
 
 def holdout_size(n: int, share: float) -> int:
     """ceil(share * n), computed exactly for a decimal share."""
@@ -135,25 +136,6 @@ def _block_sampler(k: int, seed: int):
     return sample
 
 
-def _bounds_below(bounds: Column, value: Column, most: int) -> Column:
-    """How many of the sorted ``bounds`` (``most`` at most) lie below ``value``, by binary search."""
-    steps = F.array(*[F.lit(1 << i) for i in reversed(range(most.bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda low, step: F.when(F.get(bounds, low + step - 1) < value, low + step).otherwise(low))
-
-
-def _apportion(sizes: dict, need: int) -> dict:
-    """Split ``need`` over blocks in proportion to their sizes (largest remainder)."""
-    total = sum(sizes.values())
-    if total == 0 or need <= 0:
-        return {b: 0 for b in sizes}
-    exact = {b: Fraction(need * s, total) for b, s in sizes.items()}
-    out = {b: int(v) for b, v in exact.items()}
-    rest = need - sum(out.values())
-    for b in sorted(sizes, key=lambda b: (-(exact[b] - out[b]), b))[:rest]:
-        out[b] += 1
-    return out
-
-
 def smote(df: DataFrame, key: str = "customer_id", label: str = "target", features: str = "features",
           k: int = 5, seed: int = 42, block_size: int = 4096, shard_rows: int = 100_000) -> DataFrame:
     """Originals plus synthetic rows until every class has the largest class's size.
@@ -179,47 +161,30 @@ def smote(df: DataFrame, key: str = "customer_id", label: str = "target", featur
         F.zip_with(F.col("features"), F.array(*[F.lit(v) for v in direction]), lambda a, w: a * w),
         F.lit(0.0), lambda acc, v: acc + v,
     )
-    blocks_of = {t: max(1, math.ceil(n / block_size)) for t, n in sizes.items()}
-    # A billionth more or less, by a hash of the key, lets equal rows fall into different blocks.
-    nudge = F.xxhash64("customer_id", F.lit(seed)) / F.lit(float(1 << 63)) * 1e-9
-    staged = base.withColumn("_proj", proj + nudge * (F.abs(proj) + 1))
-    multi = [t for t, nb in blocks_of.items() if nb > 1]
-    bounds = {}
-    if multi:
-        # Exact quantiles of about 200 rows per block, picked by a hash of their values: the same
-        # rows, and so the same blocks, however the table is partitioned.
-        pick = F.pmod(F.xxhash64("customer_id", "features", F.lit(seed)), F.lit(1 << 20)) / F.lit(1 << 20)
-        q_row = staged.agg(*[
-            F.percentile(
-                F.when((F.col("target") == t) & (pick < 200 * blocks_of[t] / sizes[t]), F.col("_proj")),
-                F.array(*[F.lit(i / blocks_of[t]) for i in range(1, blocks_of[t])]),
-            ).alias(f"q{i}")
-            for i, t in enumerate(multi)
-        ]).first()
-        for i, t in enumerate(multi):
-            bounds[t] = list(q_row[f"q{i}"])
-    bound_rows = [(t, [float(v) for v in bounds.get(t, [])]) for t in sizes]
-    bound_df = spark.createDataFrame(bound_rows, "target int, _bounds array<double>")
-    staged = staged.join(F.broadcast(bound_df), "target").withColumn(
-        "_block", _bounds_below(F.col("_bounds"), F.col("_proj"), max(blocks_of.values()))
+    classes = spark.createDataFrame(
+        [(t, n, largest - n, max(1, math.ceil(n / block_size))) for t, n in sizes.items()],
+        "target int, _size bigint, _need bigint, _blocks bigint",
+    )
+    # Rows with equal features stand in the order of a hash, so that they spread over blocks.
+    staged = base.withColumn("_proj", proj).withColumn("_order", F.xxhash64("customer_id", F.lit(seed)))
+    if largest > block_size:
+        staged = with_places(staged, ["target"], ["_proj", "_order"]).withColumnRenamed("before", "_place").drop("total")
+    else:
+        staged = staged.withColumn("_place", F.lit(0))
+
+    def start(block: Column) -> Column:
+        """Where a block's even share of the class deficit starts."""
+        return F.floor(block * F.col("_need") / F.col("_blocks"))
+
+    blocks = staged.join(F.broadcast(classes), "target").withColumn("_block", F.floor(F.col("_place") * F.col("_blocks") / F.col("_size")))
+    last = F.least(F.col("_block") + 1, F.col("_blocks") - 1)
+    blocks = blocks.withColumn("_group", F.explode(F.sequence(F.greatest(F.col("_block") - 1, F.lit(0)), last)))
+    blocks = blocks.withColumn("_share", start(F.col("_group") + 1) - start(F.col("_group"))).where("_share > 0")
+    blocks = blocks.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_share") - 1, F.lit(shard_rows).cast("bigint"))))
+    blocks = blocks.select(
+        "customer_id", "target", "features", "_group", (F.col("_group") == F.col("_block")).alias("_core"),
+        F.floor(F.col("_from") / shard_rows).alias("_shard"), "_from", F.least(F.col("_share"), F.col("_from") + shard_rows).alias("_to"), "_order",
     )
-    block_sizes = staged.groupBy("target", "_block").agg(F.count(F.lit(1)).alias("n")).collect()
-    per_class: dict = {}
-    for r in block_sizes:
-        per_class.setdefault(r["target"], {})[r["_block"]] = r["n"]
-    shards = []
-    for t, bs in per_class.items():
-        for blk, n_need in _apportion(bs, largest - sizes[t]).items():
-            for i, start in enumerate(range(0, n_need, shard_rows)):
-                shards.append((t, blk, i, start, min(start + shard_rows, n_need)))
-    shard_df = spark.createDataFrame(shards, "target int, _group int, _shard int, _from bigint, _to bigint")
-    around = staged.select(
-        "customer_id", "target", "features", "_block",
-        F.explode(F.array(F.col("_block") - 1, F.col("_block"), F.col("_block") + 1)).alias("_group"),
-    ).withColumn("_core", F.col("_group") == F.col("_block"))
-    blocks = around.join(F.broadcast(shard_df), ["target", "_group"]).withColumn(
-        "_order", F.xxhash64(F.col("customer_id"), F.lit(seed))
-    ).select("customer_id", "target", "features", "_group", "_core", "_shard", "_from", "_to", "_order")
     synthetic = blocks.groupBy("target", "_group", "_shard").applyInPandas(
         _block_sampler(k, seed), SMOTE_SCHEMA
     )

@@ -109,11 +109,7 @@ def cohort_features(src: Sources, cohort: DataFrame, brand: str = DEFAULT_BRAND,
     """Promotional features built only from feed rows of the cohort's addresses."""
     restricted = CohortSources(src, cohort)
     canon, profile = build_inputs(restricted, brand, as_of)
-    table = feat.feature_table(canon, profile, "Promotional")
-    return table.select(
-        "customer_id", "email_received_count", "email_clicked_count", "sms_received", "sms_clicked",
-        "email_engagement_ratio", "sms_engagement_ratio", "preferred_channel", "preferred_channel_encoded",
-    )
+    return feat.feature_table(canon, profile, "Promotional")
 
 
 def household_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,17 @@ import hashlib
 import re
 from dataclasses import dataclass
 
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachwise import DEFAULT_BRAND
-from reachwise.functions.periods import DEFAULT_AS_OF
+from reachwise.functions.periods import DEFAULT_AS_OF, Period, as_date, date_lit
 from reachwise.functions.rules import PROMOTIONAL, TRIGGER
 from reachwise.operators import cascade as cas
+from reachwise.operators import engagement as eng
+from reachwise.operators import exploration, sales
+from reachwise.operators import features as feat
 from reachwise.operators.metrics import classification_report, summary_metrics
 from reachwise.operators.sampling import smote as smote_rows
 from reachwise.operators.sampling import stratified_split as split_rows
@@ -283,3 +287,87 @@ def out_of_time_evaluation(spark: SparkSession, data_dir: str, brand: str = DEFA
     scored = cas.score(scored_rows, gate, channel)
     pairs = scored.join(late.select("customer_id", F.col("preferred_channel").alias("truth")), "customer_id")
     return classification_report(pairs, "truth", "predicted_preferred_channel")
+
+
+# Exploring the inputs and comparing models ------------------------------------------------
+
+def feature_profile(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Missing values, spread and outliers of every model feature per channel label."""
+    return exploration.feature_profile(model_inputs(spark, data_dir, brand, as_of), cas.FEATURES)
+
+
+def feature_selection(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND, as_of=DEFAULT_AS_OF,
+                      max_correlation: float = 0.9, out_dir: str | None = None) -> DataFrame:
+    """Which model features to keep: constant ones and near-copies of earlier ones can go.
+
+    The correlation of every pair of features, and of each with engagement, is
+    written to ``out_dir``; ``engaged_correlation`` repeats the latter.
+    """
+    rows = checkpointed(model_inputs(spark, data_dir, brand, as_of), "model-inputs")
+    rows = rows.withColumn("engaged", cas.gate_target(F.col("target")))
+    path = out_dir or new_folder(spark, "correlations")
+    exploration.correlations(rows, [*cas.FEATURES, "engaged"]).write.parquet(path)
+    known = {frozenset((r["feature"], r["other"])): r["correlation"] for r in spark.read.parquet(path).collect()}  # one row per pair
+    chosen = exploration.select_features(cas.FEATURES, exploration.constant_columns(rows, cas.FEATURES), known, max_correlation)
+    return spark.createDataFrame(
+        [(*row, known[frozenset((row[0], "engaged"))]) for row in chosen],
+        "feature string, status string, redundant_with string, engaged_correlation double")
+
+
+def model_comparison(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND, as_of=DEFAULT_AS_OF,
+                     settings: cas.ModelSettings = cas.ModelSettings()) -> DataFrame:
+    """A majority baseline, a tree, a forest and the cascade on the same held-out customers."""
+    inputs = cas.model_inputs(_stored_table(spark, data_dir, brand, as_of)).where(F.col("target").isNotNull())
+    return compare_models(inputs, settings)
+
+
+def compare_models(inputs: DataFrame, settings: cas.ModelSettings) -> DataFrame:
+    """``candidate, test_rows, accuracy, f1_weighted`` of four ways to predict the four-way label.
+
+    One stratified split serves all of them, the cascade's oversampling included.
+    """
+    rows = checkpointed(split_rows(inputs, "customer_id", "target", TEST_SHARE, SEED), "comparison-split")
+    train, test = rows.where("split = 'train'").drop("split"), rows.where("split = 'test'").drop("split")
+    counts = train.groupBy("target").count().orderBy(F.col("count").desc(), "target").first()
+    found = {"majority": test.select("target", F.lit(counts["target"] if counts else None).cast("int").alias("prediction"))}
+
+    vectors = cas.as_vectors(train.select("target", cas.feature_array(train).alias("features")))
+    held_out = cas.as_vectors(test.select("target", cas.feature_array(test).alias("features")))
+    shape = {"maxDepth": settings.max_depth, "seed": settings.seed}
+    for name, model in (("decision_tree", DecisionTreeClassifier(**shape)), ("random_forest", RandomForestClassifier(numTrees=settings.max_iter, **shape))):
+        found[name] = model.fit(vectors).transform(held_out).select("target", F.col("prediction").cast("int").alias("prediction"))
+
+    gate = cas.fit_gate(cas.gate_rows(train), settings)
+    channel = cas.fit_channel(checkpointed(smote_rows(cas.channel_rows(train), seed=SEED)), settings)
+    scored = cas.score(test, gate, channel).select("customer_id", feat.encode_label(F.col("predicted_preferred_channel")).alias("prediction"))
+    found["cascade"] = test.select("customer_id", "target").join(scored, "customer_id").select("target", "prediction")
+
+    out = None
+    for name, pairs in found.items():
+        one = summary_metrics(checkpointed(pairs, name), "target", "prediction").select(F.lit(name).alias("candidate"), "*")
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
+def forecast_training_set(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND, cutoff="2024-12-31",
+                          label_end=DEFAULT_AS_OF) -> DataFrame:
+    """What was known about a customer at ``cutoff``, with the channel they responded to up to ``label_end``.
+
+    Features count each email once, so that clicks after the cut-off can't
+    change them, and later sales are left out throughout.  The target comes
+    from messages sent in the label period alone.  Customers not reached on both
+    channels in either period are absent.
+    """
+    return forecast_rows(Sources(spark, data_dir), brand, as_date(cutoff), as_date(label_end))
+
+
+def forecast_rows(src: Sources, brand: str, cutoff: dt.date, label_end: dt.date) -> DataFrame:
+    """:func:`forecast_training_set` over any tables."""
+    lines = src.sales_lines.where(F.col("txn_date") <= date_lit(cutoff))
+    summary = checkpointed(sales.sales_summary(lines, brand, cutoff), "sales-at-cutoff")
+    active = summary.where(F.col("l12m_net_sales") > 0).select("customer_id")
+    known = eng.engagement(src, brand, cutoff, active, count_once=True)
+    features = cas.model_inputs(feat.feature_table(known, sales.profile_from_summary(summary, cutoff), PROMOTIONAL)).drop("target")
+    later = eng.engagement(src, brand, Period(cutoff, label_end), active)
+    labels = feat.label_rows(feat.channel_counts(later, PROMOTIONAL)).select("customer_id", F.col("preferred_channel_encoded").alias("target"))
+    return features.join(labels, "customer_id")

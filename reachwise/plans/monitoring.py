@@ -26,36 +26,29 @@ def channel_engagement_trend(spark: SparkSession, data_dir: str, brand: str = DE
     Units follow the engagement feeds (same window, typing and clicked rules,
     before identity resolution); the month is that of the send, delivery or
     log row.  A falling ratio in one channel shows label drift before the
-    models see it.  Counts are summed per (month, address, text) before the
-    distinct texts are typed, as in the feeds themselves.
+    models see it.  Rows are typed and summed in one pass, as in the feeds
+    themselves.
     """
     src = Sources(spark, data_dir)
     sms_sends = src.sms_messages.where(
         (F.col("brand") == brand) & in_trailing_year("sent_at", as_of) & F.col("email").isNotNull()
     )
     conv = eng.converted_keys(src.sms_conversions, brand, as_of).drop("brand")
-    sms = eng.with_message_type(
-        sms_sends.join(conv, ["email", "message_id"], "left")
-        .groupBy(month("sent_at").alias("month"), "message_name")
-        .agg(F.count(F.lit(1)).alias("received"), F.count("converted").alias("clicked")),
-        "message_name", "sms", texts=sms_sends,
-    ).select("month", F.lit("sms").alias("feed"), "message_type", "received", "clicked")
+    sms = eng.typed_sums(
+        sms_sends.join(conv, ["email", "message_id"], "left"), [month("sent_at").alias("month")], "message_name", "sms",
+        received=F.count(F.lit(1)), clicked=F.count("converted"),
+    ).withColumn("feed", F.lit("sms"))
     deliveries = src.email_deliveries.where(in_trailing_year("delivered_at", as_of) & F.col("email").isNotNull())
     dj = deliveries.join(eng.click_weights(src.email_clicks), "delivery_id", "left")
-    delivery = eng.with_message_type(
-        dj.groupBy(month("delivered_at").alias("month"), "subject").agg(
-            F.sum(F.coalesce(F.col("click_rows"), F.lit(1))).alias("received"),
-            F.sum(F.coalesce(F.col("clicked_rows"), F.lit(0))).alias("clicked"),
-        ),
-        "subject", "email", texts=deliveries,
-    ).select("month", F.lit("delivery").alias("feed"), "message_type", "received", "clicked")
+    delivery = eng.typed_sums(
+        dj, [month("delivered_at").alias("month")], "subject", "email",
+        received=F.sum(F.coalesce(F.col("click_rows"), F.lit(1))), clicked=F.sum(F.coalesce(F.col("clicked_rows"), F.lit(0))),
+    ).withColumn("feed", F.lit("delivery"))
     log_rows = eng.outbound_rows(src.conversation_log, as_of).where(F.col("email").isNotNull())
-    log = eng.with_message_type(
-        log_rows.groupBy(month("created_at").alias("month"), "subject").agg(
-            F.count("delivered_at").alias("received"), F.count("clicked_at").alias("clicked")
-        ),
-        "subject", "email", texts=log_rows,
-    ).select("month", F.lit("conversation").alias("feed"), "message_type", "received", "clicked")
+    log = eng.typed_sums(
+        log_rows, [month("created_at").alias("month")], "subject", "email",
+        received=F.count("delivered_at"), clicked=F.count("clicked_at"),
+    ).withColumn("feed", F.lit("conversation"))
     sends = eng.windowed_campaign_sends(src.campaign_sends, as_of).where(F.col("email").isNotNull())
     cj = sends.join(eng.promo_activity(src.campaign_activity, brand, as_of).drop("brand"), "message_id")
     campaign = cj.groupBy(month("send_date").alias("month")).agg(

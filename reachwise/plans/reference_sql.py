@@ -10,7 +10,9 @@ scheduled run (brand 'KW', run date 2025-06-30).
 
 from __future__ import annotations
 
-from reachwise.functions.periods import as_date, window_bounds
+import datetime as dt
+
+from reachwise.functions.periods import Period, as_date, window_bounds
 from reachwise.functions.rules import RULE_SETS
 from reachwise.operators.audience import SUPPRESSION_POSITIONS
 from reachwise.sources.tables import SCHEMAS
@@ -39,11 +41,15 @@ def _typed(expr: str, rule_set: str) -> str:
 
 
 def _w_ts(as_of) -> str:
+    if isinstance(as_of, Period):
+        return f"BETWEEN TIMESTAMP '{as_of.after} 00:00:00.000001' AND TIMESTAMP '{as_of.through} 00:00:00'"
     start, end = window_bounds(as_of)
     return f"BETWEEN TIMESTAMP '{start} 00:00:00' AND TIMESTAMP '{end} 00:00:00'"
 
 
 def _w_date(as_of) -> str:
+    if isinstance(as_of, Period):
+        return f"BETWEEN DATE '{as_of.after + dt.timedelta(days=1)}' AND DATE '{as_of.through}'"
     start, end = window_bounds(as_of)
     return f"BETWEEN DATE '{start}' AND DATE '{end}'"
 
@@ -112,6 +118,8 @@ FROM m JOIN t USING (customer_id)
 
 
 def _active_ids(brand, as_of) -> str:
+    """The audience of a run date, or that at the start of a later period."""
+    as_of = as_of.after if isinstance(as_of, Period) else as_of
     return f"SELECT customer_id FROM ({active_customers(brand, as_of)})"
 
 
@@ -731,15 +739,49 @@ SELECT message_id, sends, activity_rows, sends * activity_rows AS credited_units
 FROM s JOIN a USING (message_id)
 """
 
-# The promotional table over one click per delivery and one activity row per campaign message.
-COUNT_ONCE_FEATURES = f"""
+def count_once_features(as_of="2025-06-30") -> str:
+    """The promotional table over one click per delivery and one activity row per campaign message."""
+    return f"""
 WITH one_click AS MATERIALIZED (SELECT delivery_id, max(clicked_at) AS clicked_at FROM email_clicks GROUP BY 1),
 one_activity AS MATERIALIZED (
   SELECT message_id, brand, email_type, max(event_at) AS event_at FROM campaign_activity
-  WHERE event_at {_w_ts('2025-06-30')} GROUP BY 1, 2, 3)
+  WHERE event_at {_w_ts(as_of)} GROUP BY 1, 2, 3)
 SELECT * FROM (
   WITH email_clicks AS (SELECT * FROM one_click), campaign_activity AS (SELECT * FROM one_activity)
-  SELECT * FROM ({PROMOTIONAL_FEATURES}))
+  SELECT * FROM ({features("Promotional", as_of=as_of)}))
+"""
+
+
+COUNT_ONCE_FEATURES = count_once_features()
+
+# Both clicked channels as bits: neither 0, email 1, sms 2, both 3.
+FORECAST_TRAINING_SET = f"""
+WITH known_lines AS MATERIALIZED (SELECT * FROM sales_lines WHERE txn_date <= DATE '2024-12-31'),
+known AS (SELECT * FROM (WITH sales_lines AS (SELECT * FROM known_lines) SELECT * FROM ({count_once_features("2024-12-31")}))),
+later AS ({channels("Promotional", as_of=Period(as_date("2024-12-31"), as_date("2025-06-30")))})
+SELECT customer_id, k.email_received_count, k.sms_received, total_items, returned_items, return_percentage,
+  online_items, online_percentage, discounted_items, discounted_percentage, avg_item_price,
+  CAST(l12m_net_sales AS DOUBLE) AS l12m_net_sales, recency, frequency, vintage_days,
+  CAST(CASE WHEN l.email_received_count <> 0 AND l.email_clicked_count > 0 THEN 1 ELSE 0 END
+    + CASE WHEN l.sms_received <> 0 AND l.sms_clicked > 0 THEN 2 ELSE 0 END AS INTEGER) AS target
+FROM known k JOIN later l USING (customer_id)
+"""
+
+FEATURE_PROFILE = f"""
+WITH inputs AS MATERIALIZED ({MODEL_INPUTS}),
+one AS (SELECT customer_id, target, COLUMNS(* EXCLUDE (customer_id, target))::DOUBLE FROM inputs),
+long AS (SELECT * FROM one UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (customer_id, target))))),
+ranked AS (
+  SELECT *, count(value) OVER (PARTITION BY feature, target ORDER BY value) AS reached,
+    count(value) OVER (PARTITION BY feature, target) AS known FROM long),
+marks AS (
+  SELECT feature, target, min(value) FILTER (WHERE 4 * reached >= known) AS q1,
+    min(value) FILTER (WHERE 2 * reached >= known) AS median, min(value) FILTER (WHERE 4 * reached >= 3 * known) AS q3
+  FROM ranked WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT feature, target, count(*) AS customers, count(*) - count(value) AS missing, avg(value) AS mean, min(value) AS minimum,
+  any_value(q1) AS q1, any_value(median) AS median, any_value(q3) AS q3, max(value) AS maximum,
+  count(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) - 1e-9 OR value > q3 + 1.5 * (q3 - q1) + 1e-9) AS outliers
+FROM long LEFT JOIN marks USING (feature, target) GROUP BY 1, 2
 """
 
 ENGAGEMENT_FUNNEL = f"""
@@ -798,6 +840,8 @@ BY_QUERY = {
     "purchase_attribution": PURCHASE_ATTRIBUTION,
     "campaign_fanout_report": CAMPAIGN_FANOUT_REPORT,
     "count_once_features": COUNT_ONCE_FEATURES,
+    "forecast_training_set": FORECAST_TRAINING_SET,
+    "feature_profile": FEATURE_PROFILE,
     "engagement_funnel": ENGAGEMENT_FUNNEL,
     "household_groups": HOUSEHOLD_GROUPS,
     "active_customers": active_customers(),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reachwise.operators import cascade as cas
 from reachwise.operators.metrics import classification_report, summary_metrics
-from reachwise.operators.sampling import _bounds_below, smote, stratified_split, holdout_size
+from reachwise.operators.sampling import smote, stratified_split, holdout_size
 from reachwise.plans.features import promotional_table
 from reachwise.sources import Sources
 
@@ -184,8 +184,14 @@ def test_smote_spreads_equal_rows_over_blocks(spark):
     assert {tuple(r[0]) for r in out.where("synthetic").select("features").distinct().collect()} == {(5.0, 5.0)}
 
 
-def test_binary_search_counts_the_bounds_below(spark):
-    bounds = [0.5 * i for i in range(11)]
-    df = spark.createDataFrame([(v, bounds[:n]) for v in (-1.0, 0.0, 0.2, 2.5, 4.9, 9.0) for n in (0, 1, 6, 11)], "v double, b array<double>")
-    for r in df.withColumn("below", _bounds_below(F.col("b"), F.col("v"), 12)).collect():
-        assert r["below"] == sum(b < r["v"] for b in r["b"])
+def test_neighbours_in_many_blocks_are_nearly_always_the_nearest(spark):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(3000, 2)) * [30.0, 1.0]
+    rows = [(i, 0, [0.0, 0.0]) for i in range(6000)] + [(6000 + i, 1, [float(v) for v in p]) for i, p in enumerate(points)]
+    out = smote(spark.createDataFrame(rows, "customer_id bigint, target int, features array<double>"), k=5, block_size=250)
+    made = np.array([r["features"] for r in out.where("synthetic").collect()])
+    assert len(made) == 3000
+    # A synthetic row between two near neighbours has a real row close by; one across a lost edge has not.
+    nearest = np.sqrt(((made[:, None] - points[None]) ** 2).sum(axis=2)).min(axis=1)
+    typical = np.sort(np.sqrt(((points[:, None] - points[None]) ** 2).sum(axis=2)), axis=1)[:, 5]
+    assert (nearest > np.quantile(typical, 0.999)).mean() < 0.01

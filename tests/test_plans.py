@@ -41,6 +41,18 @@ def test_window_and_brand_reach_the_scan(spark, sf001):
     assert "LessThanOrEqual(sent_at,2025-06-30T00:00)" in plan
 
 
+@pytest.mark.parametrize("job, feeds_read", [
+    (lambda s, d: feeds.sms_engagement(s, d, store=False), ["sms_messages"]),
+    (lambda s, d: feeds.delivery_engagement(s, d, store=False), ["email_deliveries"]),
+    (lambda s, d: feeds.conversation_engagement(s, d, store=False), ["conversation_log"]),
+    (lambda s, d: features.trigger_features(s, d, store=False), ["sms_messages", "email_deliveries", "conversation_log"]),
+    (lambda s, d: features.promotional_features(s, d, store=False), ["sms_messages", "email_deliveries", "conversation_log", "campaign_sends"]),
+])
+def test_each_feed_is_scanned_once(spark, sf001, job, feeds_read):
+    scans = [line for line in physical(job(spark, sf001)).splitlines() if "FileScan parquet" in line]
+    assert [sum(f"{feed}.parquet" in scan for scan in scans) for feed in feeds_read] == [1] * len(feeds_read)
+
+
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = physical(profiles.active_customers(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "sales_lines" in line][0]
