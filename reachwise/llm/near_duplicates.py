@@ -12,7 +12,7 @@ shared region are then compared with the region's hub, the class with the fewest
 shingles of its own, and those that even this leaves apart with the rest of the region,
 so nothing is lost in crowds.  Shingles that no other class has rule out most of these
 pairs unseen.  With a similarity of 0.85, four of four values agree in none of the 16
-orders in about one of 130,000 pairs; that is the only way to miss a link.
+orders in about one of 130,000 pairs (at 0.80, of 4,600); that is the only way to miss a link.
 """
 
 from __future__ import annotations
