@@ -29,8 +29,8 @@ def keep_passing_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    return without_near_duplicates(docs)
+    """Keeps one document of each group of near duplicates, which share four fifths of their shingles or more."""
+    return without_near_duplicates(docs, percent=80)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
