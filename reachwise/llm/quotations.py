@@ -17,10 +17,15 @@ from reachwise.llm.tables import once
 from reachwise.workspace import checkpointed
 
 _MARKS = r"^(?:[ \t]*>)+"
+#: A last line that ends with a colon, as in "They wrote:".
+_INTRODUCTION = r"(?:^|\n)[^\n]*:\s*$"
 
 
 def passages(text: Column) -> Column:
-    """The passages of a text, as an array of ``level`` and ``body``; level 0 is the message's own."""
+    """The passages of a text, as an array of ``level`` and ``body``; level 0 is the message's own.
+
+    A line that ends with a colon right before a deeper quote introduces it and is left out.
+    """
     lines = F.transform(
         F.split(F.coalesce(text.cast("string"), F.lit("")), "\r?\n"),
         lambda line: F.struct(F.regexp_count(F.regexp_extract(line, _MARKS, 0), F.lit(">")).alias("level"), F.regexp_replace(line, _MARKS + " ?", "").alias("line")),
@@ -29,8 +34,10 @@ def passages(text: Column) -> Column:
     def joined(lines: Column) -> Column:
         starts = F.filter(F.transform(lines, lambda line, i: F.when((i == 0) | (line["level"] != F.get(lines, i - 1)["level"]), i)), lambda i: i.isNotNull())
         ends = once(starts, lambda starts: F.zip_with(starts, F.slice(starts, 2, F.size(starts)), lambda a, b: F.struct(a.alias("a"), F.coalesce(b, F.size(lines)).alias("b"))))
+        level = lambda place: F.get(lines, place)["level"]
         body = lambda span: F.array_join(F.slice(lines, span["a"] + 1, span["b"] - span["a"])["line"], "\n")
-        return F.transform(ends, lambda span: F.struct(F.get(lines, span["a"])["level"].alias("level"), body(span).alias("body")))
+        said = lambda span: F.when(level(span["b"]) > level(span["a"]), F.regexp_replace(body(span), _INTRODUCTION, "")).otherwise(body(span))
+        return F.transform(ends, lambda span: F.struct(level(span["a"]).alias("level"), said(span).alias("body")))
 
     return once(lines, joined)
 

@@ -1,8 +1,8 @@
 """Allows or blocks URLs by rules on hosts and paths, and by boosted trees where no rule fits.
 
 The trees see only the URL: lengths, depth, the share of digits, entropy, parameters and
-how often labelled URLs with the same suffix are blocked.  They are trained on a bounded
-sample of labelled URLs.
+how often labelled URLs with the same suffix are blocked.  Those rates and the share of each
+verdict come from all labelled URLs; the trees are trained on a bounded sample of them.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ PAGE_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK
 
 @dataclass(frozen=True)
 class UrlSettings:
-    """``sample`` bounds the labelled URLs that the trees are trained on."""
+    """``sample`` bounds the labelled URLs that the trees are trained on, half of it for each verdict."""
 
     sample: int = 10_000
     trees: int = 20
@@ -81,18 +81,27 @@ def judged_urls(pages: DataFrame, rules: dict[str, str], settings: UrlSettings =
     ruled = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair))[F.col("rule")] if rules else F.lit(None).cast("string")
     rows = rows.withColumn("ruled", ruled)
     labelled = rows.where("ruled IS NOT NULL").withColumn("label", (F.col("ruled") == BLOCK).cast("double"))
-    sample = checkpointed(labelled.select("url", "host", "path", "suffix", "label").orderBy(F.xxhash64("url"), "url").limit(settings.sample), "labelled-urls")
-    total = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
-    if len(total) < 2:
-        verdict = F.coalesce("ruled", F.lit(BLOCK if 1.0 in total else ALLOW))
+    suffixes = checkpointed(labelled.groupBy("suffix").agg(F.sum("label").alias("blocked"), F.count("*").alias("n")), "suffixes")
+    blocked, n = suffixes.agg(F.sum("blocked"), F.sum("n")).first()
+    if not blocked or blocked == n:
+        verdict = F.coalesce("ruled", F.lit(BLOCK if blocked else ALLOW))
         return rows.select("page_id", "host", "path", "rule", verdict.alias("verdict"))
-    share = total[1.0] / sum(total.values())
-    # As many suffixes as the sample has, at most; their rates are drawn towards that of all.
-    suffixes = {row["suffix"]: (row["blocked"] + 10 * share) / (row["n"] + 10) for row in sample.groupBy("suffix").agg(F.sum("label").alias("blocked"), F.count("*").alias("n")).collect()}
-    rate = F.coalesce(F.create_map(*(F.lit(x) for pair in suffixes.items() for x in pair))[F.col("suffix")], F.lit(share))
-    features = _features(F.col("url"), F.col("host"), F.col("path"), rate).alias("features")
-    trees = GBTClassifier(maxIter=settings.trees, maxDepth=settings.depth, seed=settings.seed, maxBins=32).fit(sample.select("label", features))
-    judged = trees.transform(rows.select("page_id", "host", "path", "rule", "ruled", features))
+    share = blocked / n
+    # Rates of rare suffixes are drawn towards that of all.
+    rates = suffixes.select(F.col("suffix").alias("of"), ((F.col("blocked") + 10 * share) / (F.col("n") + 10)).alias("rate"))
+
+    def described(urls: DataFrame, *columns: str) -> DataFrame:
+        features = _features(F.col("url"), F.col("host"), F.col("path"), F.coalesce("rate", F.lit(share)))
+        return urls.join(rates, F.col("suffix") == F.col("of"), "left").select(*columns, features.alias("features"))
+
+    # A rare verdict has its full part of the sample; weights give it back its share.
+    distinct = labelled.select("url", "host", "path", "suffix", "label").distinct()
+    parts = [distinct.where(F.col("label") == label).orderBy(F.xxhash64("url"), "url").limit(settings.sample // 2) for label in (0.0, 1.0)]
+    sample = checkpointed(parts[0].unionByName(parts[1]), "labelled-urls")
+    taken = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
+    sample = sample.withColumn("weight", F.when(F.col("label") == 1, share / taken[1.0]).otherwise((1 - share) / taken[0.0]) * sum(taken.values()))
+    trees = GBTClassifier(maxIter=settings.trees, maxDepth=settings.depth, seed=settings.seed, maxBins=32, weightCol="weight").fit(described(sample, "label", "weight"))
+    judged = trees.transform(described(rows, "page_id", "host", "path", "rule", "ruled"))
     return judged.select("page_id", "host", "path", "rule", F.coalesce("ruled", F.when(F.col("prediction") == 1, BLOCK).otherwise(ALLOW)).alias("verdict"))
 
 

@@ -28,6 +28,8 @@ from reachwise.workspace import checkpointed, new_folder
 
 #: Ranges with a gap below ``GAP`` bytes are read together, up to ``READ`` bytes at once.
 GAP, READ = 64 << 10, 8 << 20
+#: Bytes of records that one task reads, on average.
+TASK = 16 << 20
 _DATE = "2025-01-01T00:00:00Z"
 _INDEX = "page_id bigint, url string, payload_digest string, file string, offset bigint, length bigint"
 _RECORDS = "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary"
@@ -102,7 +104,10 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """The records of the index rows given, read by joined byte ranges; no other part of the archives is touched."""
+    """The records of the index rows given, read by joined byte ranges; no other part of the archives is touched.
+
+    The number of tasks follows the length of the records, as the index itself is small.
+    """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -112,7 +117,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                     data = archive.read_at(end - start, start)
                 yield _batch([parse(data[offset - start : offset - start + length]) for offset, length in places], _RECORDS)
 
-    ordered = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // TASK
+    ordered = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(fetch, _RECORDS)
 
 

@@ -156,6 +156,16 @@ def test_warc_round_trip(spark):
     assert [row["page_id"] for row in warc.read_records(index.where("page_id = 4"), folder).collect()] == [4]
 
 
+def test_archives_are_read_by_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(warc, "TASK", 2_000)
+    pages = spark.range(60).selectExpr("id AS page_id", "'http://a/' AS url", "sha2(string(id), 512) AS html")
+    folder = new_folder(spark, "warc")
+    index = warc.write_archives(pages, folder)
+    read = warc.read_records(index, folder)
+    assert read.rdd.getNumPartitions() == 1 + sum(row["length"] for row in index.collect()) // 2_000 > 5
+    assert sorted(row["page_id"] for row in read.collect()) == list(range(60))
+
+
 def test_url_rules(spark):
     urls = ["HTTP://A.Example.ORG/en/12?x", "http://example.org/es/1", "http://x.com/de/", "http://notorg/", "http://org/", "no scheme", None, "http://y.net/a#b", "http://org"]
     rows = url_filter.judged_urls(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"), url_filter.PAGE_RULES).orderBy("page_id").collect()
@@ -164,6 +174,19 @@ def test_url_rules(spark):
     assert [row["verdict"] for row in rows[:5:2]] == ["block", "block", "allow"] and {row["verdict"] for row in rows} == {"allow", "block"}
 
 
+def test_trees_judge_urls_without_a_rule(spark):
+    # Made-up URLs: long numbers and many parameters mark what is blocked; one in fifty labelled ones is, and one is repeated often.
+    draw = random.Random(5)
+    good = lambda host: f"https://{host}/{draw.choice(['news', 'about', 'guide'])}/{draw.choice(['tea', 'rivers', 'maps'])}-{draw.randrange(90)}"
+    bad = lambda host: f"http://{host}/{draw.randrange(10**12, 10**13)}?" + "&".join(f"{c}={draw.randrange(10**6)}" for c in "abcd")
+    labelled = [good("fine.net") for _ in range(1_500)] + ["https://fine.net/"] * 1_000 + [bad("junk.net") for _ in range(50)]
+    unknown = [(good("else.net"), "allow") for _ in range(100)] + [(bad("else.net"), "block") for _ in range(100)]
+    urls = spark.createDataFrame(list(enumerate([*(url for url, _ in unknown), *labelled])), "page_id bigint, url string")
+    found = url_filter.judged_urls(urls, {"fine.net/": "allow", "junk.net/": "block"}, url_filter.UrlSettings(sample=400, trees=5))
+    got = {row["page_id"]: row["verdict"] for row in found.where("rule IS NULL").collect()}
+    assert sum(got[i] == verdict for i, (_, verdict) in enumerate(unknown)) >= 190
+
+
 def test_quotations_order_a_conversation(spark):
     # Made-up mail: each message quotes the ones before it.
     mail = [("t", "a", 1, "First question"), ("t", "b", 2, "> first  QUESTION\nAn answer\nin two lines"), ("t", "c", 3, "> > First question\n> An answer\n> in two lines\nThanks"), ("t", "d", 4, "Other"), ("t", "e", 5, "> Not there\nHm"), (None, None, None, None), ("t", "f", 6, "Thanks")]
@@ -185,6 +208,16 @@ def test_quotations_of_parts_and_of_repeated_messages(spark):
     assert {row["message_id"]: (row["parent_id"], row["depth"]) for row in found.collect()} == {
         "a": (None, 0), "b": ("a", 1), "c": ("b", 2), "d": ("c", 3), "e": ("a", 1), "f": ("e", 2), "g": ("f", 3), "h": ("e", 2),
     }
+    assert {row["own_text"] for row in found.where("message_id IN ('c', 'd')").collect()} == {"Where?", "Here.\n\nRegards"}
+
+
+def test_only_a_line_right_before_a_quote_introduces_it(spark):
+    # Made-up mail: colons that introduce a quote, and others.
+    mail = [("a", 1, "Bring these:\ntea\nmilk"), ("b", 2, "Hello\nAnn wrote:\n\n> Bring these:\n> tea\n> milk\nTwo things:\nsugar"), ("c", 3, "Note:")]
+    found = quotations.link_quotations(spark.createDataFrame([("t", *row) for row in mail], "thread string, message_id string, sent bigint, text string"))
+    assert {row["message_id"]: (row["parent_id"], row["own_text"]) for row in found.collect()} == {
+        "a": (None, "Bring these:\ntea\nmilk"), "b": ("a", "Hello\nTwo things:\nsugar"), "c": (None, "Note:"),
+    }
 
 
 def test_benchmark_passages_are_found_exact_and_reworded(spark):
