@@ -38,6 +38,33 @@ def feature_profile(rows: DataFrame, features: list[str], target: str = "target"
     )
 
 
+def feature_drift(training: DataFrame, scoring: DataFrame, features: list[str], most: float = 0.2, least: float = 1e-4) -> DataFrame:
+    """One row per feature: missing shares and how far its distribution moved from ``training`` to ``scoring``.
+
+    ``psi`` is the population stability index over bins that end at the exact
+    tenths of the known training values, with missing values as a bin of their
+    own; shares below ``least`` are taken as that.  ``drifted`` marks an index above
+    ``most``.  If either table is empty, all of these are NULL.
+    """
+    values = F.array(*(F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features))
+    both = training.select(F.lit("training").alias("run"), F.inline(values)).unionByName(scoring.select(F.lit("scoring").alias("run"), F.inline(values)))
+    counts = checkpointed(value_counts(both, ["run", "feature"], "value"), "value-counts")
+    tenths = {f"p{percent}": percent for percent in range(10, 100, 10)}
+    marks = exact_quantiles(counts.where("run = 'training'"), ["feature"], "value", **tenths)
+    marks = marks.select(F.col("feature").alias("of"), F.array_distinct(F.array(*tenths)).alias("cuts"))
+    below = F.size(F.filter("cuts", lambda cut: cut < F.col("value")))
+    binned = counts.join(marks, F.col("feature") == F.col("of"), "left").withColumn("bin", F.when(F.col("value").isNotNull(), below))
+    of_run = lambda run, column="n": F.coalesce(F.sum(F.when(F.col("run") == run, F.col(column))), F.lit(0))
+    bins = binned.groupBy("feature", "bin").agg(of_run("training").alias("t"), of_run("scoring").alias("s"))
+    totals = counts.groupBy(F.col("feature").alias("of")).agg(of_run("training").alias("all_t"), of_run("scoring").alias("all_s")).where("all_t > 0 AND all_s > 0")
+    shares = bins.join(totals, F.col("feature") == F.col("of")).select("feature", "bin", (F.col("t") / F.col("all_t")).alias("t"), (F.col("s") / F.col("all_s")).alias("s"))
+    t, s = F.greatest("t", F.lit(least)), F.greatest("s", F.lit(least))
+    missing = lambda share: F.coalesce(F.sum(F.when(F.col("bin").isNull(), F.col(share))), F.lit(0.0))
+    moved = shares.groupBy("feature").agg(missing("t").alias("train_missing"), missing("s").alias("score_missing"), F.sum((s - t) * F.ln(s / t)).alias("psi"))
+    named = training.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    return named.join(moved, "feature", "left").withColumn("drifted", F.col("psi") > most)
+
+
 def correlations(rows: DataFrame, columns: list[str]) -> DataFrame:
     """``feature, other, correlation`` for every pair of ``columns``, from a single pass over the rows.
 

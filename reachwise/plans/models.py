@@ -314,6 +314,13 @@ def feature_selection(spark: SparkSession, data_dir: str, brand: str = DEFAULT_B
         "feature string, status string, redundant_with string, engaged_correlation double")
 
 
+def feature_drift(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND, train_as_of="2024-12-31",
+                  score_as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Whether the model features are still distributed as on the day whose data the models learned from."""
+    training, scoring = (model_inputs(spark, data_dir, brand, day) for day in (train_as_of, score_as_of))
+    return exploration.feature_drift(training, scoring, cas.FEATURES)
+
+
 def model_comparison(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND, as_of=DEFAULT_AS_OF,
                      settings: cas.ModelSettings = cas.ModelSettings()) -> DataFrame:
     """A majority baseline, a tree, a forest and the cascade on the same held-out customers."""

@@ -560,14 +560,18 @@ SELECT CAST(customer_id AS VARCHAR) AS CUSTOMER_ID, CAST(txn_id AS VARCHAR) AS T
 FROM sales_lines
 """
 
-MODEL_INPUTS = f"""
+def model_inputs(as_of="2025-06-30") -> str:
+    return f"""
 SELECT customer_id, email_received_count, sms_received, total_items, returned_items, return_percentage,
   online_items, online_percentage, discounted_items, discounted_percentage, avg_item_price,
   CAST(l12m_net_sales AS DOUBLE) AS l12m_net_sales, recency, frequency, vintage_days,
   preferred_channel_encoded AS target
-FROM ({PROMOTIONAL_FEATURES})
+FROM ({features("Promotional", as_of=as_of)})
 """
 
+
+MODEL_INPUTS = model_inputs()
+
 ALL_BRAND_FEATURES = "\nUNION ALL\n".join(
     f"SELECT '{brand}' AS brand, '{name}' AS message_type, customer_id, email_received_count, email_clicked_count, "
     f"sms_received, sms_clicked, preferred_channel_encoded FROM ({features(mt, brand)})"
@@ -836,7 +840,98 @@ SELECT p.order_id, p.customer_id, CASE WHEN r.responded_at >= p.purchased_at - I
 FROM bought p ASOF LEFT JOIN responses r ON p.customer_id = r.customer_id AND p.purchased_at >= r.responded_at
 """
 
+FEATURE_DRIFT = f"""
+WITH t AS MATERIALIZED ({model_inputs("2024-12-31")}), s AS MATERIALIZED ({MODEL_INPUTS}),
+one AS (
+  SELECT run, COLUMNS(* EXCLUDE (run, customer_id, target))::DOUBLE FROM (SELECT 't' AS run, * FROM t UNION ALL SELECT 's', * FROM s)),
+long AS (SELECT * FROM one UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (run))))),
+ranked AS (
+  SELECT feature, value, count(*) OVER (PARTITION BY feature ORDER BY value) AS reached, count(*) OVER (PARTITION BY feature) AS known
+  FROM long WHERE run = 't' AND value IS NOT NULL),
+cuts AS (
+  SELECT DISTINCT feature, cut FROM (
+    SELECT feature, p, min(value) AS cut FROM ranked, range(10, 100, 10) AS tenths(p) WHERE 100 * reached >= p * known GROUP BY 1, 2)),
+listed AS (SELECT feature, list(cut) AS cuts FROM cuts GROUP BY 1),
+bins AS (
+  SELECT feature, CASE WHEN value IS NOT NULL THEN len(list_filter(coalesce(cuts, []), lambda c: c < value)) END AS bin,
+    count(*) FILTER (run = 't') / (SELECT count(*) FROM t) AS t, count(*) FILTER (run = 's') / (SELECT count(*) FROM s) AS s
+  FROM long LEFT JOIN listed USING (feature) GROUP BY 1, 2)
+SELECT feature, coalesce(sum(t) FILTER (bin IS NULL), 0) AS train_missing, coalesce(sum(s) FILTER (bin IS NULL), 0) AS score_missing,
+  sum((greatest(s, 0.0001) - greatest(t, 0.0001)) * ln(greatest(s, 0.0001) / greatest(t, 0.0001))) AS psi, psi > 0.2 AS drifted
+FROM bins GROUP BY 1
+"""
+
+# The preference sees no click or sale after the cut-off; the follow-up counts every email once.
+PREFERENCE_BACKTEST = f"""
+WITH k_clicks AS MATERIALIZED (SELECT * FROM email_clicks WHERE clicked_at <= TIMESTAMP '2024-12-31'),
+k_log AS MATERIALIZED (
+  SELECT * REPLACE (CASE WHEN clicked_at <= TIMESTAMP '2024-12-31' THEN clicked_at END AS clicked_at) FROM conversation_log),
+k_sends AS MATERIALIZED (
+  SELECT * REPLACE (CASE WHEN click_date <= DATE '2024-12-31' THEN click_date END AS click_date) FROM campaign_sends),
+k_lines AS MATERIALIZED (SELECT * FROM sales_lines WHERE txn_date <= DATE '2024-12-31'),
+preferred AS MATERIALIZED (SELECT * FROM (
+  WITH email_clicks AS (SELECT * FROM k_clicks), conversation_log AS (SELECT * FROM k_log),
+    campaign_sends AS (SELECT * FROM k_sends), sales_lines AS (SELECT * FROM k_lines)
+  SELECT customer_id, preferred_channel FROM ({features("Promotional", as_of="2024-12-31")}))),
+one_click AS MATERIALIZED (SELECT delivery_id, max(clicked_at) AS clicked_at FROM email_clicks GROUP BY 1),
+one_activity AS MATERIALIZED (
+  SELECT message_id, brand, email_type, max(event_at) AS event_at FROM campaign_activity
+  WHERE event_at {_w_ts(Period(as_date("2024-12-31"), as_date("2025-06-30")))} GROUP BY 1, 2, 3),
+later AS (SELECT * FROM (
+  WITH email_clicks AS (SELECT * FROM one_click), campaign_activity AS (SELECT * FROM one_activity)
+  SELECT * FROM ({channels("Promotional", as_of=Period(as_date("2024-12-31"), as_date("2025-06-30")), population="any")}))),
+both_channels AS (
+  SELECT preferred_channel, 'email' AS channel, email_received_count AS r, email_clicked_count AS c FROM preferred LEFT JOIN later USING (customer_id)
+  UNION ALL SELECT preferred_channel, 'sms', sms_received, sms_clicked FROM preferred LEFT JOIN later USING (customer_id))
+SELECT preferred_channel, channel, preferred_channel NOT IN ('both', channel) AS withheld, count(*) AS customers,
+  CAST(coalesce(sum(r), 0) AS BIGINT) AS received, CAST(coalesce(sum(c), 0) AS BIGINT) AS clicked
+FROM both_channels GROUP BY 1, 2
+"""
+
+CONTACT_PRESSURE_REPORT = f"""
+WITH book AS (
+  SELECT DISTINCT customer_id, {_key('email')} AS address FROM customer_emails WHERE customer_id IS NOT NULL AND {_key('email')} <> ''),
+m AS (
+  SELECT 'sms' AS channel, email, sent_at AS sent, (email, message_id) IN (SELECT (email, message_id) FROM sms_conversions WHERE email IS NOT NULL) AS responded
+  FROM (SELECT DISTINCT * FROM sms_messages) WHERE sent_at {_w_ts('2025-06-30')} AND email IS NOT NULL
+  UNION ALL
+  SELECT 'email', email, delivered_at, delivery_id IN (SELECT delivery_id FROM email_clicks WHERE clicked_at IS NOT NULL)
+  FROM (SELECT DISTINCT * FROM email_deliveries) WHERE delivered_at {_w_ts('2025-06-30')}
+  UNION ALL
+  SELECT 'email', email, created_at, clicked_at IS NOT NULL FROM (SELECT DISTINCT * FROM conversation_log) WHERE {_outbound('2025-06-30')}
+  UNION ALL
+  SELECT 'email', email, CAST(send_date AS TIMESTAMP), click_date IS NOT NULL
+  FROM (SELECT DISTINCT * FROM campaign_sends) WHERE send_date {_w_date('2025-06-30')}),
+p AS (
+  SELECT customer_id, channel, sent, responded, count(*) OVER (
+    PARTITION BY customer_id ORDER BY sent RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS earlier
+  FROM m JOIN book ON {_key('m.email')} = book.address)
+SELECT channel, CAST(least(earlier, 10) AS INTEGER) AS pressure, count(*) AS messages, count(*) FILTER (responded) AS responses,
+  count(*) FILTER (responded) / count(*) AS response_rate, count(DISTINCT customer_id) AS customers
+FROM p WHERE sent >= TIMESTAMP '2024-07-07' GROUP BY 1, 2
+"""
+
+WIN_BACK_AUDIENCE = f"""
+WITH visits AS (
+  SELECT DISTINCT customer_id, CAST(purchased_at AS DATE) AS day FROM purchases
+  WHERE brand = 'KW' AND purchased_at <= TIMESTAMP '2025-06-30' AND customer_id IS NOT NULL),
+gaps AS (SELECT *, day - lag(day) OVER (PARTITION BY customer_id ORDER BY day) AS gap FROM visits),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY gap NULLS LAST) AS place, count(gap) OVER (PARTITION BY customer_id) AS n FROM gaps),
+rhythm AS (
+  SELECT customer_id, max(day) AS last_visit, CAST(max(gap) FILTER (place = (n + 1) // 2) AS INTEGER) AS usual_gap,
+    CAST(DATE '2025-06-30' - max(day) AS INTEGER) AS days_since
+  FROM placed WHERE n >= 2 GROUP BY 1)
+SELECT customer_id, last_visit, usual_gap, days_since, preferred_channel
+FROM rhythm LEFT JOIN ({TRIGGER_FEATURES}) USING (customer_id)
+WHERE days_since > 2 * usual_gap AND customer_id NOT IN (SELECT customer_id FROM ({SUPPRESSED_CUSTOMERS}))
+"""
+
 BY_QUERY = {
+    "feature_drift": FEATURE_DRIFT,
+    "preference_backtest": PREFERENCE_BACKTEST,
+    "contact_pressure_report": CONTACT_PRESSURE_REPORT,
+    "win_back_audience": WIN_BACK_AUDIENCE,
     "purchase_attribution": PURCHASE_ATTRIBUTION,
     "campaign_fanout_report": CAMPAIGN_FANOUT_REPORT,
     "count_once_features": COUNT_ONCE_FEATURES,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reachwise.operators import cascade as cas
-from reachwise.operators.exploration import constant_columns, correlations, feature_profile, select_features
+from reachwise.operators.exploration import constant_columns, correlations, feature_drift, feature_profile, select_features
 from reachwise.operators.ranking import exact_quantiles, value_counts, with_places
 from reachwise.plans.models import compare_models
 
@@ -104,3 +104,13 @@ def test_candidates_share_their_held_out_rows(spark):
     assert got["majority"]["accuracy"] == pytest.approx(share)
     assert got["majority"]["f1_weighted"] == pytest.approx(share * 2 * share / (1 + share))
     assert all(got[name]["accuracy"] > 0.8 for name in ("decision_tree", "random_forest", "cascade"))
+
+
+def test_drift_is_zero_for_equal_inputs_and_null_without_any(spark):
+    rows = spark.createDataFrame([(1.0, None), (2.0, None), (2.0, 5), (None, 5)], "a double, b int")
+    moved = lambda one, other: {row["feature"]: tuple(row)[1:] for row in feature_drift(one, other, ["a", "b"]).collect()}
+    assert moved(rows, rows) == {"a": (0.25, 0.25, 0.0, False), "b": (0.5, 0.5, 0.0, False)}
+    assert moved(rows, rows.limit(0)) == moved(rows.limit(0), rows) == {"a": (None,) * 4, "b": (None,) * 4}
+    index, drifted = moved(rows, rows.where("a = 2"))["a"][2:]
+    halves = (1 - 0.5) * math.log(1 / 0.5) + 2 * (1e-4 - 0.25) * math.log(1e-4 / 0.25)
+    assert math.isclose(index, halves) and drifted
