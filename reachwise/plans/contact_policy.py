@@ -70,14 +70,15 @@ def sent_messages(src: Sources, as_of) -> DataFrame:
     """``email, at, channel, responded``: each message of the trailing year once, whatever the brand.
 
     Rows that are equal in every column are one message; long texts are compared
-    by their digest, so that only it is shuffled.
+    by their digest, so that only it is shuffled.  SMS and deliveries are partitioned
+    once, by what they share with their responses, for both steps.
     """
     digest = lambda text: F.unhex(F.md5(text)).alias(text)
     sms = src.sms_messages.where(in_trailing_year("sent_at", as_of) & F.col("email").isNotNull())
-    sms = sms.select("email", "message_id", digest("message_name"), "brand", "sent_at").distinct()
+    sms = sms.select("email", "message_id", digest("message_name"), "brand", "sent_at").repartition("email", "message_id").distinct()
     converted = src.sms_conversions.select("email", "message_id", F.lit(True).alias("responded")).distinct()
     delivered = src.email_deliveries.where(in_trailing_year("delivered_at", as_of) & F.col("email").isNotNull())
-    delivered = delivered.select("delivery_id", "email", digest("subject"), "delivered_at").distinct()
+    delivered = delivered.select("delivery_id", "email", digest("subject"), "delivered_at").repartition("delivery_id").distinct()
     clicked = src.email_clicks.where("clicked_at IS NOT NULL").select("delivery_id", F.lit(True).alias("responded")).distinct()
     log = eng.outbound_rows(src.conversation_log, as_of).where(F.col("email").isNotNull()).withColumn("subject", digest("subject")).distinct()
     sends = eng.windowed_campaign_sends(src.campaign_sends, as_of).where(F.col("email").isNotNull()).distinct()
@@ -104,10 +105,9 @@ def contact_pressure_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     """
     src = Sources(spark, data_dir)
     start, _ = window_bounds(as_of)
-    sent = sent_messages(src, as_of).groupBy(address_key("email").alias("address"), "at", "channel").agg(
-        F.count(F.lit(1)).alias("messages"), F.count_if("responded").alias("responses"))
+    sent = sent_messages(src, as_of).withColumn("address", address_key("email"))
     book = eng.address_book(src.customer_emails).where("address != '' AND customer_id IS NOT NULL").distinct()
-    got = sent.join(book, "address").groupBy("customer_id", "at", "channel").agg(F.sum("messages").alias("messages"), F.sum("responses").alias("responses"))
+    got = sent.join(book, "address").groupBy("customer_id", "at", "channel").agg(F.count(F.lit(1)).alias("messages"), F.count_if("responded").alias("responses"))
     got = checkpointed(got, "messages")
 
     times = got.groupBy("customer_id", "at").agg(F.sum("messages").alias("n"))
