@@ -35,14 +35,23 @@ def upper_case_strings(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def _has_broken_lines(spark: SparkSession, folder: str, sep: str, line_sep: str, **files) -> bool:
+    """Whether some line of the parts may not be one whole record: a quote stays open, or the line is blank."""
+    whole = rf'(^|\Q{sep}\E)"[^"\\]*"(?=\Q{sep}\E|\z)'
+    rest = F.regexp_replace("value", F.lit(whole), F.lit(""))
+    lines = spark.read.text(folder, lineSep=line_sep, **files)
+    return not lines.where(rest.rlike(r'["\r]') | F.col("value").rlike(r"^[\x00-\x20]*\z")).isEmpty()
+
+
 def read_delimited(spark: SparkSession, folder: str, schema: StructType | str, sep: str = "|",
                    header: bool = False, line_sep: str = "\n") -> DataFrame:
     """All ``.csv`` and ``.csv.gz`` parts of a folder, parsed with ``schema``.
 
     Leading and trailing whitespace is kept; an unquoted empty field is
     NULL and a quoted empty field is the blank string.  Quoted values may hold
-    line breaks, so a part is read by one task: keep parts moderate in size.
+    line breaks; only then is a part read by one task, else several share it.
     """
+    files = {"pathGlobFilter": "{*.csv,*.csv.gz}", "recursiveFileLookup": True}
     return (
         spark.read.options(timestampNTZFormat=TIMESTAMP_TEXT, timestampFormat=TIMESTAMP_TEXT)
         .csv(
@@ -51,12 +60,11 @@ def read_delimited(spark: SparkSession, folder: str, schema: StructType | str, s
             sep=sep,
             header=header,
             nullValue=NULL_MARKER,
-            multiLine=True,
+            multiLine=_has_broken_lines(spark, folder, sep, line_sep, **files),
             lineSep=line_sep,
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
-            pathGlobFilter="{*.csv,*.csv.gz}",
-            recursiveFileLookup=True,
+            **files,
         )
     )
 

@@ -163,3 +163,18 @@ def test_stream_state_refuses_other_parameters(spark, tmp_path):
     assert st.stream_first_conversion(spark, convs, "KW", "2025-06-30", state).count() == first
     with pytest.raises(ValueError, match="another folder"):
         st.stream_first_conversion(spark, convs, "LX", DEFAULT_AS_OF, state)
+
+
+def test_one_delimited_part_is_read_by_several_tasks_unless_values_hold_line_breaks(spark, tmp_path):
+    schema = "id bigint, name string"
+    texts = {"plain": ["a", "", None, "b,c"], "broken": ["a", 'x\n"y', "", None]}
+    for name, values in texts.items():
+        rows = spark.createDataFrame([(i, values[i % 4]) for i in range(4000)], schema)
+        files.write_single_csv(rows, str(tmp_path / name))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+        try:
+            back = read_delimited(spark, str(tmp_path / name), schema, sep=",")
+            assert (back.rdd.getNumPartitions() > 1) == (name == "plain")
+            assert sorted(map(repr, back.collect())) == sorted(map(repr, rows.collect()))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
