@@ -96,6 +96,18 @@ def _in_order(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.assign(_ties=ties).sort_values(["_order", "_ties"]).drop(columns="_ties")
 
 
+def _smallest(d: np.ndarray, k: int) -> np.ndarray:
+    """The places of each row's ``k`` smallest values, in their order, equal ones by place; no row is sorted whole."""
+    d = np.nan_to_num(d, nan=np.inf, posinf=np.inf)
+    limit = np.partition(d, k - 1, axis=1)[:, k - 1:k]
+    near = d <= limit
+    if near.sum() > k * len(d):
+        below, tied = d < limit, d == limit
+        near = below | tied & (np.cumsum(tied, axis=1) <= k - below.sum(axis=1, keepdims=True))
+    places = np.nonzero(near)[1].reshape(len(d), k)
+    return np.take_along_axis(places, np.argsort(np.take_along_axis(d, places, axis=1), axis=1, kind="stable"), axis=1)
+
+
 def _block_sampler(k: int, seed: int):
     def sample(pdf: pd.DataFrame) -> pd.DataFrame:
         first, last = int(pdf["_from"].iloc[0]), int(pdf["_to"].iloc[0])
@@ -116,13 +128,14 @@ def _block_sampler(k: int, seed: int):
         if kk <= 0:
             synth = x[origins].copy()
         else:
+            used = np.unique(origins)
             neighbours = np.empty((b, kk), dtype=np.int64)
             sq = (candidates * candidates).sum(axis=1)
-            for lo in range(0, b, 512):
-                hi = min(lo + 512, b)
-                d = sq[lo:hi, None] + sq[None, :] - 2.0 * x[lo:hi] @ candidates.T
-                d[np.arange(hi - lo), np.arange(lo, hi)] = np.inf
-                neighbours[lo:hi] = np.argsort(d, axis=1, kind="stable")[:, :kk]
+            for lo in range(0, len(used), 512):
+                rows = used[lo:lo + 512]
+                d = sq[rows, None] + sq[None, :] - 2.0 * x[rows] @ candidates.T
+                d[np.arange(len(rows)), rows] = np.inf
+                neighbours[rows] = _smallest(d, kk)
             pick = neighbours[origins, rng.integers(0, kk, size=need)]
             u = rng.random(need)[:, None]
             synth = x[origins] + u * (candidates[pick] - x[origins])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reachwise.operators import cascade as cas
 from reachwise.operators.metrics import classification_report, summary_metrics
-from reachwise.operators.sampling import smote, stratified_split, holdout_size
+from reachwise.operators.sampling import _smallest, smote, stratified_split, holdout_size
 from reachwise.plans.features import promotional_table
 from reachwise.sources import Sources
 
@@ -195,3 +195,10 @@ def test_neighbours_in_many_blocks_are_nearly_always_the_nearest(spark):
     nearest = np.sqrt(((made[:, None] - points[None]) ** 2).sum(axis=2)).min(axis=1)
     typical = np.sort(np.sqrt(((points[:, None] - points[None]) ** 2).sum(axis=2)), axis=1)[:, 5]
     assert (nearest > np.quantile(typical, 0.999)).mean() < 0.01
+
+
+def test_nearest_places_equal_those_of_a_stable_sort():
+    rng = np.random.default_rng(5)
+    for distances in (rng.random((40, 300)), rng.integers(0, 4, (40, 300)).astype(float), np.ones((3, 9))):
+        for k in (1, 5):
+            assert (_smallest(distances, k) == np.argsort(distances, axis=1, kind="stable")[:, :k]).all()
