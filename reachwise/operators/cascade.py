@@ -10,6 +10,7 @@ position.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -77,13 +78,24 @@ def as_vectors(df: DataFrame) -> DataFrame:
     return df.withColumn("features", array_to_vector("features")).withColumn("label", F.col("target").cast("double"))
 
 
+def spread(rows: DataFrame, least: int = 10_000, most: int = 1_000_000) -> DataFrame:
+    """The rows dealt evenly over the cores, with ``least`` to ``most`` rows in a partition where there are enough.
+
+    Boosting passes over its rows some hundred times.  Stored rows come back in
+    one partition for each row group, which may leave most cores without any.
+    """
+    count = rows.count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(1, min(cores, math.ceil(count / least)), math.ceil(count / most)))
+
+
 def fit_gate(train: DataFrame, settings: ModelSettings = ModelSettings()) -> GBTClassificationModel:
     gbt = GBTClassifier(
         featuresCol="features", labelCol="label", predictionCol="gate_prediction",
         maxIter=settings.max_iter, maxDepth=settings.max_depth, stepSize=settings.step_size, seed=settings.seed,
     )
     gbt.setRawPredictionCol("gate_raw").setProbabilityCol("gate_probability")
-    return gbt.fit(as_vectors(train))
+    return gbt.fit(as_vectors(spread(train)))
 
 
 def fit_channel(train: DataFrame, settings: ModelSettings = ModelSettings()) -> OneVsRestModel:
@@ -91,7 +103,7 @@ def fit_channel(train: DataFrame, settings: ModelSettings = ModelSettings()) ->
                         stepSize=settings.step_size, seed=settings.seed)
     ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label",
                     predictionCol="channel_prediction", parallelism=3)
-    return ovr.fit(as_vectors(train))
+    return ovr.fit(as_vectors(spread(train)))
 
 
 def predict_gate(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:

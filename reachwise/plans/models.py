@@ -31,7 +31,7 @@ from reachwise.sinks import files
 from reachwise.sinks.stage import read_newest, stage_root, write_version
 from reachwise.sinks.tables import publish_as_strings
 from reachwise.sources import Sources
-from reachwise.workspace import checkpointed, fixed_folder, new_folder
+from reachwise.workspace import checkpointed, fixed_folder, new_folder, side_by_side
 
 SEED = 42
 TEST_SHARE = 0.3
@@ -63,17 +63,20 @@ def fit_cascade(table: DataFrame, settings: cas.ModelSettings = cas.ModelSetting
                 test_share: float = TEST_SHARE, seed: int = SEED) -> CascadeFit:
     """Split, oversample, fit and evaluate both stages on one feature table."""
     inputs = cas.model_inputs(table)
-    gate_split = checkpointed(split_rows(cas.gate_rows(inputs), "customer_id", "target", test_share, seed))
-    gate_train = gate_split.where(F.col("split") == "train")
-    gate_test = gate_split.where(F.col("split") == "test")
-    gate = cas.fit_gate(gate_train, settings)
-    gate_pred = checkpointed(cas.predict_gate(gate, gate_test))
-
-    chan_split = checkpointed(split_rows(cas.channel_rows(inputs), "customer_id", "target", test_share, seed))
-    chan_train = checkpointed(smote_rows(chan_split.where(F.col("split") == "train"), seed=seed))
-    chan_test = chan_split.where(F.col("split") == "test")
-    channel = cas.fit_channel(chan_train, settings)
-    chan_pred = checkpointed(cas.predict_channel(channel, chan_test))
+
+    def gate_stage():
+        split = checkpointed(split_rows(cas.gate_rows(inputs), "customer_id", "target", test_share, seed))
+        train = split.where(F.col("split") == "train")
+        model = cas.fit_gate(train, settings)
+        return model, train, checkpointed(cas.predict_gate(model, split.where(F.col("split") == "test")))
+
+    def channel_stage():
+        split = checkpointed(split_rows(cas.channel_rows(inputs), "customer_id", "target", test_share, seed))
+        train = checkpointed(smote_rows(split.where(F.col("split") == "train"), seed=seed))
+        model = cas.fit_channel(train, settings)
+        return model, train, checkpointed(cas.predict_channel(model, split.where(F.col("split") == "test")))
+
+    (gate, gate_train, gate_pred), (channel, chan_train, chan_pred) = side_by_side(gate_stage, channel_stage)
 
     summary = summary_metrics(gate_pred, "target", "prediction").select(
         F.lit("gate").alias("stage"), F.lit(gate_train.count()).cast("bigint").alias("train_rows"),

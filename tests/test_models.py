@@ -2,6 +2,7 @@
 
 import math
 import os
+import threading
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from reachwise.operators import cascade as cas
 from reachwise.operators.metrics import classification_report, summary_metrics
 from reachwise.operators.sampling import _smallest, smote, stratified_split, holdout_size
 from reachwise.plans.features import promotional_table
+from reachwise.plans.models import fit_cascade
 from reachwise.sources import Sources
 
 TINY = cas.ModelSettings(max_iter=3, max_depth=3)
@@ -202,3 +204,22 @@ def test_nearest_places_equal_those_of_a_stable_sort():
     for distances in (rng.random((40, 300)), rng.integers(0, 4, (40, 300)).astype(float), np.ones((3, 9))):
         for k in (1, 5):
             assert (_smallest(distances, k) == np.argsort(distances, axis=1, kind="stable")[:, :k]).all()
+
+
+def test_training_rows_are_dealt_over_all_cores(spark, tmp_path):
+    spark.range(1000).coalesce(1).write.parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    sizes = cas.spread(stored, least=100).groupBy(F.spark_partition_id()).count().collect()
+    assert [r["count"] for r in sizes] == [250] * 4
+    assert cas.spread(stored).rdd.getNumPartitions() == 1
+    assert cas.spread(stored, least=100, most=50).rdd.getNumPartitions() == 20
+
+
+def test_both_stages_are_fitted_at_the_same_time(spark, small_table, monkeypatch):
+    together = threading.Barrier(2, timeout=120)
+    for name in ("fit_gate", "fit_channel"):
+        def fit(*args, plain=getattr(cas, name)):
+            together.wait()
+            return plain(*args)
+        monkeypatch.setattr(cas, name, fit)
+    assert fit_cascade(small_table, TINY).summary.count() == 2
