@@ -251,14 +251,15 @@ def train_brand(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND,
     """Raw feeds to seven stage tables, four stored models and their class reports."""
     stored = write_stage_tables(spark, Sources(spark, data_dir), brand, as_of, stage_root(spark, stages))
     root = model_root(spark, models)
-    reports = []
-    for mt, name in ((PROMOTIONAL, "promotional"), (TRIGGER, "trigger")):
-        table = stored[f"{name}_features"]
-        fit = fit_cascade(table, settings)
+
+    def report(name: str) -> DataFrame:
+        fit = fit_cascade(stored[f"{name}_features"], settings)
         store_cascade(fit, root, brand, name)
         write_metrics_document(fit, brand, name, metrics_path(spark, brand, name))
-        reports.append(fit.reports.select(F.lit(name).alias("message_type"), "*"))
-    return reports[0].unionByName(reports[1])
+        return fit.reports.select(F.lit(name).alias("message_type"), "*")
+
+    promotional, trigger = side_by_side(lambda: report("promotional"), lambda: report("trigger"))
+    return promotional.unionByName(trigger)
 
 
 def score_brand(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND, as_of=DEFAULT_AS_OF,
