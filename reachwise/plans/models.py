@@ -193,10 +193,14 @@ def model_roundtrip(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRA
     The models of both message types are stored; the promotional ones are compared.
     """
     root = model_root(spark, models)
-    store_cascade(fit_cascade(_stored_table(spark, data_dir, brand, as_of, TRIGGER), settings), root, brand, "trigger")
-    table = _stored_table(spark, data_dir, brand, as_of)
-    fit = fit_cascade(table, settings)
-    store_cascade(fit, root, brand, "promotional")
+
+    def fitted(message_type: str):
+        table = _stored_table(spark, data_dir, brand, as_of, message_type)
+        fit = fit_cascade(table, settings)
+        store_cascade(fit, root, brand, MESSAGE_TYPE_NAMES[message_type])
+        return table, fit
+
+    (table, fit), _ = side_by_side(lambda: fitted(PROMOTIONAL), lambda: fitted(TRIGGER))
     before = cas.score(table, fit.gate, fit.channel).select(
         "customer_id", F.col("gate_prediction").alias("gate_before"), F.col("channel_prediction").alias("channel_before"))
     after = cas.score(table, cas.load_gate(root, brand, "promotional"), cas.load_channel(root, brand, "promotional")).select(
