@@ -289,8 +289,9 @@ def out_of_time_evaluation(spark: SparkSession, data_dir: str, brand: str = DEFA
     early = _stored_table(spark, data_dir, brand, train_as_of)
     late = _stored_table(spark, data_dir, brand, test_as_of)
     inputs = cas.model_inputs(early)
-    gate = cas.fit_gate(cas.gate_rows(inputs), settings)
-    channel = cas.fit_channel(checkpointed(smote_rows(cas.channel_rows(inputs), seed=SEED)), settings)
+    gate, channel = side_by_side(
+        lambda: cas.fit_gate(cas.gate_rows(inputs), settings),
+        lambda: cas.fit_channel(checkpointed(smote_rows(cas.channel_rows(inputs), seed=SEED)), settings))
     scored_rows = late.join(early.select("customer_id"), "customer_id", "left_semi")
     scored = cas.score(scored_rows, gate, channel)
     pairs = scored.join(late.select("customer_id", F.col("preferred_channel").alias("truth")), "customer_id")
