@@ -347,14 +347,17 @@ def compare_models(inputs: DataFrame, settings: cas.ModelSettings) -> DataFrame:
     counts = train.groupBy("target").count().orderBy(F.col("count").desc(), "target").first()
     found = {"majority": test.select("target", F.lit(counts["target"] if counts else None).cast("int").alias("prediction"))}
 
-    vectors = cas.as_vectors(train.select("target", cas.feature_array(train).alias("features")))
+    vectors = cas.as_vectors(cas.spread(train.select("target", cas.feature_array(train).alias("features"))))
     held_out = cas.as_vectors(test.select("target", cas.feature_array(test).alias("features")))
     shape = {"maxDepth": settings.max_depth, "seed": settings.seed}
-    for name, model in (("decision_tree", DecisionTreeClassifier(**shape)), ("random_forest", RandomForestClassifier(numTrees=settings.max_iter, **shape))):
-        found[name] = model.fit(vectors).transform(held_out).select("target", F.col("prediction").cast("int").alias("prediction"))
+    tree, forest, gate, channel = side_by_side(
+        lambda: DecisionTreeClassifier(**shape).fit(vectors),
+        lambda: RandomForestClassifier(numTrees=settings.max_iter, **shape).fit(vectors),
+        lambda: cas.fit_gate(cas.gate_rows(train), settings),
+        lambda: cas.fit_channel(checkpointed(smote_rows(cas.channel_rows(train), seed=SEED)), settings))
+    for name, model in (("decision_tree", tree), ("random_forest", forest)):
+        found[name] = model.transform(held_out).select("target", F.col("prediction").cast("int").alias("prediction"))
 
-    gate = cas.fit_gate(cas.gate_rows(train), settings)
-    channel = cas.fit_channel(checkpointed(smote_rows(cas.channel_rows(train), seed=SEED)), settings)
     scored = cas.score(test, gate, channel).select("customer_id", feat.encode_label(F.col("predicted_preferred_channel")).alias("prediction"))
     found["cascade"] = test.select("customer_id", "target").join(scored, "customer_id").select("target", "prediction")
 
