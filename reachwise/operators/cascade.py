@@ -79,14 +79,16 @@ def as_vectors(df: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, least: int = 10_000, most: int = 1_000_000) -> DataFrame:
-    """The rows dealt evenly over the cores, with ``least`` to ``most`` rows in a partition where there are enough.
+    """The rows dealt evenly over the cores, with ``least`` to ``most`` rows in a partition; fewer stay as they are.
 
     Boosting passes over its rows some hundred times.  Stored rows come back in
     one partition for each row group, which may leave most cores without any.
     """
     count = rows.count()
+    if count <= least:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(1, min(cores, math.ceil(count / least)), math.ceil(count / most)))
+    return rows.repartition(max(min(cores, math.ceil(count / least)), math.ceil(count / most)))
 
 
 def fit_gate(train: DataFrame, settings: ModelSettings = ModelSettings()) -> GBTClassificationModel:
