@@ -9,7 +9,9 @@ and is never counted twice; the checkpoint records which files each batch
 took.  Late rows need no watermark: every row adds to the partials whenever
 it arrives, and a conversion or click that arrives before the send or
 delivery it refers to still matches, because the match happens when the
-current result is read from the summed partials.
+current result is read from the partials.  Counts of sends and deliveries are
+only summed per customer: nearly every message has a key of its own, so summing
+per message first would hold them all for nothing.
 
 ``current_*`` functions read the partials at any time and finish the job
 with the static tables (addresses, sales) exactly as the batch job does.
@@ -131,9 +133,7 @@ def current_first_conversion(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def current_sms_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    sends = read_partials(spark, state_dir, "sms_sends", SMS_SENDS).groupBy("email", "message_id").agg(
-        F.sum("n_promo").alias("n_promo"), F.sum("n_trigger").alias("n_trigger")
-    )
+    sends = read_partials(spark, state_dir, "sms_sends", SMS_SENDS)
     conv = current_first_conversion(spark, state_dir).where(F.col("email").isNotNull()).select(
         "email", "message_id", F.lit(1).alias("converted")
     )
@@ -176,9 +176,7 @@ def click_partials():
 
 
 def current_delivery_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    deliveries = read_partials(spark, state_dir, "deliveries", DELIVERIES).groupBy(
-        "delivery_id", "email", "message_type"
-    ).agg(F.sum("n").alias("n"))
+    deliveries = read_partials(spark, state_dir, "deliveries", DELIVERIES)
     clicks = read_partials(spark, state_dir, "clicks", CLICKS).groupBy("delivery_id").agg(
         F.sum("click_rows").alias("click_rows"), F.sum("clicked_rows").alias("clicked_rows")
     )
@@ -227,9 +225,7 @@ def campaign_partials(as_of):
 
 
 def current_campaign_counts(spark: SparkSession, state_dir: str, campaign_activity: DataFrame, brand: str, as_of) -> DataFrame:
-    sends = read_partials(spark, state_dir, "campaign", CAMPAIGN).groupBy("email", "message_id").agg(
-        F.sum("sends").alias("sends"), F.sum("clicked_sends").alias("clicked_sends")
-    )
+    sends = read_partials(spark, state_dir, "campaign", CAMPAIGN)
     j = sends.join(eng.promo_activity(campaign_activity, brand, as_of), "message_id")
     return j.select(
         address_key("email").alias("address"), F.lit("campaign").alias("feed"), F.lit(PROMOTIONAL).alias("message_type"),

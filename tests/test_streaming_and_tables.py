@@ -56,6 +56,21 @@ def test_sms_stream_resumes_without_loss_or_double_count(spark, tmp_path):
     assert same(want, got) and same(want, again)
 
 
+def test_delivery_stream_sums_per_customer_only(spark, tmp_path):
+    src = odd(spark)
+    sent, clicks, state = (str(tmp_path / name) for name in ("sent", "clicks", "state"))
+    for folder, table in ((sent, src.email_deliveries), (clicks, src.email_clicks)):
+        for part in parts(table.unionByName(table), 3):  # repeated rows meet in different batches, too
+            part.repartition(2).write.mode("append").parquet(folder)
+    got = st.stream_delivery_engagement(spark, sent, clicks, src, "KW", DEFAULT_AS_OF, state, files_per_batch=2)
+    twice = Sources(spark, src.folder)
+    twice.email_deliveries, twice.email_clicks = (t.unionByName(t) for t in (src.email_deliveries, src.email_clicks))
+    active = active_customers(src.sales_lines, "KW", DEFAULT_AS_OF)
+    assert same(eng.feed_table(eng.engagement(twice, "KW", DEFAULT_AS_OF, active, feeds=["delivery"]), "delivery"), got)
+    plan = st.current_delivery_counts(spark, state)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 1  # the clicks of a delivery; deliveries themselves are not held
+
+
 def test_replayed_batch_overwrites_its_partial(spark, tmp_path):
     src = odd(spark)
     reduce_batch = st.conversion_partials("KW", DEFAULT_AS_OF)
