@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachwise.llm.tables import read
@@ -34,6 +34,8 @@ from reachwise.workspace import checkpointed
 ORDERS, PREFIX, DEEP = 16, 4, 12
 #: Of 64 one-bit MinHash values of a pair at 0.85 about five differ; the deviation is two.
 MOST_BITS = 20
+#: Size of the filter that spares texts a shuffle: 1,024 maps of 32,768 bits.
+FILTER_BITS = 1 << 25
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, ORDERS * PREFIX, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 _SETS = "doc_id bigint, text_id bigint, n_shingles bigint, class binary, bits bigint, orders array<binary>"
@@ -171,17 +173,42 @@ def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     Of repeated rows one stays.  An id with several texts is judged text by text.
     """
     found = checkpointed(_labelled(docs, percent), "labelled")
-
-    def among(keys: DataFrame, how: str, rows: DataFrame = docs) -> DataFrame:
-        keys = checkpointed(keys.select("doc_id", "text_id").distinct(), "keys")
-        same = rows["doc_id"].cast("bigint").eqNullSafe(keys["doc_id"]) & (F.xxhash64(rows["text"].cast("string")) == keys["text_id"])
-        return rows.join(keys, same, how)
-
-    out = among(found.where("NOT kept"), "left_anti")
-    repeated = found.where("kept").groupBy("doc_id", "text_id").count().where("count > 1")
+    repeated = found.where("kept").groupBy("doc_id", "text_id").count().where("count > 1").select("doc_id", "text_id")
+    repeated = checkpointed(repeated, "repeated")
+    other = found.where("NOT kept").select("doc_id", "text_id").distinct().unionByName(repeated)
+    out = _among(docs, other, "left_anti")
     if repeated.isEmpty():
         return out
-    return among(repeated, "left_anti", out).unionByName(among(repeated, "left_semi", out).dropDuplicates(["doc_id", "text"]))
+    return out.unionByName(_among(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
+def _among(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The rows of ``docs`` that are among ``keys`` (``left_semi``) or are not (``left_anti``).
+
+    Only rows that may be among them take part in the join, so the other texts stay where they are.
+    """
+    keys = checkpointed(keys, "keys")
+    possible, others = _parted(docs, keys)
+    same = possible["doc_id"].cast("bigint").eqNullSafe(keys["doc_id"]) & (F.xxhash64(possible["text"].cast("string")) == keys["text_id"])
+    found = possible.join(keys, same, how)
+    return found if how == "left_semi" else others.unionByName(found)
+
+
+def _parted(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` that may be among ``keys``, and those that surely are not.
+
+    Each key sets one of ``FILTER_BITS`` bits, which every task gets: 4 MB, however many keys there are.
+    """
+    def bit(doc_id: Column, text_id: Column) -> Column:
+        return F.pmod(F.xxhash64(doc_id, text_id), F.lit(FILTER_BITS))
+
+    places = keys.select(bit(F.col("doc_id"), F.col("text_id")).alias("_bit")).select(F.expr("_bit DIV 32768").alias("_part"), F.expr("_bit % 32768").alias("_bit"))
+    maps = places.repartition("_part").groupBy("_part").agg(F.bitmap_construct_agg("_bit").alias("_map"))
+    marked = docs.withColumn("_bit", bit(F.col("doc_id").cast("bigint"), F.xxhash64(F.col("text").cast("string")))).withColumn("_part", F.expr("_bit DIV 32768"))
+    marked = marked.join(F.broadcast(maps), "_part", "left")
+    byte = "CAST(conv(hex(substring(_map, CAST(_bit % 32768 DIV 8 AS INT) + 1, 1)), 16, 10) AS INT)"
+    possible = F.coalesce(F.expr(f"getbit({byte}, CAST(_bit % 8 AS INT)) = 1"), F.lit(False))
+    return tuple(marked.where(rows).drop("_bit", "_part", "_map") for rows in (possible, ~possible))
 
 
 def _labelled(docs: DataFrame, percent: int) -> DataFrame:

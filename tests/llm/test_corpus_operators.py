@@ -14,6 +14,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reachwise.llm import decontamination, language_id, near_duplicates, packing, quality_classifier, quality_rules, quotations, token_store, url_filter, warc
@@ -70,6 +71,18 @@ def test_one_row_of_each_group_stays_with_all_columns(spark, texts):
     assert sorted(row["doc_id"] for row in left.collect()) == sorted(kept)
 
 
+def test_only_rows_that_may_be_among_the_keys_are_joined_with_them(spark, texts):
+    docs = table(spark, texts * 20).unionByName(table(spark, [None, "no id"]).withColumn("doc_id", F.lit(None).cast("bigint")))
+    keys = docs.where("doc_id % 9 = 0 OR doc_id IS NULL").select("doc_id", F.xxhash64("text").alias("text_id"))
+    possible, others = near_duplicates._parted(docs, keys)
+    wanted, found = keys.count(), possible.count()
+    assert possible.columns == others.columns == docs.columns
+    assert wanted <= found <= wanted + 2 and found + others.count() == docs.count()
+    assert possible.where("doc_id % 9 = 0 OR doc_id IS NULL").count() == wanted
+    assert near_duplicates._among(docs, keys, "left_semi").count() == wanted
+    assert near_duplicates._among(docs, keys, "left_anti").count() == docs.count() - wanted
+
+
 def rule_counts(text):
     text = text or ""
     words = WORD.findall(text)
