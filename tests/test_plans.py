@@ -2,6 +2,7 @@
 
 import pytest
 
+from reachwise.operators import engagement
 from reachwise.plans import audience, features, feeds, models, monitoring, parts, profiles, timeline
 
 
@@ -67,3 +68,17 @@ def test_lineage_is_cut_at_a_parquet_copy(spark, sf001):
     assert "sales_lines" not in plan
     assert "FileScan parquet" in plan and shared_root(spark) in copy.inputFiles()[0]
     assert copy.count() == profiles.active_customers(spark, sf001).count()
+
+
+def test_keyword_rules_run_on_texts_not_on_rows(spark, sf001, monkeypatch):
+    def rows_and_plan():
+        table = features.promotional_features(spark, sf001, store=False)
+        return sorted(map(str, table.collect())), table._jdf.queryExecution().optimizedPlan().toString()
+
+    monkeypatch.setattr(engagement, "FEW_TEXTS", 0)  # too many texts: the rules run on each row
+    each_row, plan = rows_and_plan()
+    assert "clearance" in plan
+    monkeypatch.undo()
+    each_text, plan = rows_and_plan()
+    assert "clearance" not in plan
+    assert each_text == each_row and each_row
