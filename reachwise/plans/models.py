@@ -42,7 +42,7 @@ def model_root(spark: SparkSession, root: str | None = None) -> str:
     return root or fixed_folder(spark, "models")
 
 
-def _stored_table(spark, data_dir, brand, as_of, message_type=PROMOTIONAL) -> DataFrame:
+def stored_table(spark, data_dir, brand, as_of, message_type=PROMOTIONAL) -> DataFrame:
     """A feature table computed once and checkpointed into the shared folder."""
     src = Sources(spark, data_dir)
     table = promotional_table(src, brand, as_of) if message_type == PROMOTIONAL else trigger_table(src, brand, as_of)
@@ -134,7 +134,7 @@ def model_inputs(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND,
 def stratified_split(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND, as_of=DEFAULT_AS_OF,
                      test_share: float = TEST_SHARE, seed: int = SEED, stratify: bool = True) -> DataFrame:
     """Exact seeded 70/30 split of the promotional feature table by label."""
-    table = _stored_table(spark, data_dir, brand, as_of)
+    table = stored_table(spark, data_dir, brand, as_of)
     rows = table.select("customer_id", F.col("preferred_channel_encoded").alias("target"))
     return split_rows(rows, "customer_id", "target", test_share, seed, stratify).select("customer_id", "target", "split")
 
@@ -142,14 +142,14 @@ def stratified_split(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BR
 def smote(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND, as_of=DEFAULT_AS_OF,
           k: int = 5, seed: int = SEED) -> DataFrame:
     """Engaged customers oversampled with SMOTE until all three classes match."""
-    table = _stored_table(spark, data_dir, brand, as_of)
+    table = stored_table(spark, data_dir, brand, as_of)
     return smote_rows(cas.channel_rows(cas.model_inputs(table)), k=k, seed=seed)
 
 
 def fit_gate_model(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND, as_of=DEFAULT_AS_OF,
                    settings: cas.ModelSettings = cas.ModelSettings()) -> DataFrame:
     """Held-out predictions of the gate model (neither versus engaged)."""
-    inputs = cas.model_inputs(_stored_table(spark, data_dir, brand, as_of))
+    inputs = cas.model_inputs(stored_table(spark, data_dir, brand, as_of))
     split = checkpointed(split_rows(cas.gate_rows(inputs), "customer_id", "target", TEST_SHARE, SEED))
     gate = cas.fit_gate(split.where(F.col("split") == "train"), settings)
     return cas.predict_gate(gate, split.where(F.col("split") == "test"))
@@ -158,7 +158,7 @@ def fit_gate_model(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAN
 def fit_channel_model(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND, as_of=DEFAULT_AS_OF,
                       settings: cas.ModelSettings = cas.ModelSettings()) -> DataFrame:
     """Held-out predictions of the channel model trained on oversampled rows."""
-    inputs = cas.model_inputs(_stored_table(spark, data_dir, brand, as_of))
+    inputs = cas.model_inputs(stored_table(spark, data_dir, brand, as_of))
     split = checkpointed(split_rows(cas.channel_rows(inputs), "customer_id", "target", TEST_SHARE, SEED))
     train = checkpointed(smote_rows(split.where(F.col("split") == "train"), seed=SEED))
     channel = cas.fit_channel(train, settings)
@@ -167,9 +167,12 @@ def fit_channel_model(spark: SparkSession, data_dir: str, brand: str = DEFAULT_B
 
 def train_cascade(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND, as_of=DEFAULT_AS_OF,
                   settings: cas.ModelSettings = cas.ModelSettings(), models: str | None = None,
-                  metrics: str | None = None) -> DataFrame:
-    """Fit, store and evaluate both stages on the promotional table; one row per stage."""
-    table = _stored_table(spark, data_dir, brand, as_of)
+                  metrics: str | None = None, table: DataFrame | None = None) -> DataFrame:
+    """Fit, store and evaluate both stages on the promotional table; one row per stage.
+
+    ``table`` is that feature table where it is stored already; otherwise it is built.
+    """
+    table = stored_table(spark, data_dir, brand, as_of) if table is None else table
     fit = fit_cascade(table, settings)
     store_cascade(fit, model_root(spark, models), brand, "promotional")
     write_metrics_document(fit, brand, "promotional", metrics_path(spark, brand, "promotional", metrics))
@@ -179,7 +182,7 @@ def train_cascade(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND
 def sink_metrics(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND, as_of=DEFAULT_AS_OF,
                  settings: cas.ModelSettings = cas.ModelSettings(), out_dir: str | None = None) -> DataFrame:
     """Both stages' metrics written as one JSON document and read back per label."""
-    table = _stored_table(spark, data_dir, brand, as_of)
+    table = stored_table(spark, data_dir, brand, as_of)
     fit = fit_cascade(table, settings)
     path = out_dir or new_folder(spark, "sink_metrics")
     write_metrics_document(fit, brand, "promotional", path)
@@ -195,7 +198,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRA
     root = model_root(spark, models)
 
     def fitted(message_type: str):
-        table = _stored_table(spark, data_dir, brand, as_of, message_type)
+        table = stored_table(spark, data_dir, brand, as_of, message_type)
         fit = fit_cascade(table, settings)
         store_cascade(fit, root, brand, MESSAGE_TYPE_NAMES[message_type])
         return table, fit
@@ -237,13 +240,14 @@ def publish_predictions(spark: SparkSession, preds: DataFrame, brand: str, messa
 
 
 def score_customers(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND, as_of=DEFAULT_AS_OF,
-                    run_ts=None, models: str | None = None) -> DataFrame:
+                    run_ts=None, models: str | None = None, table: DataFrame | None = None) -> DataFrame:
     """Score the promotional table with the stored models and publish the predictions.
 
     The models are those that training stored for the brand; without them, an error.
+    ``table`` is the feature table where it is stored already; otherwise it is built.
     """
     root = model_root(spark, models)
-    table = _stored_table(spark, data_dir, brand, as_of)
+    table = stored_table(spark, data_dir, brand, as_of) if table is None else table
     gate, channel = cas.load_gate(root, brand, "promotional"), cas.load_channel(root, brand, "promotional")
     preds = prediction_table(cas.score(table, gate, channel), brand, run_ts or dt.datetime.now())
     return publish_predictions(spark, preds, brand, "promotional")
@@ -286,8 +290,8 @@ def out_of_time_evaluation(spark: SparkSession, data_dir: str, brand: str = DEFA
                            train_as_of="2024-12-31", test_as_of=DEFAULT_AS_OF,
                            settings: cas.ModelSettings = cas.ModelSettings()) -> DataFrame:
     """Cascade fitted on all rows at one run date, scored against a later date's labels."""
-    early = _stored_table(spark, data_dir, brand, train_as_of)
-    late = _stored_table(spark, data_dir, brand, test_as_of)
+    early = stored_table(spark, data_dir, brand, train_as_of)
+    late = stored_table(spark, data_dir, brand, test_as_of)
     inputs = cas.model_inputs(early)
     gate, channel = side_by_side(
         lambda: cas.fit_gate(cas.gate_rows(inputs), settings),
@@ -333,7 +337,7 @@ def feature_drift(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND
 def model_comparison(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND, as_of=DEFAULT_AS_OF,
                      settings: cas.ModelSettings = cas.ModelSettings()) -> DataFrame:
     """A majority baseline, a tree, a forest and the cascade on the same held-out customers."""
-    inputs = cas.model_inputs(_stored_table(spark, data_dir, brand, as_of)).where(F.col("target").isNotNull())
+    inputs = cas.model_inputs(stored_table(spark, data_dir, brand, as_of)).where(F.col("target").isNotNull())
     return compare_models(inputs, settings)
 
 

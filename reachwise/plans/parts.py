@@ -257,10 +257,10 @@ def cascade_score(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND
 
     The models are those that training stored for the brand; without them, an error.
     """
-    from reachwise.plans.models import _stored_table, model_root
+    from reachwise.plans.models import stored_table, model_root
 
     root = model_root(spark, models)
-    table = _stored_table(spark, data_dir, brand, as_of)
+    table = stored_table(spark, data_dir, brand, as_of)
     return cas.score(table, cas.load_gate(root, brand, "promotional"), cas.load_channel(root, brand, "promotional"))
 
 

@@ -97,3 +97,11 @@ def test_later_labels_judge_an_earlier_model(spark, data, tables):
     report = {r["label"]: r["support"] for r in models.out_of_time_evaluation(spark, data, settings=SMALL).collect()}
     judged = [label for customer, label in tables["promotional"].items() if customer in early]
     assert {label: n for label, n in report.items() if label in LABELS and n} == {label: judged.count(label) for label in set(judged)}
+
+
+def test_training_and_scoring_share_a_stored_table(spark, data, tables, tmp_path):
+    table, root = models.stored_table(spark, data, "KW", "2025-06-30"), str(tmp_path / "models")
+    no_raw_tables = str(tmp_path / "nothing")
+    models.train_cascade(spark, no_raw_tables, settings=SMALL, models=root, metrics=str(tmp_path / "metrics"), table=table)
+    scored = models.score_customers(spark, no_raw_tables, models=root, table=table)
+    assert sorted(r[0] for r in scored.select("customer_id").collect()) == sorted(tables["promotional"])
