feature_snapshot_history: build a repeated run date only once

Symptom: A run date that came twice in one job was built twice, with every feed and the sales lines read again for the same rows.
Evidence: Over 0.12 GB of input, three runs on two dates read 26.8 million rows and shuffled 384 MB, in plans with 69 exchanges.
Fix: A date that comes again stores the rows already found for it as its new version. It still replaces the earlier version.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 979 -> 782 s, shuffle 3.73 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 3.61 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3358 -> 2466 s, shuffle 19.25 -> 12.70 GB, spill 0.00 -> 0.00 GB, read 32.49 -> 21.68 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 747 -> 747 MB; with hot keys, at 1 GB of input CPU 1017 -> 927 s, shuffle 3.93 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 3.51 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -85,18 +85,23 @@ def feature_snapshot_history(spark: SparkSession, data_dir: str, brand: str = DE
     Each run adds a new version under its own ``as_of`` folder and the
     history reads each date's newest version, so other dates stay, a rerun
     replaces its date without deleting files, and no (as_of, customer_id)
-    appears twice.
+    appears twice.  All runs see the same raw tables, so a date that comes
+    again stores the rows already found for it, without reading the feeds.
     """
     from reachwise.sinks.stage import read_newest, write_version
     from reachwise.workspace import new_folder
 
     root = history_dir or new_folder(spark, "feature_snapshot_history")
     src = Sources(spark, data_dir)
-    for run in runs:
-        table = promotional_table(src, brand, run).select(
-            "customer_id", "email_received_count", "sms_received", "preferred_channel_encoded"
-        )
-        write_version(table, f"{root}/as_of={as_date(run).isoformat()}")
+    written = {}
+    for day in map(as_date, runs):
+        if day in written:
+            table = spark.read.parquet(written[day])
+        else:
+            table = promotional_table(src, brand, day).select(
+                "customer_id", "email_received_count", "sms_received", "preferred_channel_encoded"
+            )
+        written[day] = write_version(table, f"{root}/as_of={day.isoformat()}")
     back = read_newest(spark, root, ["as_of"])
     return back.select(F.col("as_of").cast("date"), "customer_id", "email_received_count", "sms_received",
                        "preferred_channel_encoded")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reachwise.functions.periods import DEFAULT_AS_OF
 from reachwise.operators import engagement as eng
 from reachwise.operators.sales import active_customers, customer_profile
-from reachwise.plans import models
+from reachwise.plans import incremental, models
+from reachwise.plans.features import promotional_table
 from reachwise.plans.incremental import upsert_customer_profile
 from reachwise.sinks import files
 from reachwise.sinks.stage import new_version, read_brand_slice, read_stage_table, replace_brand_slice
@@ -93,6 +94,26 @@ def test_profile_upsert_reapplied_batch_counts_once(spark, tmp_path):
     assert same(want, got)
 
 
+def test_snapshot_of_a_repeated_date_is_replaced_without_building_it_again(spark, tmp_path, monkeypatch):
+    folder, built = os.path.join(os.environ["TEST_DATA_DIR"], "odd"), []
+
+    def build(src, brand, day):
+        built.append(day.isoformat())
+        return promotional_table(src, brand, day)
+
+    monkeypatch.setattr(incremental, "promotional_table", build)
+    for brand in ("KW", "none"):  # the second has no customers: its snapshots are empty
+        root = str(tmp_path / brand)
+        built.clear()
+        got = incremental.feature_snapshot_history(spark, folder, brand, ("2025-06-30", "2025-03-31", "2025-06-30"), root)
+        assert built == ["2025-06-30", "2025-03-31"]
+        assert [len(os.listdir(f"{root}/as_of={day}")) for day in built] == [2, 1]
+        for day in built:
+            want = promotional_table(odd(spark), brand, day)
+            assert same(got.where(F.col("as_of") == day).drop("as_of"), want)
+        assert (got.count() > 0) == (brand == "KW")
+
+
 def test_empty_result_empties_only_its_brand(spark, tmp_path):
     root = str(tmp_path / "stage")
     df = spark.createDataFrame([(1, 5)], "customer_id bigint, n int")
