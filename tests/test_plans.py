@@ -70,6 +70,15 @@ def test_lineage_is_cut_at_a_parquet_copy(spark, sf001):
     assert copy.count() == profiles.active_customers(spark, sf001).count()
 
 
+def test_label_stability_builds_each_table_once(spark, sf001):
+    for brand in ("KW", "none"):  # the second has no customers
+        report = features.label_stability_report(spark, sf001, brand)
+        assert not [path for path in report.inputFiles() if path.startswith(f"file://{sf001}")]
+        labels = {row["label"]: row["support"] for row in report.collect()}
+        assert {"macro avg", "weighted avg", "accuracy"} <= labels.keys()
+        assert (labels["accuracy"] > 0) == (brand == "KW")
+
+
 def test_keyword_rules_run_on_texts_not_on_rows(spark, sf001, monkeypatch):
     def rows_and_plan():
         table = features.promotional_features(spark, sf001, store=False)
