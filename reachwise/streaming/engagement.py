stream_delivery_engagement: sum deliveries by address before looking up customers

Symptom: The last stages sorted a row for every delivery and owner of its address, and spilled when memory was short. Each arrival was also grouped by delivery, though nearly every delivery has an id of its own.
Evidence: Over 0.06 GB the join with the customers' addresses made 1.95 million rows for a result of 120,193, the largest task held 121 MB, and 150 MB were shuffled.
Fix: Deliveries are stored row by row, and are summed by address and message type once they have met their clicks, as the batch job does.
Effect: at 1 GB of input CPU 692 -> 695 s, shuffle 2.18 -> 1.62 GB, spill 0.38 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 27 -> 6 s, peak JVM execution memory of a task 921 -> 253 MB; at 6 GB of input CPU 6372 -> 2144 s, shuffle 33.13 -> 11.87 GB, spill 11.51 -> 0.00 GB, read 17.44 -> 17.43 GB, longest task 1066 -> 9 s, peak JVM execution memory of a task 1548 -> 587 MB; with hot keys, at 1 GB of input CPU 804 -> 568 s, shuffle 2.02 -> 1.49 GB, spill 0.09 -> 0.00 GB, read 2.74 -> 2.74 GB, longest task 30 -> 6 s, peak JVM execution memory of a task 1184 -> 202 MB.

@@ -10,8 +10,10 @@ took.  Late rows need no watermark: every row adds to the partials whenever
 it arrives, and a conversion or click that arrives before the send or
 delivery it refers to still matches, because the match happens when the
 current result is read from the partials.  Counts of sends and deliveries are
-only summed per customer: nearly every message has a key of its own, so summing
-per message first would hold them all for nothing.
+never summed per message: nearly every message has a key of its own, so such a
+sum would hold them all for nothing.  Deliveries are stored row by row, and once
+they have met their clicks they are summed per address, so that an address with
+a large share of the feed is a few rows when its customers are looked up.
 
 ``current_*`` functions read the partials at any time and finish the job
 with the static tables (addresses, sales) exactly as the batch job does.
@@ -161,9 +163,9 @@ CLICKS = "delivery_id bigint, click_rows bigint, clicked_rows bigint"
 
 def delivery_partials(as_of):
     def reduce_batch(batch: DataFrame) -> DataFrame:
-        return eng.typed_deliveries(batch, as_of).where(F.col("email").isNotNull()).groupBy(
-            "delivery_id", "email", "message_type"
-        ).agg(F.count(F.lit(1)).alias("n"))
+        return eng.typed_deliveries(batch, as_of).where(F.col("email").isNotNull()).select(
+            "delivery_id", "email", "message_type", F.lit(1).cast("bigint").alias("n")
+        )
 
     return reduce_batch
 
@@ -276,7 +278,10 @@ def stream_delivery_engagement(spark: SparkSession, deliveries_dir: str, clicks_
         _start(read_feed_stream(spark, clicks_dir, "email_clicks", files_per_batch), click_partials(),
                state_dir, "clicks"),
     ])
-    return _finish(current_delivery_counts(spark, state_dir), src, brand, as_of, "delivery")
+    counts = current_delivery_counts(spark, state_dir).groupBy("address", "feed", "message_type").agg(
+        F.sum("received").alias("received"), F.sum("clicked").alias("clicked")
+    )
+    return _finish(counts, src, brand, as_of, "delivery")
 
 
 def stream_conversation_engagement(spark: SparkSession, log_dir: str, src, brand: str, as_of, state_dir: str,

@@ -1,6 +1,8 @@
 """Streams resumed after a stop, the profile upsert, stage-table replacement, file round trips."""
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from reachwise.sources.files import read_delimited
 from reachwise.streaming import engagement as st
 from reachwise.workspace import mark_finished, new_folder
 from tests.conftest import rows_of
+from tests.helpers import tables
 
 
 def odd(spark):
@@ -72,6 +75,31 @@ def test_delivery_stream_sums_per_customer_only(spark, tmp_path):
     assert plan.count("Aggregate [") == 1  # the clicks of a delivery; deliveries themselves are not held
 
 
+def test_deliveries_are_summed_by_address_not_by_message(spark, tmp_path):
+    # Made-up addresses and messages: one address gets most of them; ids and addresses are missing or come twice.
+    sent = dt.datetime(2025, 6, 1, 9)
+    deliveries = [(i, "Busy@x.test ", "Flash sale", sent) for i in range(50)] + [
+        (50, "a@x.test", "Flash sale", sent), (50, "a@x.test", "Flash sale", sent), (None, "a@x.test", "Flash sale", sent),
+        (51, None, "Flash sale", sent), (52, "", "Flash sale", sent), (53, "a@x.test", None, sent), (54, "a@x.test", "Flash sale", None)]
+    clicks = [(0, sent), (0, None), (50, sent), (50, sent), (None, sent), (99, sent)]
+    src = tables(
+        spark, email_deliveries=deliveries, email_clicks=clicks,
+        customer_emails=[(1, "busy@x.test"), (2, "busy@x.test"), (3, "a@x.test"), (3, "a@x.test"), (4, None), (5, "")],
+        sales_lines=[(i, i, 1, "KW", sent.date(), "S", Decimal("9.00"), "Online", Decimal("0.00")) for i in range(1, 6)],
+    )
+    folders = [str(tmp_path / name) for name in ("sent", "clicks")]
+    for folder, table in zip(folders, (src.email_deliveries, src.email_clicks), strict=True):
+        table.repartition(3).write.parquet(folder)
+    got = st.stream_delivery_engagement(spark, *folders, src, "KW", DEFAULT_AS_OF, str(tmp_path / "state"))
+    active = active_customers(src.sales_lines, "KW", DEFAULT_AS_OF)
+    want = eng.feed_table(eng.engagement(src, "KW", DEFAULT_AS_OF, active, feeds=["delivery"]), "delivery")
+    assert same(want, got) and {1, 2, 3} <= {row["customer_id"] for row in got.collect()}
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [address" in plan
+    plan = st.delivery_partials(DEFAULT_AS_OF)(src.email_deliveries)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [delivery_id" not in plan
+
+
 def test_replayed_batch_overwrites_its_partial(spark, tmp_path):
     src = odd(spark)
     reduce_batch = st.conversion_partials("KW", DEFAULT_AS_OF)
